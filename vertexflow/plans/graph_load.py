@@ -19,6 +19,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from vertexflow.operators import documents as docs
 from vertexflow.operators.graph import Graph, build_graph, rename_endpoints, tag
+from vertexflow.plans.raw_zone import CopyResult, copy_raw_zone
 from vertexflow.sources.container import (
     Container,
     append_documents,
@@ -107,3 +108,43 @@ def select_as(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(
         *[F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
     )
+
+
+PERSON_FILE = "dboPerson.txt"
+RELATION_FILE = "dboRelation.txt"
+
+
+def _union_tables(spark: SparkSession, paths: list[str]) -> DataFrame | None:
+    out = None
+    for p in paths:
+        t = spark.read.parquet(p)
+        out = t if out is None else out.unionByName(t, allowMissingColumns=True)
+    return out
+
+
+def load_from_raw(
+    spark: SparkSession, raw_root: str, defined_root: str, container_path: str, work_dir: str
+) -> tuple[CopyResult, Container]:
+    """The whole load: copy the raw zone, then (only if every copy succeeded) load the graph.
+
+    Person rows are the tables copied from every ``dboPerson.txt`` (in any
+    folder), relation rows those from every ``dboRelation.txt``; both are read
+    back from the defined zone. Vertex documents are the person rows plus
+    ``entity = 'person'``; edge documents are unkeyed. Vertices are appended
+    first, then edges. A failure raises and stops the run; a rerun starts
+    again from the raw files.
+    """
+    copied = copy_raw_zone(spark, raw_root, defined_root, work_dir)
+    person_paths = [t for rel, t in sorted(copied.tables.items()) if rel.rsplit("/", 1)[-1] == PERSON_FILE]
+    relation_paths = [t for rel, t in sorted(copied.tables.items()) if rel.rsplit("/", 1)[-1] == RELATION_FILE]
+    people = _union_tables(spark, person_paths)
+    relations = _union_tables(spark, relation_paths)
+    if people is None or relations is None:
+        raise FileNotFoundError(f"raw zone {raw_root} lacks {PERSON_FILE} or {RELATION_FILE}")
+    graph = person_relation_graph(people, relations)
+    vertex_docs = docs.vertex_documents_raw(graph)
+    edge_docs = docs.edge_documents(graph, LABEL_COLUMN)
+    c = create_container(spark, container_path, docs.union_documents(vertex_docs, edge_docs).schema)
+    c = append_documents(spark, c, vertex_docs)
+    c = append_documents(spark, c, edge_docs)
+    return copied, c
