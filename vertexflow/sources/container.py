@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from vertexflow.sources.tables import path_exists
+
 BUCKET_COLUMN = "_pk_bucket"
 LAYOUT_DIR = "_layout"
 DEFAULT_BUCKETS = 64
@@ -39,16 +41,24 @@ class Container:
         return F.pmod(F.xxhash64(F.lit(key_value).cast("string")), F.lit(self.buckets))
 
 
+def _layout_versions(spark: SparkSession, path: str) -> int:
+    if not path_exists(spark, f"{path}/{LAYOUT_DIR}"):
+        return 0
+    return spark.read.text(f"{path}/{LAYOUT_DIR}").select("v").distinct().count()
+
+
 def _write_layout(spark: SparkSession, c: Container) -> None:
+    """Add a layout record; records are versioned and never rewritten."""
     layout = {"schema": json.loads(c.schema.json()), "partition_key": c.partition_key, "buckets": c.buckets}
+    version = _layout_versions(spark, c.path)
     spark.createDataFrame([(json.dumps(layout),)], "layout string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(f"{c.path}/{LAYOUT_DIR}")
+        "errorifexists"
+    ).text(f"{c.path}/{LAYOUT_DIR}/v={version:06d}")
 
 
 def open_container(spark: SparkSession, path: str) -> Container:
-    """Open an existing container by reading its layout record."""
-    text = spark.read.text(f"{path}/{LAYOUT_DIR}").first()[0]
+    """Open an existing container by reading its newest layout record."""
+    text = spark.read.text(f"{path}/{LAYOUT_DIR}").orderBy(F.col("v").desc()).first()[0]
     layout = json.loads(text)
     return Container(
         path=path,
@@ -65,9 +75,11 @@ def create_container(
     partition_key: str | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> Container:
-    """Create an empty container for documents of ``schema``."""
+    """Create an empty container for documents of ``schema`` at a new path."""
     if partition_key is not None and partition_key not in schema.fieldNames():
         raise ValueError(f"partition key {partition_key!r} is not a document field")
+    if path_exists(spark, path):
+        raise FileExistsError(f"{path} already exists; a container is created at a new path")
     c = Container(path, schema, partition_key, buckets)
     _write_layout(spark, c)
     return c
@@ -114,13 +126,20 @@ def append_documents(spark: SparkSession, c: Container, docs: DataFrame) -> Cont
 
 
 def write_snapshot(spark: SparkSession, like: Container, path: str, docs: DataFrame) -> Container:
-    """Write ``docs`` as a complete new container at ``path`` with ``like``'s layout."""
+    """Write ``docs`` as a complete new container at ``path`` with ``like``'s layout.
+
+    ``path`` must be new (or an empty container just created there); the
+    snapshot being read is never written over.
+    """
+    if path_exists(spark, path) and path != like.path:
+        raise FileExistsError(f"{path} already exists; snapshots go to new paths")
     c = Container(path, _merged_schema(like.schema, docs.schema), like.partition_key, like.buckets)
-    _write_layout(spark, c)
-    writer = _to_layout(c, docs).write.mode("overwrite").option("compression", "snappy")
+    writer = _to_layout(c, docs).write.mode("append").option("compression", "snappy")
     if c.partition_key:
         writer = writer.partitionBy(BUCKET_COLUMN)
     writer.parquet(c.path)
+    if c.path != like.path or c.schema != like.schema:
+        _write_layout(spark, c)
     return c
 
 

@@ -1,4 +1,9 @@
-"""Parquet tables of the defined zone: read one, write one."""
+"""Parquet tables of the defined zone: read one, write one.
+
+Writers never replace data they did not make: a plain write fails when the
+target exists, and :func:`write_once` (for outputs a retried or replayed job
+writes again) keeps a committed table and only redoes an unfinished one.
+"""
 
 from __future__ import annotations
 
@@ -17,6 +22,38 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a table as Snappy-compressed Parquet."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a table as Snappy-compressed Parquet (by default only to a new path)."""
     df.write.mode(mode).option("compression", "snappy").parquet(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    fs, p = _fs(spark, path.rstrip("/") + "/_SUCCESS")
+    return bool(fs.exists(p))
+
+
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` to ``path`` unless a finished write is already there; True when written.
+
+    Used for outputs tied to one unit of work (a micro-batch, a file): a replay
+    of that unit finds its committed output and leaves it, and an attempt that
+    died half-way is redone in place.
+    """
+    spark = df.sparkSession
+    if is_committed(spark, path):
+        return False
+    mode = "overwrite" if path_exists(spark, path) else "errorifexists"
+    write_table(df, path, mode)
+    return True
