@@ -282,3 +282,106 @@ def distinct_keys_estimate(people: DataFrame, key: str = "name", rsd: float = 0.
         F.approx_count_distinct(key, rsd).cast("double").alias("distinct_names"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+# --- DuckDB statements stating what the reports above return --------------------------
+# Each runs over views named after the tables (people, relationships).
+
+DANGLING_EDGES_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM people)
+SELECT r.fromid, r.toid, r.relationtype, r.since,
+       (s.id IS NULL) AS missing_src, (d.id IS NULL) AS missing_dst
+FROM relationships r
+LEFT JOIN ids s ON r.fromid = s.id
+LEFT JOIN ids d ON r.toid = d.id
+WHERE s.id IS NULL OR d.id IS NULL
+"""
+
+VERTEX_DEGREES_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM people),
+o AS (SELECT fromid AS id, count(*) AS n FROM relationships WHERE fromid IS NOT NULL GROUP BY 1),
+i AS (SELECT toid AS id, count(*) AS n FROM relationships WHERE toid IS NOT NULL GROUP BY 1)
+SELECT ids.id, coalesce(o.n, 0) AS out_degree, coalesce(i.n, 0) AS in_degree,
+       coalesce(o.n, 0) + coalesce(i.n, 0) AS degree
+FROM ids LEFT JOIN o ON ids.id = o.id LEFT JOIN i ON ids.id = i.id
+"""
+
+TOP_DEGREE_VERTICES_SQL = f"""
+WITH deg AS ({VERTEX_DEGREES_SQL})
+SELECT CAST(row_number() OVER (ORDER BY degree DESC, id) AS INTEGER) AS rank, id, degree
+FROM deg ORDER BY degree DESC, id LIMIT 100
+"""
+
+LABEL_COUNTS_SQL = """
+SELECT relationtype, count(*) AS edges, count(DISTINCT fromid) AS distinct_sources,
+       count(DISTINCT toid) AS distinct_targets
+FROM relationships GROUP BY relationtype
+"""
+
+LABEL_VARIANTS_SQL = r"""
+WITH l AS (SELECT relationtype, count(*) AS n FROM relationships WHERE relationtype IS NOT NULL GROUP BY 1)
+SELECT lower(regexp_replace(relationtype, '^\s+|\s+$', '', 'g')) AS form,
+       list_sort(list(relationtype)) AS variants, CAST(sum(n) AS BIGINT) AS edges
+FROM l GROUP BY 1 HAVING count(*) >= 2
+"""
+
+MUTUAL_EDGES_SQL = """
+SELECT least(fromid, toid) AS id_a, greatest(fromid, toid) AS id_b,
+       count(*) FILTER (WHERE fromid < toid) AS ab_edges,
+       count(*) FILTER (WHERE fromid > toid) AS ba_edges
+FROM relationships
+WHERE fromid IS NOT NULL AND toid IS NOT NULL AND fromid <> toid
+GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE fromid < toid) > 0 AND count(*) FILTER (WHERE fromid > toid) > 0
+"""
+
+ISOLATED_VERTICES_SQL = """
+SELECT id FROM (SELECT DISTINCT id FROM people)
+WHERE id NOT IN (SELECT fromid FROM relationships WHERE fromid IS NOT NULL
+                 UNION SELECT toid FROM relationships WHERE toid IS NOT NULL)
+"""
+
+VERTEX_ID_CONFLICTS_SQL = """
+WITH g AS (SELECT id, name, age, city, count(*) AS n FROM people GROUP BY ALL)
+SELECT id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows
+FROM g GROUP BY id HAVING sum(n) >= 2
+"""
+
+EDGE_ID_COLLISIONS_SQL = """
+WITH g AS (SELECT fromid, toid, relationtype, since, count(*) AS n FROM relationships GROUP BY ALL),
+e AS (SELECT url_encode(concat_ws('_', fromid, relationtype, toid)) AS id, fromid, relationtype, toid, n FROM g),
+t AS (SELECT id, fromid, relationtype, toid, count(*) AS dr, sum(n) AS tr FROM e GROUP BY ALL)
+SELECT id, CAST(sum(dr) AS BIGINT) AS distinct_rows, count(*) AS distinct_triples,
+       CAST(sum(tr) AS BIGINT) AS total_rows
+FROM t GROUP BY id HAVING sum(dr) >= 2
+"""
+
+ENDPOINT_NEAR_MATCHES_SQL = r"""
+WITH ids AS (SELECT DISTINCT id FROM people),
+vals AS (SELECT value, count(*) AS rows
+         FROM (SELECT unnest(list_distinct([fromid, toid])) AS value FROM relationships)
+         WHERE value IS NOT NULL GROUP BY value),
+missing AS (SELECT * FROM vals WHERE value NOT IN (SELECT id FROM ids)),
+forms AS (SELECT lower(regexp_replace(id, '^\s+|\s+$', '', 'g')) AS form, list_sort(list(id)) AS candidates
+          FROM ids GROUP BY 1)
+SELECT m.value, f.candidates, m.rows
+FROM missing m JOIN forms f ON lower(regexp_replace(m.value, '^\s+|\s+$', '', 'g')) = f.form
+"""
+
+GRAPH_INTEGRITY_REPORT_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM people),
+fl AS (SELECT s.id AS sid, d.id AS did FROM relationships r
+       LEFT JOIN ids s ON r.fromid = s.id LEFT JOIN ids d ON r.toid = d.id)
+SELECT
+  (SELECT count(*) FROM people) AS vertex_rows,
+  (SELECT count(*) FROM ids) AS vertices,
+  (SELECT count(*) FROM relationships) AS edge_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM relationships)) AS distinct_edges,
+  (SELECT count(*) FROM relationships WHERE fromid IS NULL OR toid IS NULL) AS null_endpoints,
+  (SELECT count(*) FROM fl WHERE sid IS NULL OR did IS NULL) AS dangling,
+  (SELECT count(*) FROM relationships WHERE fromid IS NOT NULL AND fromid = toid) AS self_loops,
+  (SELECT count(*) FROM relationships)
+    - (SELECT count(*) FROM (SELECT DISTINCT fromid, relationtype, toid FROM relationships)) AS parallel,
+  (SELECT count(*) FROM ids WHERE id NOT IN (SELECT fromid FROM relationships WHERE fromid IS NOT NULL
+                                             UNION SELECT toid FROM relationships WHERE toid IS NOT NULL)) AS isolated
+"""

@@ -181,3 +181,87 @@ def unparsed_snapshots(inventory: DataFrame) -> DataFrame:
     return bad.select(
         "snapshot_id", "resource_id", "type", "captured_at", F.length(body).cast("bigint").alias("body_chars")
     ).dropDuplicates(["snapshot_id"])
+
+
+# --- DuckDB statements stating what the audits above return ---------------------------
+# Each runs over a view named resource_inventory.
+
+_JUDGED_SNAPSHOTS_SQL = """
+judged AS (
+  SELECT snapshot_id, resource_id, lower(resource_id) AS resource_key, type, captured_at, body,
+         lower(type) = lower('Microsoft.DocumentDB/databaseAccounts') AS is_account,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS parsed
+  FROM (SELECT DISTINCT * FROM resource_inventory)
+),
+verdict AS (
+  SELECT *,
+    CASE WHEN NOT parsed THEN NULL
+         ELSE is_account
+              AND (body->>'$.publicNetworkAccess' IS NULL OR lower(body->>'$.publicNetworkAccess') = 'enabled')
+              AND (body->>'$.isVirtualNetworkFilterEnabled' IS NULL
+                   OR body->>'$.isVirtualNetworkFilterEnabled' = 'false'
+                   OR coalesce(len(list_filter(
+                        CASE WHEN json_type(body, '$.ipRules') = 'ARRAY'
+                             THEN json_extract_string(body, '$.ipRules[*].ipAddressOrRange') END,
+                        lambda x: x IS NOT NULL AND x <> '')), 0) > 0)
+    END AS flagged
+  FROM judged
+)
+"""
+
+POLICY_AUDIT_SNAPSHOTS_SQL = f"""
+WITH {_JUDGED_SNAPSHOTS_SQL}
+SELECT snapshot_id, resource_id, captured_at, is_account, parsed, flagged FROM verdict
+"""
+
+_LATEST_SQL = f"""
+WITH {_JUDGED_SNAPSHOTS_SQL},
+latest AS (
+  SELECT * FROM verdict
+  QUALIFY row_number() OVER (PARTITION BY resource_key ORDER BY captured_at DESC, snapshot_id DESC) = 1
+)
+"""
+
+FIREWALL_POLICY_AUDIT_SQL = f"""
+{_LATEST_SQL}
+SELECT resource_id, snapshot_id, captured_at, 'Deny' AS effect FROM latest WHERE parsed AND flagged
+"""
+
+POLICY_COMPLIANCE_SUMMARY_SQL = f"""
+{_LATEST_SQL}
+SELECT lower(regexp_extract(resource_id, '(?i)/subscriptions/([^/]+)', 1)) AS subscription,
+       count(*) AS accounts,
+       count(*) FILTER (WHERE parsed AND flagged) AS flagged,
+       count(*) FILTER (WHERE NOT parsed) AS unparsed,
+       count(*) - count(*) FILTER (WHERE parsed AND flagged) - count(*) FILTER (WHERE NOT parsed) AS compliant
+FROM latest WHERE is_account GROUP BY 1
+"""
+
+POLICY_STATE_CHANGES_SQL = f"""
+WITH {_JUDGED_SNAPSHOTS_SQL},
+seq AS (
+  SELECT resource_key, snapshot_id, captured_at, flagged,
+         lag(flagged) OVER (PARTITION BY resource_key ORDER BY captured_at, snapshot_id) AS flagged_before
+  FROM verdict WHERE is_account AND parsed
+)
+SELECT resource_key AS resource_id, snapshot_id, captured_at, flagged_before, flagged AS flagged_after
+FROM seq WHERE flagged_before IS NOT NULL AND flagged_before <> flagged
+"""
+
+ACCOUNT_IP_RULES_SQL = f"""
+{_LATEST_SQL},
+rules AS (
+  SELECT resource_id, snapshot_id, json_extract(body, '$.ipRules[*]') AS r
+  FROM latest WHERE is_account AND parsed AND json_type(body, '$.ipRules') = 'ARRAY'
+),
+pos AS (SELECT resource_id, snapshot_id, r, unnest(range(1, len(r) + 1)) AS position FROM rules)
+SELECT resource_id, snapshot_id, CAST(position AS INTEGER) AS position,
+       json_extract_string(r[position], '$.ipAddressOrRange') AS address
+FROM pos
+"""
+
+INVENTORY_QUARANTINE_SQL = """
+SELECT DISTINCT snapshot_id, resource_id, type, captured_at, CAST(length(body) AS BIGINT) AS body_chars
+FROM resource_inventory
+WHERE NOT (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)
+"""

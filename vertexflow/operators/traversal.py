@@ -215,3 +215,15 @@ def pagerank(
         if stats["change"] is not None and stats["change"] < tolerance:
             break
     return ranks.select("id", "rank")
+
+
+# DuckDB statement for the two-hop neighbourhood of P000000007 over views
+# named after the tables (people, relationships).
+TWO_HOP_NEIGHBOURS_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM people),
+e AS (SELECT fromid AS src, toid AS dst FROM relationships
+      WHERE fromid IN (SELECT id FROM ids) AND toid IN (SELECT id FROM ids)),
+h1 AS (SELECT DISTINCT dst AS id FROM e WHERE src = 'P000000007'),
+h2 AS (SELECT DISTINCT e.dst AS id FROM e JOIN h1 ON e.src = h1.id)
+SELECT id FROM h2 WHERE id NOT IN (SELECT id FROM h1) AND id <> 'P000000007'
+"""

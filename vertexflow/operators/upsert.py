@@ -187,3 +187,43 @@ def diff_documents(before: DataFrame, after: DataFrame, keys: Sequence[str] = ID
     return joined.withColumn("change", change).filter(F.col("change").isNotNull()).select(
         "id", "name", "change", "old_age", "old_city", "new_age", "new_city"
     )
+
+
+# --- DuckDB statements stating what the person upsert returns -------------------------
+# Each runs over views named people and people_delta.
+
+_RESOLVED_DELTA_SQL = """
+d AS (SELECT DISTINCT * FROM people_delta),
+lt AS (SELECT id, name, max(exported_at) AS t FROM d WHERE exported_at IS NOT NULL GROUP BY id, name),
+top AS (SELECT d.* FROM d JOIN lt ON d.id = lt.id AND d.name IS NOT DISTINCT FROM lt.name AND d.exported_at = lt.t),
+res AS (SELECT id, name, count(*) AS n, any_value(age) AS age, any_value(city) AS city FROM top GROUP BY id, name),
+win AS (SELECT id, name, age, city FROM res WHERE n = 1),
+base AS (SELECT DISTINCT id, name, age, city FROM people),
+after AS (
+  SELECT id, name, age, city FROM base b
+  WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.id = b.id AND w.name IS NOT DISTINCT FROM b.name)
+  UNION ALL SELECT id, name, age, city FROM win
+)
+"""
+
+DOCUMENT_UPSERT_RERUN_SQL = f"""
+WITH {_RESOLVED_DELTA_SQL}
+SELECT id, name, age, city, 'person' AS entity FROM after
+"""
+
+UPSERT_QUARANTINE_SQL = f"""
+WITH {_RESOLVED_DELTA_SQL},
+conf AS (SELECT id, name FROM res WHERE n > 1)
+SELECT id, name, age, city, exported_at, 'no_time' AS reason FROM d WHERE exported_at IS NULL
+UNION ALL
+SELECT t.id, t.name, t.age, t.city, t.exported_at, 'conflict' AS reason
+FROM top t JOIN conf c ON t.id = c.id AND t.name IS NOT DISTINCT FROM c.name
+"""
+
+CONTAINER_DIFF_SQL = f"""
+WITH {_RESOLVED_DELTA_SQL}
+SELECT a.id, a.name, CASE WHEN b.id IS NULL THEN 'added' ELSE 'changed' END AS change,
+       b.age AS old_age, b.city AS old_city, a.age AS new_age, a.city AS new_city
+FROM after a LEFT JOIN base b ON a.id = b.id AND a.name IS NOT DISTINCT FROM b.name
+WHERE b.id IS NULL OR a.age IS DISTINCT FROM b.age OR a.city IS DISTINCT FROM b.city
+"""

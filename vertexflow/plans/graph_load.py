@@ -148,3 +148,82 @@ def load_from_raw(
     c = append_documents(spark, c, vertex_docs)
     c = append_documents(spark, c, edge_docs)
     return copied, c
+
+
+# --- DuckDB statements stating what the container jobs return ---------------------------
+# Each runs over views named after the tables (people, relationships); url_encode
+# there is the same strict percent encoding as ``percent_encode``.
+
+GRAPH_LOAD_LIVE_SQL = """
+SELECT id, name, age, city, 'person' AS entity, CAST(NULL AS VARCHAR) AS label,
+       CAST(NULL AS VARCHAR) AS since, CAST(NULL AS BOOLEAN) AS _isEdge,
+       CAST(NULL AS VARCHAR) AS _vertexId, CAST(NULL AS VARCHAR) AS _sink
+FROM people
+UNION ALL
+SELECT url_encode(concat_ws('_', fromid, relationtype, toid)), NULL, NULL, NULL, NULL,
+       relationtype, since, true, url_encode(fromid), url_encode(toid)
+FROM relationships
+"""
+
+KEYED_EDGES_SQL = """
+SELECT url_encode(concat_ws('_', r.fromid, r.relationtype, r.toid)) AS id, r.relationtype AS label,
+       s.name AS name, t.name AS _sinkPartition, r.since, true AS _isEdge,
+       url_encode(r.fromid) AS _vertexId, url_encode(r.toid) AS _sink
+FROM relationships r JOIN people s ON s.id = r.fromid JOIN people t ON t.id = r.toid
+"""
+
+GRAPH_LOAD_KEYED_SQL = f"""
+SELECT url_encode(id) AS id, 'person' AS label, url_encode(name) AS name,
+       CAST(NULL AS VARCHAR) AS _sinkPartition, CAST(NULL AS VARCHAR) AS since,
+       CAST(NULL AS BOOLEAN) AS _isEdge, CAST(NULL AS VARCHAR) AS _vertexId, CAST(NULL AS VARCHAR) AS _sink
+FROM people
+UNION ALL
+{KEYED_EDGES_SQL}
+"""
+
+CONTAINER_PARTITION_READ_SQL = f"""
+SELECT * FROM ({GRAPH_LOAD_KEYED_SQL}) WHERE name = 'Kalo Mirensa'
+"""
+
+LIVE_BROKEN_EDGES_SQL = """
+WITH v AS (SELECT DISTINCT id FROM people),
+e AS (SELECT url_encode(concat_ws('_', fromid, relationtype, toid)) AS id, url_encode(fromid) AS _vertexId,
+             url_encode(toid) AS _sink, relationtype AS label FROM relationships)
+SELECT e.id, e._vertexId, e._sink, e.label, (s.id IS NULL) AS missing_src, (d.id IS NULL) AS missing_dst
+FROM e LEFT JOIN v s ON e._vertexId = s.id LEFT JOIN v d ON e._sink = d.id
+WHERE s.id IS NULL OR d.id IS NULL
+"""
+
+PARTITION_KEY_MISMATCH_SQL = f"""
+WITH v AS (SELECT url_encode(id) AS id, url_encode(name) AS name FROM people),
+e AS ({KEYED_EDGES_SQL})
+SELECT e.id AS edge_id, e._vertexId, e.name AS edge_key, v.name AS vertex_key
+FROM e JOIN v ON v.id = e._vertexId
+WHERE e.name IS DISTINCT FROM v.name
+"""
+
+PARTITION_KEY_SIZES_SQL = f"""
+WITH docs AS (SELECT url_encode(name) AS name, 1 AS vd, 0 AS ed FROM people
+              UNION ALL SELECT name, 0, 1 FROM ({KEYED_EDGES_SQL}))
+SELECT name, count(*) AS documents, CAST(sum(vd) AS BIGINT) AS vertex_documents,
+       CAST(sum(ed) AS BIGINT) AS edge_documents
+FROM docs GROUP BY name
+"""
+
+CROSS_PARTITION_EDGES_SQL = f"""
+WITH e AS ({KEYED_EDGES_SQL})
+SELECT count(*) AS edges,
+       count(*) FILTER (WHERE name IS NOT NULL AND _sinkPartition IS NOT NULL AND name = _sinkPartition) AS same_key,
+       count(*) FILTER (WHERE name IS NOT NULL AND _sinkPartition IS NOT NULL AND name <> _sinkPartition) AS cross_key,
+       count(*) FILTER (WHERE name IS NULL OR _sinkPartition IS NULL) AS null_key
+FROM e
+"""
+
+GRAPH_NEIGHBOURS_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM people),
+e AS (SELECT fromid AS src, toid AS dst, relationtype AS label FROM relationships
+      WHERE fromid IN (SELECT id FROM ids) AND toid IN (SELECT id FROM ids))
+SELECT DISTINCT 'out' AS direction, label, dst AS neighbour_id FROM e WHERE src = 'P000000007'
+UNION
+SELECT DISTINCT 'in' AS direction, label, src AS neighbour_id FROM e WHERE dst = 'P000000007'
+"""
