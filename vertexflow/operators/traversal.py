@@ -12,9 +12,12 @@ and every per-vertex sum is a partial (map-side) aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from vertexflow.config import new_run_dir
+from vertexflow.sources.tables import write_table
+
 
 def person_graph(people: DataFrame, relations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct person ids, and relations whose both ends are person ids, as ``(src, dst)``.
@@ -161,15 +164,24 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 2e-5,
     max_rounds: int = 200,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all vertices.
 
     Solves rank(v) = (1-d)/N + d * (sum over u->v of rank(u)/out(u) + D/N), where D
     is the rank held by vertices without out-edges; ranks sum to 1. Parallel
     edges count once each. Power iteration stops when no rank moves by more than
-    ``tolerance`` relative to itself. Repeated edges are pre-summed into weights,
-    so a hub's thousands of copies of one edge cost one row.
+    ``tolerance`` relative to itself (the remaining error is then a few times
+    that). Repeated edges are pre-summed into weights, so a hub's copies of one
+    edge cost one row.
+
+    Each round is one Spark job: the new ranks are written to the shared folder
+    (cutting lineage, so a lost executor replays at most one round), and the
+    round's largest change and next dangling mass are gathered by ``observe``
+    while that write runs. The link table is checkpointed hash-partitioned on
+    the source id, so each round shuffles only the (much smaller) rank table.
     """
+    work_dir = work_dir or new_run_dir(spark, "pagerank")
     ids = _checkpoint(vertex_ids.select("id").distinct().repartition("id"))
     n = ids.count()
     if n == 0:
@@ -177,19 +189,21 @@ def pagerank(
     w = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c"))
     out_deg = w.groupBy("src").agg(F.sum("c").alias("out"))
     links = _checkpoint(
-        w.join(out_deg, "src").select(
-            F.col("src").alias("id"), "dst", (F.col("c") / F.col("out")).alias("share")
-        ).repartition("id")
+        w.join(out_deg, "src")
+        .select(F.col("src").alias("id"), "dst", (F.col("c") / F.col("out")).alias("share"))
+        .repartition("id")
     )
     state = _checkpoint(
         ids.join(out_deg.select(F.col("src").alias("id"), F.lit(False).alias("sink")), "id", "left").select(
             "id", F.coalesce("sink", F.lit(True)).alias("sink")
         )
     )
-    ranks = _checkpoint(state.withColumn("rank", F.lit(1.0 / n)))
+    path = f"{work_dir}/ranks-0000"
+    write_table(state.withColumn("rank", F.lit(1.0 / n)), path)
+    ranks = spark.read.parquet(path)
     dangling = ranks.agg(F.sum(F.when(F.col("sink"), F.col("rank")))).first()[0] or 0.0
     teleport = (1.0 - damping) / n
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         contrib = (
             links.join(ranks.select("id", "rank"), "id")
             .select(F.col("dst").alias("id"), (F.col("share") * F.col("rank")).alias("x"))
@@ -197,22 +211,24 @@ def pagerank(
             .agg(F.sum("x").alias("x"))
         )
         base = teleport + damping * dangling / n
-        new = _checkpoint(
-            state.join(contrib, "id", "left").select(
-                "id", "sink", (F.lit(base) + F.lit(damping) * F.coalesce("x", F.lit(0.0))).alias("rank")
-            )
+        new = (
+            state.join(contrib, "id", "left")
+            .select("id", "sink", (F.lit(base) + F.lit(damping) * F.coalesce("x", F.lit(0.0))).alias("rank"))
+            .join(ranks.select("id", F.col("rank").alias("old")), "id")
         )
-        stats = (
-            new.join(ranks.select("id", F.col("rank").alias("old")), "id")
-            .agg(
-                F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
-                F.sum(F.when(F.col("sink"), F.col("rank"))).alias("dangling"),
-            )
-            .first()
+        seen = Observation(f"pagerank_round_{round_no}")
+        new = new.observe(
+            seen,
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
+            F.sum(F.when(F.col("sink"), F.col("rank"))).alias("dangling"),
         )
-        ranks = new
-        dangling = stats["dangling"] or 0.0
-        if stats["change"] is not None and stats["change"] < tolerance:
+        path = f"{work_dir}/ranks-{round_no:04d}"
+        write_table(new.select("id", "sink", "rank"), path)
+        stats = seen.get
+        ranks = spark.read.parquet(path)
+        dangling = stats.get("dangling") or 0.0
+        change = stats.get("change")
+        if change is not None and change < tolerance:
             break
     return ranks.select("id", "rank")
 

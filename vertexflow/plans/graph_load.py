@@ -227,3 +227,9 @@ SELECT DISTINCT 'out' AS direction, label, dst AS neighbour_id FROM e WHERE src
 UNION
 SELECT DISTINCT 'in' AS direction, label, src AS neighbour_id FROM e WHERE dst = 'P000000007'
 """
+
+GRAPH_LOAD_UPSERT_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM ({GRAPH_LOAD_LIVE_SQL})),
+one AS (SELECT id, name FROM d GROUP BY id, name HAVING count(*) = 1)
+SELECT d.* FROM d JOIN one ON d.id = one.id AND d.name IS NOT DISTINCT FROM one.name
+"""

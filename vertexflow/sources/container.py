@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from vertexflow.sources.tables import path_exists
+from vertexflow.sources.tables import list_dirs, path_exists
 
 BUCKET_COLUMN = "_pk_bucket"
 LAYOUT_DIR = "_layout"
@@ -42,9 +42,8 @@ class Container:
 
 
 def _layout_versions(spark: SparkSession, path: str) -> int:
-    if not path_exists(spark, f"{path}/{LAYOUT_DIR}"):
-        return 0
-    return spark.read.text(f"{path}/{LAYOUT_DIR}").select("v").distinct().count()
+    """Number of layout records, from a listing of the layout folder (no Spark job)."""
+    return len(list_dirs(spark, f"{path}/{LAYOUT_DIR}"))
 
 
 def _write_layout(spark: SparkSession, c: Container) -> None:
