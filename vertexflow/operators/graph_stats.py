@@ -222,34 +222,35 @@ def endpoint_near_matches(people: DataFrame, relations: DataFrame) -> DataFrame:
 def integrity_report(people: DataFrame, relations: DataFrame) -> DataFrame:
     """One row of counts describing the graph's health.
 
-    Each figure is an aggregate evaluated as a scalar subquery of a one-row
-    frame; the relation table is joined to the distinct ids only once.
+    Each source is aggregated once into a struct and read as a scalar
+    subquery, so the relation table is joined to the distinct ids a single time.
     """
     spark = people.sparkSession
     flagged = with_endpoint_flags(people, relations)
-    edge_stats = flagged.agg(
-        F.count(F.lit(1)).alias("edge_rows"),
-        F.count_if(F.col(SRC).isNull() | F.col(DST).isNull()).alias("null_endpoints"),
-        F.count_if(F.col("missing_src") | F.col("missing_dst")).alias("dangling"),
-        F.count_if(F.col(SRC).isNotNull() & (F.col(SRC) == F.col(DST))).alias("self_loops"),
-    )
-    vertex_stats = people.agg(
-        F.count(F.lit(1)).alias("vertex_rows"), F.countDistinct("id").alias("vertices")
-    )
-    distinct_edges = relations.distinct().groupBy().count()
-    distinct_triples = relations.select(SRC, LABEL, DST).distinct().groupBy().count()
-    isolated = isolated_vertices(people, relations).groupBy().count()
-    one = spark.range(1)
-    return one.select(
-        vertex_stats.select("vertex_rows").scalar().alias("vertex_rows"),
-        vertex_stats.select("vertices").scalar().alias("vertices"),
-        edge_stats.select("edge_rows").scalar().alias("edge_rows"),
-        distinct_edges.scalar().alias("distinct_edges"),
-        edge_stats.select("null_endpoints").scalar().alias("null_endpoints"),
-        edge_stats.select("dangling").scalar().alias("dangling"),
-        edge_stats.select("self_loops").scalar().alias("self_loops"),
-        (edge_stats.select("edge_rows").scalar() - distinct_triples.scalar()).alias("parallel"),
-        isolated.scalar().alias("isolated"),
+    edge_stats = flagged.select(
+        F.struct(
+            F.count(F.lit(1)).alias("edge_rows"),
+            F.count_if(F.col(SRC).isNull() | F.col(DST).isNull()).alias("null_endpoints"),
+            F.count_if(F.col("missing_src") | F.col("missing_dst")).alias("dangling"),
+            F.count_if(F.col(SRC).isNotNull() & (F.col(SRC) == F.col(DST))).alias("self_loops"),
+        )
+    ).scalar()
+    vertex_stats = people.select(
+        F.struct(F.count(F.lit(1)).alias("vertex_rows"), F.countDistinct("id").alias("vertices"))
+    ).scalar()
+    distinct_edges = relations.distinct().groupBy().count().scalar()
+    distinct_triples = relations.select(SRC, LABEL, DST).distinct().groupBy().count().scalar()
+    isolated = isolated_vertices(people, relations).groupBy().count().scalar()
+    return spark.range(1).select(
+        vertex_stats.getField("vertex_rows").alias("vertex_rows"),
+        vertex_stats.getField("vertices").alias("vertices"),
+        edge_stats.getField("edge_rows").alias("edge_rows"),
+        distinct_edges.alias("distinct_edges"),
+        edge_stats.getField("null_endpoints").alias("null_endpoints"),
+        edge_stats.getField("dangling").alias("dangling"),
+        edge_stats.getField("self_loops").alias("self_loops"),
+        (edge_stats.getField("edge_rows") - distinct_triples).alias("parallel"),
+        isolated.alias("isolated"),
     )
 
 
@@ -272,16 +273,27 @@ def out_degree_quantiles(
     )
 
 
-def distinct_keys_estimate(people: DataFrame, key: str = "name", rsd: float = 0.005) -> DataFrame:
+def distinct_keys_estimate(
+    people: DataFrame, key: str = "name", slices: int = 16, rsd: float = 0.01
+) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null key values, and the exact row count.
 
-    The sketch merges by register maximum, so the estimate does not depend on
+    Keys are split by hash into ``slices`` disjoint sets; each set gets its own
+    ``approx_count_distinct`` sketch and the estimates are summed. The sets are
+    disjoint, so the sum is unbiased and its relative error shrinks to about
+    ``rsd / sqrt(slices)`` (0.25% by default) while each sketch stays small.
+    HLL++ sketches merge by register maximum, so the estimate does not depend on
     row order or partitioning.
     """
-    return people.agg(
-        F.approx_count_distinct(key, rsd).cast("double").alias("distinct_names"),
-        F.count(F.lit(1)).alias("rows"),
+    slice_of = F.pmod(F.xxhash64(F.col(key)), F.lit(slices))
+    per_slice = (
+        people.filter(F.col(key).isNotNull())
+        .groupBy(slice_of.alias("slice"))
+        .agg(F.approx_count_distinct(key, rsd).alias("d"))
     )
+    estimate = per_slice.agg(F.coalesce(F.sum("d"), F.lit(0)).cast("double")).scalar()
+    rows = people.agg(F.count(F.lit(1))).scalar()
+    return people.sparkSession.range(1).select(estimate.alias("distinct_names"), rows.alias("rows"))
 
 
 # --- DuckDB statements stating what the reports above return --------------------------

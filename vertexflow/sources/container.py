@@ -8,9 +8,8 @@ a read of one key value adds the bucket predicate, so Spark's partition pruning
 lists and scans only that bucket's files.
 
 The bucket count is fixed when the container is created and kept with the
-data; a key value never spreads over buckets, however hot it is. Writes spread
-a hot bucket over several tasks (and files) with a salt taken from the
-document id, so one popular key never funnels through a single writer.
+data; a key value never spreads over buckets, however hot it is. Writes
+rebalance rows by bucket, and AQE splits a hot bucket over several tasks.
 """
 
 from __future__ import annotations
@@ -22,12 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from vertexflow.sources.tables import list_dirs, path_exists
+from vertexflow.sources.tables import list_dirs, path_exists, read_small_file, write_small_file
 
 BUCKET_COLUMN = "_pk_bucket"
 LAYOUT_DIR = "_layout"
 DEFAULT_BUCKETS = 64
-WRITE_SALTS = 8
 
 
 @dataclass(frozen=True)
@@ -41,24 +39,23 @@ class Container:
         return F.pmod(F.xxhash64(F.lit(key_value).cast("string")), F.lit(self.buckets))
 
 
-def _layout_versions(spark: SparkSession, path: str) -> int:
-    """Number of layout records, from a listing of the layout folder (no Spark job)."""
-    return len(list_dirs(spark, f"{path}/{LAYOUT_DIR}"))
+def _layout_versions(spark: SparkSession, path: str) -> list[str]:
+    return [d for d in list_dirs(spark, f"{path}/{LAYOUT_DIR}") if d.startswith("v=")]
 
 
 def _write_layout(spark: SparkSession, c: Container) -> None:
     """Add a layout record; records are versioned and never rewritten."""
     layout = {"schema": json.loads(c.schema.json()), "partition_key": c.partition_key, "buckets": c.buckets}
-    version = _layout_versions(spark, c.path)
-    spark.createDataFrame([(json.dumps(layout),)], "layout string").coalesce(1).write.mode(
-        "errorifexists"
-    ).text(f"{c.path}/{LAYOUT_DIR}/v={version:06d}")
+    version = len(_layout_versions(spark, c.path))
+    write_small_file(spark, f"{c.path}/{LAYOUT_DIR}/v={version:06d}/layout.json", json.dumps(layout))
 
 
 def open_container(spark: SparkSession, path: str) -> Container:
     """Open an existing container by reading its newest layout record."""
-    text = spark.read.text(f"{path}/{LAYOUT_DIR}").orderBy(F.col("v").desc()).first()[0]
-    layout = json.loads(text)
+    versions = _layout_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"{path} holds no container layout")
+    layout = json.loads(read_small_file(spark, f"{path}/{LAYOUT_DIR}/{max(versions)}/layout.json"))
     return Container(
         path=path,
         schema=StructType.fromJson(layout["schema"]),
@@ -97,14 +94,16 @@ def _merged_schema(a: StructType, b: StructType) -> StructType:
 
 
 def _to_layout(c: Container, docs: DataFrame) -> DataFrame:
-    out = docs
-    if c.partition_key:
-        salt = F.pmod(F.xxhash64(F.col("id")), F.lit(WRITE_SALTS))
-        out = (
-            out.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(F.col(c.partition_key).cast("string")), F.lit(c.buckets)))
-            .repartition(F.col(BUCKET_COLUMN), salt)
-        )
-    return out
+    """Add the bucket column and group rows by bucket for the write.
+
+    ``rebalance`` lets AQE split the partition of a hot bucket over several
+    tasks (and files) and merge small ones, so one popular key never funnels
+    through a single writer and a cold bucket does not become many tiny files.
+    """
+    if not c.partition_key:
+        return docs
+    bucket = F.pmod(F.xxhash64(F.col(c.partition_key).cast("string")), F.lit(c.buckets))
+    return docs.withColumn(BUCKET_COLUMN, bucket).hint("rebalance", BUCKET_COLUMN)
 
 
 def append_documents(spark: SparkSession, c: Container, docs: DataFrame) -> Container:

@@ -46,6 +46,28 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file (metadata, never table data); fails if it exists."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file written by :func:`write_small_file`."""
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+    finally:
+        stream.close()
+    return bytes(data).decode("utf-8")
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     fs, p = _fs(spark, path.rstrip("/") + "/_SUCCESS")
