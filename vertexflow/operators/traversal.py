@@ -74,7 +74,9 @@ def bfs_hops(
     and drops vertices already reached. Each level is checkpointed once and the
     answer is the union of the levels, so no round rewrites earlier results.
     """
-    links = _checkpoint(edges.select("src", "dst").distinct().repartition("src"))
+    # Links stay spread by (src, dst): partitioning them by source would put a
+    # hub's edges in one task, where AQE can no longer split them.
+    links = _checkpoint(edges.select("src", "dst").distinct())
     frontier = _checkpoint(vertex_ids.filter(F.col("id") == F.lit(start)).select("id").distinct())
     levels = [frontier.withColumn("hops", F.lit(0))]
     seen = [frontier]
@@ -165,6 +167,7 @@ def pagerank(
     tolerance: float = 2e-5,
     max_rounds: int = 200,
     work_dir: str | None = None,
+    broadcast_limit_bytes: int = 128 * 1024 * 1024,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all vertices.
 
@@ -178,8 +181,12 @@ def pagerank(
     Each round is one Spark job: the new ranks are written to the shared folder
     (cutting lineage, so a lost executor replays at most one round), and the
     round's largest change and next dangling mass are gathered by ``observe``
-    while that write runs. The link table is checkpointed hash-partitioned on
-    the source id, so each round shuffles only the (much smaller) rank table.
+    while that write runs.
+
+    The rank table has exactly N rows, so its size is known before the loop:
+    when N rows fit under ``broadcast_limit_bytes`` it is broadcast to the link
+    scan and the links never move; otherwise both sides are shuffled and AQE
+    splits the partition of a hub source.
     """
     work_dir = work_dir or new_run_dir(spark, "pagerank")
     ids = _checkpoint(vertex_ids.select("id").distinct().repartition("id"))
@@ -189,14 +196,12 @@ def pagerank(
     w = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c"))
     out_deg = w.groupBy("src").agg(F.sum("c").alias("out"))
     links = _checkpoint(
-        w.join(out_deg, "src")
-        .select(F.col("src").alias("id"), "dst", (F.col("c") / F.col("out")).alias("share"))
-        .repartition("id")
+        w.join(out_deg, "src").select(F.col("src").alias("id"), "dst", (F.col("c") / F.col("out")).alias("share"))
     )
-    state = _checkpoint(
-        ids.join(out_deg.select(F.col("src").alias("id"), F.lit(False).alias("sink")), "id", "left").select(
-            "id", F.coalesce("sink", F.lit(True)).alias("sink")
-        )
+    rank_row_bytes = 64  # id (typically under 32 bytes), a double and row overhead
+    broadcast_ranks = n * rank_row_bytes <= broadcast_limit_bytes
+    state = ids.join(out_deg.select(F.col("src").alias("id"), F.lit(False).alias("sink")), "id", "left").select(
+        "id", F.coalesce("sink", F.lit(True)).alias("sink")
     )
     path = f"{work_dir}/ranks-0000"
     write_table(state.withColumn("rank", F.lit(1.0 / n)), path)
@@ -204,17 +209,19 @@ def pagerank(
     dangling = ranks.agg(F.sum(F.when(F.col("sink"), F.col("rank")))).first()[0] or 0.0
     teleport = (1.0 - damping) / n
     for round_no in range(1, max_rounds + 1):
+        current = ranks.select("id", "rank")
         contrib = (
-            links.join(ranks.select("id", "rank"), "id")
+            links.join(F.broadcast(current) if broadcast_ranks else current, "id")
             .select(F.col("dst").alias("id"), (F.col("share") * F.col("rank")).alias("x"))
             .groupBy("id")
             .agg(F.sum("x").alias("x"))
         )
         base = teleport + damping * dangling / n
-        new = (
-            state.join(contrib, "id", "left")
-            .select("id", "sink", (F.lit(base) + F.lit(damping) * F.coalesce("x", F.lit(0.0))).alias("rank"))
-            .join(ranks.select("id", F.col("rank").alias("old")), "id")
+        new = ranks.join(contrib, "id", "left").select(
+            "id",
+            "sink",
+            (F.lit(base) + F.lit(damping) * F.coalesce("x", F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("old"),
         )
         seen = Observation(f"pagerank_round_{round_no}")
         new = new.observe(
