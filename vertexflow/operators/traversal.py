@@ -15,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vertexflow.config import new_run_dir
-from vertexflow.sources.tables import write_table
 
 
 def person_graph(people: DataFrame, relations: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,11 +102,6 @@ def bfs_hops(
     return result.select("id", F.col("hops").cast("int").alias("hops"))
 
 
-def _edge_signature(e: DataFrame) -> tuple:
-    row = e.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")).first()
-    return (row["n"], row["h"])
-
-
 def connected_components(
     spark: SparkSession, vertex_ids: DataFrame, edges: DataFrame, max_rounds: int = 1000
 ) -> DataFrame:
@@ -116,18 +109,23 @@ def connected_components(
 
     Alternating large-star and small-star rounds (Kiveris et al., "Connected
     Components in MapReduce and Beyond", SoCC 2014) converge in O(log^2 n) rounds,
-    independent of the graph's diameter. Each round is two aggregations and two
-    joins over the current edge set, which only shrinks towards one star per
-    component. Vertices without edges are their own component.
+    independent of the graph's diameter. Each round is one Spark job: the new
+    edge set is checkpointed to the shared folder (cutting lineage) while
+    ``observe`` gathers its size and an order-independent hash; the loop stops
+    when a round leaves both unchanged. Vertices without edges are their own
+    component.
     """
     e = edges.filter(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")
     ).distinct()
-    e = _checkpoint(e)
-    sig = _edge_signature(e)
-    for _ in range(max_rounds):
-        e = _checkpoint(_small_star(_large_star(e)))
-        new_sig = _edge_signature(e)
+    signature = [F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")]
+    seen = Observation("components_round_0")
+    e = _checkpoint(e.observe(seen, *signature))
+    sig = (seen.get.get("n"), seen.get.get("h"))
+    for round_no in range(1, max_rounds + 1):
+        seen = Observation(f"components_round_{round_no}")
+        e = _checkpoint(_small_star(_large_star(e)).observe(seen, *signature))
+        new_sig = (seen.get.get("n"), seen.get.get("h"))
         if new_sig == sig:
             break
         sig = new_sig
@@ -166,7 +164,6 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 2e-5,
     max_rounds: int = 200,
-    work_dir: str | None = None,
     broadcast_limit_bytes: int = 128 * 1024 * 1024,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all vertices.
@@ -178,17 +175,16 @@ def pagerank(
     that). Repeated edges are pre-summed into weights, so a hub's copies of one
     edge cost one row.
 
-    Each round is one Spark job: the new ranks are written to the shared folder
-    (cutting lineage, so a lost executor replays at most one round), and the
-    round's largest change and next dangling mass are gathered by ``observe``
-    while that write runs.
+    Each round is one Spark job: the new ranks are checkpointed to the shared
+    folder (cutting lineage, so a lost executor replays at most one round), and
+    the round's largest change and next dangling mass are gathered by
+    ``observe`` while that checkpoint is written.
 
     The rank table has exactly N rows, so its size is known before the loop:
     when N rows fit under ``broadcast_limit_bytes`` it is broadcast to the link
     scan and the links never move; otherwise both sides are shuffled and AQE
     splits the partition of a hub source.
     """
-    work_dir = work_dir or new_run_dir(spark, "pagerank")
     ids = _checkpoint(vertex_ids.select("id").distinct().repartition("id"))
     n = ids.count()
     if n == 0:
@@ -203,9 +199,7 @@ def pagerank(
     state = ids.join(out_deg.select(F.col("src").alias("id"), F.lit(False).alias("sink")), "id", "left").select(
         "id", F.coalesce("sink", F.lit(True)).alias("sink")
     )
-    path = f"{work_dir}/ranks-0000"
-    write_table(state.withColumn("rank", F.lit(1.0 / n)), path)
-    ranks = spark.read.parquet(path)
+    ranks = _checkpoint(state.withColumn("rank", F.lit(1.0 / n)))
     dangling = ranks.agg(F.sum(F.when(F.col("sink"), F.col("rank")))).first()[0] or 0.0
     teleport = (1.0 - damping) / n
     for round_no in range(1, max_rounds + 1):
@@ -229,10 +223,8 @@ def pagerank(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
             F.sum(F.when(F.col("sink"), F.col("rank"))).alias("dangling"),
         )
-        path = f"{work_dir}/ranks-{round_no:04d}"
-        write_table(new.select("id", "sink", "rank"), path)
+        ranks = _checkpoint(new.select("id", "sink", "rank"))
         stats = seen.get
-        ranks = spark.read.parquet(path)
         dangling = stats.get("dangling") or 0.0
         change = stats.get("change")
         if change is not None and change < tolerance:
