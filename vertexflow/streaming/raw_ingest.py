@@ -183,9 +183,8 @@ def _process_batch(raw_root: str, paths: IngestPaths):
         if not rels:
             return
         files = [rz.RawFile(rel, "", 0) for rel in sorted(rels)]
-        lines = rz._number_lines(blocks)
         result = raw_zone.copy_lines(
-            spark, lines, files, raw_root, paths.defined, work, quarantine_name=f"batch_id={batch_id}"
+            spark, blocks, files, raw_root, paths.defined, work, quarantine_name=f"batch_id={batch_id}"
         )
         write_once(rz.field_rows(result.staged(spark)), f"{paths.fields}/batch_id={batch_id}")
 
