@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vertexflow.functions.encoding import edge_id
+from vertexflow.operators.graph import endpoint_matches
 
 SRC, DST, LABEL = "fromid", "toid", "relationtype"
 
@@ -144,15 +145,7 @@ def isolated_vertices(people: DataFrame, relations: DataFrame) -> DataFrame:
 
 def with_endpoint_flags(people: DataFrame, relations: DataFrame) -> DataFrame:
     """Relations with ``missing_src`` / ``missing_dst``: endpoint null or matching no person id."""
-    ids = distinct_ids(people)
-    s = ids.select(F.col("id").alias("__s"), F.lit(True).alias("__sh"))
-    d = ids.select(F.col("id").alias("__d"), F.lit(True).alias("__dh"))
-    return (
-        relations.join(s, F.col(SRC) == F.col("__s"), "left")
-        .join(d, F.col(DST) == F.col("__d"), "left")
-        .withColumns({"missing_src": F.col("__sh").isNull(), "missing_dst": F.col("__dh").isNull()})
-        .drop("__s", "__sh", "__d", "__dh")
-    )
+    return endpoint_matches(relations, distinct_ids(people), src=SRC, dst=DST)
 
 
 def dangling_relations(people: DataFrame, relations: DataFrame) -> DataFrame:

@@ -4,13 +4,12 @@
 ``entity = 'person'`` and unkeyed edge documents, appended (vertices first).
 ``load_keyed`` uses the keyed helpers: encoded vertex documents with a label
 and partition key, and edge documents that carry both endpoints' keys.
-``load_upsert`` writes the live documents as upserts keyed by
-(partition key, id) into a new snapshot.
+``load_from_raw`` runs the whole load from the raw zone. Upsert writes of the
+live documents are in :func:`vertexflow.operators.upsert.load_twice`.
 """
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -26,8 +25,6 @@ from vertexflow.sources.container import (
     create_container,
 )
 
-log = logging.getLogger(__name__)
-
 ENTITY_COLUMN = "entity"
 ENTITY_VALUE = "person"
 LABEL_COLUMN = "relationtype"
