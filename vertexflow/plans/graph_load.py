@@ -120,7 +120,7 @@ def _union_tables(spark: SparkSession, paths: list[str]) -> DataFrame | None:
 
 
 def load_from_raw(
-    spark: SparkSession, raw_root: str, defined_root: str, container_path: str, work_dir: str
+    spark: SparkSession, raw_root: str, defined_root: str, container_path: str, work_dir: str | None = None
 ) -> tuple[CopyResult, Container]:
     """The whole load: copy the raw zone, then (only if every copy succeeded) load the graph.
 
