@@ -115,7 +115,9 @@ class _RawFilesReader(DataSourceStreamReader):
         return parts
 
     def read(self, partition: _Chunk):
+        """The lines starting in one byte range, as Arrow record batches."""
         import pandas as pd
+        import pyarrow as pa
 
         block = pd.DataFrame(
             {
@@ -125,9 +127,11 @@ class _RawFilesReader(DataSourceStreamReader):
                 "length": [partition.length],
             }
         )
+        schema = pa.schema(
+            [("file_path", pa.string()), ("block_start", pa.int64()), ("idx", pa.int64()), ("line", pa.string())]
+        )
         for out in rz._read_chunk_lines([block]):
-            for row in out.itertuples(index=False):
-                yield (row.file_path, int(row.block_start), int(row.idx), row.line)
+            yield pa.RecordBatch.from_pandas(out, schema=schema, preserve_index=False)
 
     def commit(self, end: dict) -> None:
         pass
