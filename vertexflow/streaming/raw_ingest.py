@@ -41,14 +41,7 @@ LINE_SCHEMA = "file_path string, block_start bigint, idx bigint, line string"
 
 
 def _fs_and_path(uri: str):
-    from urllib.parse import urlparse
-
-    from pyarrow import fs as pafs
-
-    p = urlparse(uri)
-    if p.scheme in ("", "file"):
-        return pafs.LocalFileSystem(), p.path
-    return pafs.FileSystem.from_uri(uri)
+    return rz.arrow_filesystem(uri)
 
 
 class _Chunk(InputPartition):
