@@ -10,7 +10,7 @@ import pytest
 
 from vertexflow.operators import policy, upsert
 from vertexflow.plans import graph_load
-from vertexflow.sources.container import read_documents
+from vertexflow.sources.container import open_container, read_documents
 from vertexflow.streaming import audit_stream, raw_ingest, upsert_stream
 
 T1, T2, T3 = dt.datetime(2026, 10, 1), dt.datetime(2026, 11, 1), dt.datetime(2026, 12, 1)
@@ -50,6 +50,9 @@ def test_upsert_stream_equals_batch(spark, scratch_dir):
     assert got == sorted(tuple(r) for r in read_documents(spark, run.container).collect())
     assert {r.id for r in upsert_stream.contested(spark, paths).collect()} == {"p2"}
     assert spark.read.parquet(paths.untimed).count() == 1
+    compacted = os.path.join(scratch_dir, "compacted")
+    upsert_stream.compact(spark, paths, compacted)
+    assert sorted(tuple(r) for r in read_documents(spark, open_container(spark, compacted)).collect()) == got
 
 
 def test_audit_stream_equals_batch(spark, scratch_dir):
