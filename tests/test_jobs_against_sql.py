@@ -32,6 +32,7 @@ PAIRS = {
     "partition_key_mismatch": graph_load.PARTITION_KEY_MISMATCH_SQL,
     "partition_key_sizes": graph_load.PARTITION_KEY_SIZES_SQL,
     "cross_partition_edges": graph_load.CROSS_PARTITION_EDGES_SQL,
+    "partition_label_edges": graph_load.PARTITION_LABEL_EDGES_SQL,
     "container_partition_read": graph_load.CONTAINER_PARTITION_READ_SQL,
     "graph_neighbours": graph_load.GRAPH_NEIGHBOURS_SQL,
     "two_hop_neighbours": traversal.TWO_HOP_NEIGHBOURS_SQL,
@@ -39,6 +40,7 @@ PAIRS = {
     "firewall_policy_audit": policy.FIREWALL_POLICY_AUDIT_SQL,
     "policy_compliance_summary": policy.POLICY_COMPLIANCE_SUMMARY_SQL,
     "policy_state_changes": policy.POLICY_STATE_CHANGES_SQL,
+    "policy_flagged_intervals": policy.POLICY_FLAGGED_INTERVALS_SQL,
     "account_ip_rules": policy.ACCOUNT_IP_RULES_SQL,
     "inventory_quarantine": policy.INVENTORY_QUARANTINE_SQL,
     "document_upsert_rerun": upsert.DOCUMENT_UPSERT_RERUN_SQL,

@@ -166,6 +166,44 @@ def state_changes(inventory: DataFrame) -> DataFrame:
     )
 
 
+def flagged_intervals(inventory: DataFrame) -> DataFrame:
+    """Per account, each maximal run of consecutive parsed snapshots that were flagged.
+
+    ``flagged_from`` is the capture time of the run's first snapshot and
+    ``flagged_until`` that of the first later snapshot judged not flagged (null
+    while the run reaches the latest snapshot). One window per resource numbers
+    the runs (a running count of verdict changes); the aggregation that folds a
+    run into one row groups by ``(resource_key, run)`` and so reuses the
+    window's hash partitioning on ``resource_key`` instead of shuffling again.
+    """
+    snaps = evaluate_snapshots(inventory).filter(F.col("is_account") & F.col("parsed"))
+    w = Window.partitionBy("resource_key").orderBy("captured_at", "snapshot_id")
+    before = F.lag("flagged").over(w)
+    changed = F.when(before.isNull() | (before != F.col("flagged")), 1).otherwise(0)
+    runs = snaps.withColumns(
+        {
+            "__run": F.sum(changed).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "__next_at": F.lead("captured_at").over(w),
+        }
+    ).filter(F.col("flagged"))
+    return (
+        runs.groupBy("resource_key", "__run")
+        .agg(
+            F.min(F.struct("captured_at", "snapshot_id")).alias("__first"),
+            F.max(F.struct("captured_at", "snapshot_id", "__next_at")).alias("__last"),
+            F.count(F.lit(1)).alias("snapshots"),
+        )
+        .select(
+            F.col("resource_key").alias("resource_id"),
+            F.col("__first.captured_at").alias("flagged_from"),
+            F.col("__last.__next_at").alias("flagged_until"),
+            F.col("__first.snapshot_id").alias("first_snapshot_id"),
+            F.col("__last.snapshot_id").alias("last_snapshot_id"),
+            "snapshots",
+        )
+    )
+
+
 def account_ip_rules(inventory: DataFrame) -> DataFrame:
     """One row per ``ipRules`` element of every account's latest parsed snapshot."""
     latest = latest_snapshots(inventory).filter(F.col("is_account") & F.col("parsed"))
@@ -248,6 +286,29 @@ SELECT resource_key AS resource_id, snapshot_id, captured_at, flagged_before, fl
 FROM seq WHERE flagged_before IS NOT NULL AND flagged_before <> flagged
 """
 
+POLICY_FLAGGED_INTERVALS_SQL = f"""
+WITH {_JUDGED_SNAPSHOTS_SQL},
+seq AS (
+  SELECT resource_key, snapshot_id, captured_at, flagged,
+         lag(flagged) OVER (PARTITION BY resource_key ORDER BY captured_at, snapshot_id) AS flagged_before,
+         lead(captured_at) OVER (PARTITION BY resource_key ORDER BY captured_at, snapshot_id) AS next_at
+  FROM verdict WHERE is_account AND parsed
+),
+runs AS (
+  SELECT *, sum(CASE WHEN flagged_before IS NULL OR flagged_before <> flagged THEN 1 ELSE 0 END)
+              OVER (PARTITION BY resource_key ORDER BY captured_at, snapshot_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM seq
+)
+SELECT resource_key AS resource_id,
+       arg_min(captured_at, (captured_at, snapshot_id)) AS flagged_from,
+       arg_max_null(next_at, (captured_at, snapshot_id)) AS flagged_until,
+       arg_min(snapshot_id, (captured_at, snapshot_id)) AS first_snapshot_id,
+       arg_max(snapshot_id, (captured_at, snapshot_id)) AS last_snapshot_id,
+       count(*) AS snapshots
+FROM runs WHERE flagged GROUP BY resource_key, run
+"""
+
 ACCOUNT_IP_RULES_SQL = f"""
 {_LATEST_SQL},
 rules AS (

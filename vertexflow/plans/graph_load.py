@@ -216,6 +216,14 @@ SELECT count(*) AS edges,
 FROM e
 """
 
+PARTITION_LABEL_EDGES_SQL = f"""
+WITH e AS ({KEYED_EDGES_SQL})
+SELECT name, label, count(*) AS edges,
+       count(*) FILTER (WHERE name IS NOT NULL AND _sinkPartition IS NOT NULL AND name <> _sinkPartition)
+         AS cross_key_edges
+FROM e GROUP BY name, label
+"""
+
 GRAPH_NEIGHBOURS_SQL = """
 WITH ids AS (SELECT DISTINCT id FROM people),
 e AS (SELECT fromid AS src, toid AS dst, relationtype AS label FROM relationships

@@ -132,6 +132,21 @@ def partition_key_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def partition_label_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed edge documents per (partition key, label), and how many of them cross to another key.
+
+    Sizes hot partitions by relation type. The grouping is partially aggregated
+    in every task before the shuffle, so a partition key holding a large share of
+    the edges sends one row per task and label, not its edges.
+    """
+    _, e = _keyed_frames(spark, tables_dir)
+    cross = F.col("name").isNotNull() & F.col("_sinkPartition").isNotNull() & (F.col("name") != F.col("_sinkPartition"))
+    return e.groupBy("name", "label").agg(
+        F.count(F.lit(1)).alias("edges"),
+        F.count_if(cross).alias("cross_key_edges"),
+    )
+
+
 def cross_partition_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many keyed edge documents link two different partition keys."""
     _, e = _keyed_frames(spark, tables_dir)
@@ -286,6 +301,11 @@ def policy_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return policy.state_changes(_inventory(spark, tables_dir))
 
 
+def policy_flagged_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, the spans of time during which its snapshots were flagged."""
+    return policy.flagged_intervals(_inventory(spark, tables_dir))
+
+
 def account_ip_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return policy.account_ip_rules(_inventory(spark, tables_dir))
 
