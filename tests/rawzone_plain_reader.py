@@ -86,3 +86,30 @@ def parse_file(raw_lines: list[str]):
                 bad.append((k + 1, len(values), len(header), text))
         k = last + 1
     return header, good, bad
+
+
+def header_drift(files: dict[str, list[str]]) -> set[tuple]:
+    """Files whose header differs from their folder's most common one, as plain tuples.
+
+    Ties between equally common headers go to the header of the file whose path
+    sorts first; a tuple is (file_path, folder, header, folder_header, missing,
+    extra, files_with_folder_header, folder_files).
+    """
+    folders: dict[str, dict[str, list]] = {}
+    for path, lines in files.items():
+        folder = path.rsplit("/", 1)[0] if "/" in path else ""
+        header, _, _ = parse_file(lines)
+        folders.setdefault(folder, {})[path] = header
+    out = set()
+    for folder, headers in folders.items():
+        groups: dict[tuple, list[str]] = {}
+        for path, header in headers.items():
+            groups.setdefault(tuple(header), []).append(path)
+        common = min(groups, key=lambda h: (-len(groups[h]), min(groups[h])))
+        for path, header in headers.items():
+            if tuple(header) == common:
+                continue
+            missing = tuple(dict.fromkeys(c for c in common if c not in header))
+            extra = tuple(dict.fromkeys(c for c in header if c not in common))
+            out.add((path, folder, tuple(header), common, missing, extra, len(groups[common]), len(headers)))
+    return out
