@@ -164,21 +164,25 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 2e-5,
     max_rounds: int = 200,
+    rounds_per_job: int = 4,
     broadcast_limit_bytes: int = 128 * 1024 * 1024,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all vertices.
 
     Solves rank(v) = (1-d)/N + d * (sum over u->v of rank(u)/out(u) + D/N), where D
     is the rank held by vertices without out-edges; ranks sum to 1. Parallel
-    edges count once each. Power iteration stops when no rank moves by more than
-    ``tolerance`` relative to itself (the remaining error is then a few times
-    that). Repeated edges are pre-summed into weights, so a hub's copies of one
-    edge cost one row.
-
-    Each round is one Spark job: the new ranks are checkpointed to the shared
-    folder (cutting lineage, so a lost executor replays at most one round), and
-    the round's largest change and next dangling mass are gathered by
-    ``observe`` while that checkpoint is written.
+    edges count once each; repeated edges are pre-summed into weights, so a
+    hub's copies of one edge cost one row.
+
+    Because dangling mass goes to every vertex alike, exactly as the teleport
+    does, the solution is the leaky iteration x = (1-d)/N + d * sum(x(u)/out(u))
+    (dangling mass simply dropped) scaled to sum 1. A round therefore needs no
+    global sum, and ``rounds_per_job`` rounds are chained into one Spark job,
+    each a single pre-aggregated shuffle of contributions. After each chain the
+    ranks are checkpointed to the shared folder (a lost executor replays at most
+    one chain) while ``observe`` gathers the last round's largest relative change
+    and the total; iteration stops when no rank moved by more than ``tolerance``
+    relative to itself (the remaining error is then a few times that).
 
     The rank table has exactly N rows, so its size is known before the loop:
     when N rows fit under ``broadcast_limit_bytes`` it is broadcast to the link
@@ -196,40 +200,39 @@ def pagerank(
     )
     rank_row_bytes = 64  # id (typically under 32 bytes), a double and row overhead
     broadcast_ranks = n * rank_row_bytes <= broadcast_limit_bytes
-    state = ids.join(out_deg.select(F.col("src").alias("id"), F.lit(False).alias("sink")), "id", "left").select(
-        "id", F.coalesce("sink", F.lit(True)).alias("sink")
-    )
-    ranks = _checkpoint(state.withColumn("rank", F.lit(1.0 / n)))
-    dangling = ranks.agg(F.sum(F.when(F.col("sink"), F.col("rank")))).first()[0] or 0.0
     teleport = (1.0 - damping) / n
-    for round_no in range(1, max_rounds + 1):
-        current = ranks.select("id", "rank")
+
+    def step(x: DataFrame) -> DataFrame:
         contrib = (
-            links.join(F.broadcast(current) if broadcast_ranks else current, "id")
-            .select(F.col("dst").alias("id"), (F.col("share") * F.col("rank")).alias("x"))
+            links.join(F.broadcast(x) if broadcast_ranks else x, "id")
+            .select(F.col("dst").alias("id"), (F.col("share") * F.col("x")).alias("c"))
             .groupBy("id")
-            .agg(F.sum("x").alias("x"))
+            .agg(F.sum("c").alias("c"))
         )
-        base = teleport + damping * dangling / n
-        new = ranks.join(contrib, "id", "left").select(
-            "id",
-            "sink",
-            (F.lit(base) + F.lit(damping) * F.coalesce("x", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("old"),
+        return ids.join(contrib, "id", "left").select(
+            "id", (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
         )
-        seen = Observation(f"pagerank_round_{round_no}")
-        new = new.observe(
+
+    x = _checkpoint(ids.withColumn("x", F.lit(1.0 / n)))
+    rounds, total = 0, 1.0
+    while rounds < max_rounds:
+        before = x
+        for _ in range(min(rounds_per_job, max_rounds - rounds)):
+            before, x = x, step(x)
+            rounds += 1
+        seen = Observation(f"pagerank_round_{rounds}")
+        moved = x.join(before.select("id", F.col("x").alias("old")), "id").observe(
             seen,
-            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
-            F.sum(F.when(F.col("sink"), F.col("rank"))).alias("dangling"),
+            F.max(F.abs(F.col("x") - F.col("old")) / F.col("x")).alias("change"),
+            F.sum("x").alias("total"),
         )
-        ranks = _checkpoint(new.select("id", "sink", "rank"))
+        x = _checkpoint(moved.select("id", "x"))
         stats = seen.get
-        dangling = stats.get("dangling") or 0.0
+        total = stats.get("total") or total
         change = stats.get("change")
         if change is not None and change < tolerance:
             break
-    return ranks.select("id", "rank")
+    return x.select("id", (F.col("x") / F.lit(total)).alias("rank"))
 
 
 # DuckDB statement for the two-hop neighbourhood of P000000007 over views
