@@ -204,6 +204,27 @@ def flagged_intervals(inventory: DataFrame) -> DataFrame:
     )
 
 
+def flagged_time(inventory: DataFrame) -> DataFrame:
+    """Per subscription: accounts ever flagged, flagged runs (open ones still flagged now) and closed flagged time.
+
+    Built on :func:`flagged_intervals`; the time is summed in microseconds over
+    runs that a later snapshot cleared. A partial aggregation per subscription.
+    """
+    runs = flagged_intervals(inventory)
+    closed = F.col("flagged_until").isNotNull()
+    span = F.unix_micros("flagged_until") - F.unix_micros("flagged_from")
+    return (
+        runs.withColumn("subscription", subscription_of(F.col("resource_id")))
+        .groupBy("subscription")
+        .agg(
+            F.count_distinct("resource_id").alias("accounts_flagged"),
+            F.count(F.lit(1)).alias("intervals"),
+            F.count_if(~closed).alias("open_intervals"),
+            F.coalesce(F.sum(F.when(closed, span)), F.lit(0)).cast("bigint").alias("closed_flagged_micros"),
+        )
+    )
+
+
 def account_ip_rules(inventory: DataFrame) -> DataFrame:
     """One row per ``ipRules`` element of every account's latest parsed snapshot."""
     latest = latest_snapshots(inventory).filter(F.col("is_account") & F.col("parsed"))
@@ -309,6 +330,17 @@ SELECT resource_key AS resource_id,
 FROM runs WHERE flagged GROUP BY resource_key, run
 """
 
+POLICY_FLAGGED_TIME_SQL = f"""
+WITH runs AS ({POLICY_FLAGGED_INTERVALS_SQL})
+SELECT lower(regexp_extract(resource_id, '(?i)/subscriptions/([^/]+)', 1)) AS subscription,
+       count(DISTINCT resource_id) AS accounts_flagged,
+       count(*) AS intervals,
+       count(*) FILTER (WHERE flagged_until IS NULL) AS open_intervals,
+       CAST(coalesce(sum(epoch_us(flagged_until) - epoch_us(flagged_from))
+                     FILTER (WHERE flagged_until IS NOT NULL), 0) AS BIGINT) AS closed_flagged_micros
+FROM runs GROUP BY 1
+"""
+
 ACCOUNT_IP_RULES_SQL = f"""
 {_LATEST_SQL},
 rules AS (

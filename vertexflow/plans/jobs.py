@@ -306,6 +306,11 @@ def policy_flagged_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return policy.flagged_intervals(_inventory(spark, tables_dir))
 
 
+def policy_flagged_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subscription, how many accounts were flagged, in how many runs, and for how long."""
+    return policy.flagged_time(_inventory(spark, tables_dir))
+
+
 def account_ip_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return policy.account_ip_rules(_inventory(spark, tables_dir))
 
