@@ -42,6 +42,7 @@ PAIRS = {
     "policy_state_changes": policy.POLICY_STATE_CHANGES_SQL,
     "policy_flagged_intervals": policy.POLICY_FLAGGED_INTERVALS_SQL,
     "policy_flagged_time": policy.POLICY_FLAGGED_TIME_SQL,
+    "policy_unparsed_streaks": policy.POLICY_UNPARSED_STREAKS_SQL,
     "account_ip_rules": policy.ACCOUNT_IP_RULES_SQL,
     "inventory_quarantine": policy.INVENTORY_QUARANTINE_SQL,
     "document_upsert_rerun": upsert.DOCUMENT_UPSERT_RERUN_SQL,

@@ -85,3 +85,34 @@ def test_latest_snapshot_wins_and_bad_bodies_are_quarantined(spark):
     )
     changes = policy.state_changes(inv).collect()
     assert [(c.snapshot_id, c.flagged_before, c.flagged_after) for c in changes] == [(2, True, False)]
+
+
+def test_flagged_and_unparsed_runs(spark):
+    # Made-up captures of one account, a day apart, given out of order and with one exact repeat.
+    t = [dt.datetime(2026, 9, d) for d in range(1, 9)]
+    rid = "/subscriptions/S2/resourceGroups/rg/providers/x/acc"
+    bad = '{"publicNetworkAccess": "Ena'
+    flagged, clean = _body(ABSENT, ABSENT, ABSENT), _body("Disabled", ABSENT, ABSENT)
+    rows = [
+        (16, rid, ACCOUNT, None, t[6], bad),
+        (10, rid, ACCOUNT, None, t[0], flagged),
+        (11, rid.upper(), ACCOUNT, None, t[1], flagged),
+        (12, rid, ACCOUNT, None, t[2], bad),
+        (13, rid, ACCOUNT, None, t[3], bad),
+        (14, rid, ACCOUNT, None, t[4], clean),
+        (15, rid, ACCOUNT, None, t[5], flagged),
+        (15, rid, ACCOUNT, None, t[5], flagged),
+        (17, rid, ACCOUNT, None, t[7], bad),
+    ]
+    inv = spark.createDataFrame(
+        rows, "snapshot_id bigint, resource_id string, type string, location string, captured_at timestamp, body string"
+    )
+    key = rid.lower()
+    # Unparsed snapshots are skipped: the run 10-11 ends at the clean capture 14, and 15 stays flagged.
+    got = sorted(tuple(r) for r in policy.flagged_intervals(inv).collect())
+    assert got == [(key, t[0], t[4], 10, 11, 2), (key, t[5], None, 15, 15, 1)]
+    streaks = sorted(tuple(r) for r in policy.unparsed_streaks(inv).collect())
+    assert streaks == [(key, t[2], t[4], 12, 13, 2), (key, t[6], None, 16, 17, 2)]
+    total = policy.flagged_time(inv).first()
+    assert (total.subscription, total.accounts_flagged, total.intervals, total.open_intervals) == ("s2", 1, 2, 1)
+    assert total.closed_flagged_micros == 4 * 86_400 * 1_000_000

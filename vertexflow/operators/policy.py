@@ -166,26 +166,26 @@ def state_changes(inventory: DataFrame) -> DataFrame:
     )
 
 
-def flagged_intervals(inventory: DataFrame) -> DataFrame:
-    """Per account, each maximal run of consecutive parsed snapshots that were flagged.
-
-    ``flagged_from`` is the capture time of the run's first snapshot and
-    ``flagged_until`` that of the first later snapshot judged not flagged (null
-    while the run reaches the latest snapshot). One window per resource numbers
-    the runs (a running count of verdict changes); the aggregation that folds a
-    run into one row groups by ``(resource_key, run)`` and so reuses the
-    window's hash partitioning on ``resource_key`` instead of shuffling again.
+def _runs(snaps: DataFrame, state: str, start: str, until: str) -> DataFrame:
+    """Maximal runs of consecutive snapshots of a resource whose boolean ``state`` is true.
+
+    Per run: the capture time of its first snapshot (``start``), that of the
+    first later snapshot where ``state`` is false (``until``, null while the
+    run reaches the latest snapshot), its first and last snapshot ids and its
+    length. One window per resource numbers the runs (a running count of state
+    changes); the aggregation that folds a run into one row groups by
+    ``(resource_key, run)`` and so reuses the window's hash partitioning on
+    ``resource_key`` instead of shuffling again.
     """
-    snaps = evaluate_snapshots(inventory).filter(F.col("is_account") & F.col("parsed"))
     w = Window.partitionBy("resource_key").orderBy("captured_at", "snapshot_id")
-    before = F.lag("flagged").over(w)
-    changed = F.when(before.isNull() | (before != F.col("flagged")), 1).otherwise(0)
+    before = F.lag(state).over(w)
+    changed = F.when(before.isNull() | (before != F.col(state)), 1).otherwise(0)
     runs = snaps.withColumns(
         {
             "__run": F.sum(changed).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
             "__next_at": F.lead("captured_at").over(w),
         }
-    ).filter(F.col("flagged"))
+    ).filter(F.col(state))
     return (
         runs.groupBy("resource_key", "__run")
         .agg(
@@ -195,8 +195,8 @@ def flagged_intervals(inventory: DataFrame) -> DataFrame:
         )
         .select(
             F.col("resource_key").alias("resource_id"),
-            F.col("__first.captured_at").alias("flagged_from"),
-            F.col("__last.__next_at").alias("flagged_until"),
+            F.col("__first.captured_at").alias(start),
+            F.col("__last.__next_at").alias(until),
             F.col("__first.snapshot_id").alias("first_snapshot_id"),
             F.col("__last.snapshot_id").alias("last_snapshot_id"),
             "snapshots",
@@ -204,6 +204,28 @@ def flagged_intervals(inventory: DataFrame) -> DataFrame:
     )
 
 
+def flagged_intervals(inventory: DataFrame) -> DataFrame:
+    """Per account, each maximal run of consecutive parsed snapshots that were flagged.
+
+    ``flagged_from`` is the capture time of the run's first snapshot and
+    ``flagged_until`` that of the first later snapshot judged not flagged (null
+    while the run reaches the latest snapshot).
+    """
+    snaps = evaluate_snapshots(inventory).filter(F.col("is_account") & F.col("parsed"))
+    return _runs(snaps, "flagged", "flagged_from", "flagged_until")
+
+
+def unparsed_streaks(inventory: DataFrame) -> DataFrame:
+    """Per account, each maximal run of consecutive snapshots whose body is not a JSON object.
+
+    A long run points at a broken exporter, a run of one at a single bad
+    capture. ``unparsed_until`` is the capture time of the first later snapshot
+    that parses (null while the run reaches the latest snapshot).
+    """
+    snaps = evaluate_snapshots(inventory).filter(F.col("is_account")).withColumn("unparsed", ~F.col("parsed"))
+    return _runs(snaps, "unparsed", "unparsed_from", "unparsed_until")
+
+
 def flagged_time(inventory: DataFrame) -> DataFrame:
     """Per subscription: accounts ever flagged, flagged runs (open ones still flagged now) and closed flagged time.
 
@@ -341,6 +363,29 @@ SELECT lower(regexp_extract(resource_id, '(?i)/subscriptions/([^/]+)', 1)) AS su
 FROM runs GROUP BY 1
 """
 
+POLICY_UNPARSED_STREAKS_SQL = f"""
+WITH {_JUDGED_SNAPSHOTS_SQL},
+seq AS (
+  SELECT resource_key, snapshot_id, captured_at, NOT parsed AS unparsed,
+         lag(NOT parsed) OVER (PARTITION BY resource_key ORDER BY captured_at, snapshot_id) AS before,
+         lead(captured_at) OVER (PARTITION BY resource_key ORDER BY captured_at, snapshot_id) AS next_at
+  FROM verdict WHERE is_account
+),
+runs AS (
+  SELECT *, sum(CASE WHEN before IS NULL OR before <> unparsed THEN 1 ELSE 0 END)
+              OVER (PARTITION BY resource_key ORDER BY captured_at, snapshot_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM seq
+)
+SELECT resource_key AS resource_id,
+       arg_min(captured_at, (captured_at, snapshot_id)) AS unparsed_from,
+       arg_max_null(next_at, (captured_at, snapshot_id)) AS unparsed_until,
+       arg_min(snapshot_id, (captured_at, snapshot_id)) AS first_snapshot_id,
+       arg_max(snapshot_id, (captured_at, snapshot_id)) AS last_snapshot_id,
+       count(*) AS snapshots
+FROM runs WHERE unparsed GROUP BY resource_key, run
+"""
+
 ACCOUNT_IP_RULES_SQL = f"""
 {_LATEST_SQL},
 rules AS (

@@ -311,6 +311,11 @@ def policy_flagged_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return policy.flagged_time(_inventory(spark, tables_dir))
 
 
+def policy_unparsed_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, runs of consecutive snapshots whose body does not parse."""
+    return policy.unparsed_streaks(_inventory(spark, tables_dir))
+
+
 def account_ip_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return policy.account_ip_rules(_inventory(spark, tables_dir))
 
