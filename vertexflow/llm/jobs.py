@@ -30,7 +30,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def tokenizer_file() -> str:
-    """The byte-level BPE in the folder that TOKENIZER_DIR names."""
+    """The byte-level BPE of 50,257 tokens in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 

@@ -16,66 +16,62 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vertexflow.llm.tables import stored
 
-_CACHED_WORDS = 400_000
 _SALTS = 256
+#: How a byte-level BPE of this kind cuts text before merging: contractions, words, numbers, signs, gaps.
+_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Bytes that a byte-level vocabulary writes as themselves; the others follow in order from code point 256.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
 
-class _WordIds(dict):
-    """Token ids, as little-endian 32-bit bytes, of a word with the space before it.
+class TextEncoder:
+    """Token ids of whole texts under a byte-level BPE of the tokenizers library.
 
-    Remembers the first words it meets up to a fixed number; others are encoded each time.
+    tiktoken encodes the same vocabulary several times faster. It gives up on gaps of
+    millions of blanks, which are left to the tokenizers library.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._encode = tokenizer.encode
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        hidden = [b for b in range(256) if b not in _VISIBLE]
+        byte_of = {chr(b): b for b in _VISIBLE} | {chr(256 + k): b for k, b in enumerate(hidden)}
+        special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()}
+        ranks = {
+            bytes(byte_of[c] for c in token): i for token, i in self._tokenizer.get_vocab().items() if token not in special
+        }
+        self._fast = tiktoken.Encoding("corpus", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=special)
 
-    def encode(self, text: str) -> bytes:
-        return np.array(self._encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
-        if len(self) < _CACHED_WORDS:
-            self[word] = ids
-        return ids
-
-
-def _token_ids(text: str, words: _WordIds) -> bytes:
-    """Ids of a whole text.
-
-    A byte-level tokenizer starts a new piece at every single space between two other
-    characters, so such a text is the sum of its words. Texts with wider gaps are
-    encoded in one go.
-    """
-    parts = text.split(" ")
-    if all(p and not p[0].isspace() and not p[-1].isspace() for p in parts):
-        return words.encode(parts[0]) + b"".join(map(words.__getitem__, parts[1:]))
-    return words.encode(text)
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of ``text``."""
+        try:
+            return self._fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_length: int = 2048, end_id: int = 0) -> DataFrame:
     """Tokenise whole texts, end each with ``end_id`` and cut what is longer than a sequence.
 
-    ``tokenizer_file`` is a byte-level BPE of the tokenizers library; the driver reads it and
-    sends it to the executors. Returns ``(doc_id, piece, start, length, ids_crc32)``. All pieces
+    ``tokenizer_file`` is a byte-level BPE of the tokenizers library whose ids follow the order
+    of its merges; the driver reads it and sends it to the executors. Returns ``(doc_id, piece, start, length, ids_crc32)``. All pieces
     of a document but the first have the full length. A null or empty text is one piece of one id.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _WordIds(Tokenizer.from_str(definition.value))
+        encoder = TextEncoder(definition.value)
         end, width = np.array([end_id], "<u4").tobytes(), 4 * sequence_length
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = memoryview(_token_ids(text.as_py() or "", words) + end)
+                ids = memoryview(encoder.encode(text.as_py() or "").astype("<u4").tobytes() + end)
                 start = 0
                 cuts = range(len(ids) % width or width, len(ids) + 1, width)
                 for piece, stop in enumerate(cuts):
