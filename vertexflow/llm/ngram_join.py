@@ -42,10 +42,9 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
-def _list_column(arrays: list[np.ndarray]) -> pa.Array:
+def _list_column(arrays: list[np.ndarray], kind: type = np.int64) -> pa.Array:
     ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    values = np.concatenate(arrays) if arrays else np.empty(0, np.int64)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int64()))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*arrays, np.empty(0, kind)])))
 
 
 def _profiles(docs: DataFrame, n: int) -> DataFrame:
@@ -106,7 +105,11 @@ def _frequency_classes(profiles: DataFrame) -> np.ndarray:
 
 
 def _first_columns(docs: DataFrame, n: int, classes: np.ndarray, t: Fraction) -> DataFrame:
-    """Per document the first columns of its set in the global order, just enough to meet any partner."""
+    """Per document the first columns of its set in the global order, just enough to meet any partner.
+
+    Half of each hash is kept. Two n-grams that agree in it raise a count of common
+    columns, never lower it, so the bounds drawn from the counts still hold.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(classes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,12 +121,12 @@ def _first_columns(docs: DataFrame, n: int, classes: np.ndarray, t: Fraction) ->
                 for s in sets:
                     first = len(s) - -(-len(s) * t.numerator // t.denominator) + 1
                     order = np.argsort(magnitude[s >> shift], kind="stable")[:first]
-                    kept.append(_signed(s[order]))
+                    kept.append((s[order] >> np.uint64(32)).astype(np.uint32).view(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(row, len(sets)).cast(pa.int64()), _list_column(kept)], names=["doc_id", "grams"]
+                    [ids.slice(row, len(sets)).cast(pa.int64()), _list_column(kept, np.int32)], names=["doc_id", "grams"]
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, grams array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, grams array<int>")
 
 
 def _id_filter(ids: DataFrame) -> np.ndarray:
@@ -230,26 +233,29 @@ def _components(spark: SparkSession, classes: DataFrame, links: DataFrame) -> Da
 def _block_product(first: DataFrame, t: Fraction) -> DataFrame:
     """Pairs of different components that may still reach the threshold after the first block of columns.
 
-    For every common n-gram, the columns up to it and those left after it bound the
-    overlap; the same bound is applied again to the summed count of a pair.
+    Already a single common n-gram bounds the overlap, by the columns up to it and those
+    after it. Once the block is summed up, every common n-gram that it does not hold comes
+    after the first columns of one of the two, so the overlap is at most the count plus
+    the columns that are left there.
     """
     cells = first.select("doc_id", "component_id", "n_shingles", F.posexplode("grams").alias("place", "gram"))
     x, y = cells.alias("x"), cells.alias("y")
-    need = f"{t.numerator} * (x.n_shingles + y.n_shingles)"
     scale = t.numerator + t.denominator
-    left = "least(x.n_shingles - x.place, y.n_shingles - y.place) - 1"
+    after = "least(x.n_shingles - x.place, y.n_shingles - y.place) - 1"
     common = x.join(
         y,
         F.expr(
             "x.gram = y.gram AND x.component_id <> y.component_id"
             " AND (x.n_shingles < y.n_shingles OR x.n_shingles = y.n_shingles AND x.doc_id < y.doc_id)"
             f" AND {t.denominator} * x.n_shingles >= {t.numerator} * y.n_shingles"
-            f" AND {scale} * (least(x.place, y.place) + 1 + {left}) >= {need}"
+            f" AND {scale} * (least(x.place, y.place) + 1 + {after}) >= {t.numerator} * (x.n_shingles + y.n_shingles)"
         ),
     )
-    counted = common.groupBy(
-        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"),
-        F.col("x.n_shingles").alias("size_a"), F.col("y.n_shingles").alias("size_b"),
-    ).agg(F.count("*").alias("overlap"), F.max("x.place").alias("at_a"), F.max("y.place").alias("at_b"))
-    most = "overlap + least(size_a - at_a, size_b - at_b) - 1"
-    return counted.filter(f"{scale} * ({most}) >= {t.numerator} * (size_a + size_b)").select("a", "b")
+    # The larger document has the more columns left.
+    left = F.max(F.ceil(F.col("y.n_shingles") * t.numerator / t.denominator) - 1)
+    need = F.max(F.col("x.n_shingles") + F.col("y.n_shingles")) * t.numerator
+    return (
+        common.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+        .agg(((F.count("*") + left) * scale >= need).alias("possible"))
+        .filter("possible").select("a", "b")
+    )
