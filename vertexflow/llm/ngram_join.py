@@ -8,14 +8,15 @@ dropped as soon as the set sizes show that it cannot reach the threshold:
 2. Classes that agree in a pair of minimum hashes are compared with the smallest
    id among them. These few products join most copies of a large group, so the
    next step need not list pairs within it.
-3. Columns are put in one global order, frequent n-grams last. Two sets of size
+3. The same is done with one document per crowded n-gram, see ``_crowd_product``.
+4. Columns are put in one global order, frequent n-grams last. Two sets of size
    p <= q that reach a Jaccard similarity t share at least t(p + q)/(1 + t)
    n-grams, hence one within their first (1 - t) share of columns. That block is
    multiplied for classes not yet joined: a join on the n-gram, then a sum per pair.
    The count so far and the columns left bound the final overlap.
-4. Pairs within the bound get their full overlap count.
+5. Pairs within the bound get their full overlap count.
 
-Links found in steps 2 and 4 give the components. The order of columns changes
+Links found in steps 2, 3 and 5 give the components. The order of columns changes
 only the amount of work, never the result, so n-gram frequencies may be estimates.
 """
 
@@ -26,7 +27,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vertexflow.llm.tables import stored
@@ -34,7 +35,10 @@ from vertexflow.llm.words import batches_of_ngram_sets, mix, odd_constants
 from vertexflow.operators.traversal import connected_components
 
 _SKETCHES = 4
-_FREQUENCY_BITS = 20
+_FREQUENCY_BITS = 22
+#: N-grams at least 2 to this power times seen repeated count as crowded.
+_CROWDED = 5
+_COUNTED_AT_ONCE = 4_000_000
 _FILTER_BITS = 24
 
 
@@ -47,42 +51,50 @@ def _list_column(arrays: list[np.ndarray], kind: type = np.int64) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*arrays, np.empty(0, kind)])))
 
 
+def _repeated(sets: list[np.ndarray]) -> np.ndarray:
+    """N-grams that more than two of some documents share, as ``bucket * 2^32 + count``."""
+    grams, counts = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_counts=True)
+    grams, counts = grams[counts > 2], counts[counts > 2]
+    return _signed(((grams >> np.uint64(64 - _FREQUENCY_BITS)) << np.uint64(32)) + counts.astype(np.uint64))
+
+
 def _profiles(docs: DataFrame, n: int) -> DataFrame:
-    """Per document its set size, fingerprint and sketches; besides, rows that count repeated n-grams.
+    """Per document its set size, fingerprint and sketches; besides, rows that list ``repeated`` n-grams.
 
-    An n-gram that several documents of a few megabytes of text share is reported as
-    ``bucket * 2^32 + count`` in ``repeated``. Widely shared n-grams are therefore seen
-    often, whatever the size of the corpus.
+    Repeats are counted among some thousand documents at a time. Widely shared n-grams
+    are therefore seen often, whatever the size of the corpus.
     """
     scale = odd_constants(2 * _SKETCHES, 23)
 
+    def described(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
+        with np.errstate(over="ignore"):
+            least = np.array([[(s * c).min() if len(s) else 0 for c in scale] for s in sets], np.uint64)
+            sketches = mix(least[:, ::2] + mix(least[:, 1::2]))
+            sums = np.array([(s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)) for s in sets], np.uint64)
+        columns = [
+            ids.cast(pa.int64()), pa.array([*map(len, sets)], pa.int64()), pa.array(_signed(sums[:, 0].copy())),
+            pa.array(_signed(sums[:, 1].copy())), _list_column([*_signed(sketches)]), _list_column([_signed(scale[:0])] * len(sets)),
+        ]
+        return pa.RecordBatch.from_arrays(columns, names=names)
+
+    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
+        nothing = [pa.nulls(1, pa.int64())] * 4
+        return pa.RecordBatch.from_arrays([*nothing, _list_column([_signed(scale[:0])]), _list_column([_repeated(sets)])], names=names)
+
+    names = ["doc_id", "n_shingles", "sum1", "sum2", "sketches", "repeated"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
+        size = 0
         for batch in batches:
-            ids, texts = batch.columns
-            for row, sets in batches_of_ngram_sets(texts, n):
-                with np.errstate(over="ignore"):
-                    least = np.array(
-                        [[(s * c).min() if len(s) else 0 for c in scale] for s in sets], np.uint64
-                    )
-                    sketches = mix(least[:, ::2] + mix(least[:, 1::2]))
-                    sums = np.array(
-                        [(s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)) for s in sets], np.uint64
-                    )
-                grams, counts = np.unique(np.concatenate(sets), return_counts=True)
-                grams, counts = grams[counts > 1], counts[counts > 1]
-                packed = ((grams >> np.uint64(64 - _FREQUENCY_BITS)) << np.uint64(32)) + counts.astype(np.uint64)
-                size = len(sets)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.concat_arrays([ids.slice(row, size).cast(pa.int64()), pa.nulls(1, pa.int64())]),
-                        pa.array([*map(len, sets), None], pa.int64()),
-                        pa.array([*_signed(sums[:, 0].copy()).tolist(), None], pa.int64()),
-                        pa.array([*_signed(sums[:, 1].copy()).tolist(), None], pa.int64()),
-                        _list_column([*_signed(sketches), np.empty(0, np.int64)]),
-                        _list_column([np.empty(0, np.int64)] * size + [_signed(packed)]),
-                    ],
-                    names=["doc_id", "n_shingles", "sum1", "sum2", "sketches", "repeated"],
-                )
+            for row, sets in batches_of_ngram_sets(batch.column(1), n):
+                yield described(batch.column(0).slice(row, len(sets)), sets)
+                waiting += sets
+                size += sum(map(len, sets))
+                if size > _COUNTED_AT_ONCE:
+                    yield counted(waiting)
+                    waiting, size = [], 0
+        yield counted(waiting)
 
     return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, n_shingles long, sum1 long, sum2 long, sketches array<long>, repeated array<long>"
@@ -90,12 +102,11 @@ def _profiles(docs: DataFrame, n: int) -> DataFrame:
 
 
 def _frequency_classes(profiles: DataFrame) -> np.ndarray:
-    """A table of 2^20 bytes: the order of magnitude of how often n-grams of a bucket repeat."""
+    """A table of 2^22 bytes: the order of magnitude of how often n-grams of a bucket repeat."""
     seen = (
         profiles.select(F.explode("repeated").alias("r"))
         .groupBy(F.shiftright("r", 32).cast("int").alias("bucket"))
         .agg(F.sum(F.col("r").bitwiseAND(F.lit(0xFFFFFFFF))).alias("n"))
-        .filter("n >= 8")
         .select("bucket", F.floor(F.log2("n")).cast("byte").alias("magnitude"))
         .toPandas()
     )
@@ -117,16 +128,22 @@ def _first_columns(docs: DataFrame, n: int, classes: np.ndarray, t: Fraction) ->
         for batch in batches:
             ids, texts = batch.columns
             for row, sets in batches_of_ngram_sets(texts, n):
-                kept = []
+                kept, crowded = [], []
                 for s in sets:
                     first = len(s) - -(-len(s) * t.numerator // t.denominator) + 1
-                    order = np.argsort(magnitude[s >> shift], kind="stable")[:first]
+                    seen = magnitude[s >> shift]
+                    order = np.argsort(seen, kind="stable")[:first]
+                    crowded.append(int((seen[order] >= _CROWDED).sum()))
                     kept.append((s[order] >> np.uint64(32)).astype(np.uint32).view(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(row, len(sets)).cast(pa.int64()), _list_column(kept, np.int32)], names=["doc_id", "grams"]
+                    [
+                        ids.slice(row, len(sets)).cast(pa.int64()), pa.array([*map(len, sets)], pa.int64()),
+                        _list_column(kept, np.int32), pa.array(crowded, pa.int32()),
+                    ],
+                    names=["doc_id", "n_shingles", "grams", "crowded"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, grams array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, grams array<int>, crowded int")
 
 
 def _id_filter(ids: DataFrame) -> np.ndarray:
@@ -208,10 +225,15 @@ def ngram_jaccard_components(
     first = stored(
         spark,
         _first_columns(docs, n, _frequency_classes(profiles), threshold)
-        .join(groups.withColumnRenamed("class_id", "doc_id"), "doc_id"),
+        .join(groups.select(F.col("class_id").alias("doc_id"), "component_id"), "doc_id"),
         "ngram-first-columns",
     )
-    candidates = stored(spark, _block_product(first, threshold), "ngram-candidates")
+    met = stored(spark, _crowd_product(first, threshold), "ngram-crowds")
+    star_links = star_links.unionByName(stored(spark, _linked(docs, met, n, threshold), "ngram-crowd-links"))
+    groups = _components(spark, sizes, star_links)
+
+    joined = first.drop("component_id").join(groups.select(F.col("class_id").alias("doc_id"), "component_id"), "doc_id")
+    candidates = stored(spark, _block_product(stored(spark, joined, "ngram-joined"), threshold), "ngram-candidates")
     links = stored(spark, _linked(docs, candidates, n, threshold), "ngram-links")
     merged = _components(spark, sizes, star_links.unionByName(links))
 
@@ -233,29 +255,67 @@ def _components(spark: SparkSession, classes: DataFrame, links: DataFrame) -> Da
 def _block_product(first: DataFrame, t: Fraction) -> DataFrame:
     """Pairs of different components that may still reach the threshold after the first block of columns.
 
-    Already a single common n-gram bounds the overlap, by the columns up to it and those
-    after it. Once the block is summed up, every common n-gram that it does not hold comes
-    after the first columns of one of the two, so the overlap is at most the count plus
-    the columns that are left there.
+    A common n-gram bounds the overlap by the columns up to it and those after it. Once
+    the block is summed up, every common n-gram that it does not hold comes after the first
+    columns of one of the two, so the overlap is at most the count plus what is left there.
+
+    Crowded n-grams would give a row for each n-gram and pair of a crowd. Their few cells
+    carry the whole block instead: the count is known at once, and a pair comes up only at
+    the last n-gram that it shares, and only if it is still possible.
     """
-    cells = first.select("doc_id", "component_id", "n_shingles", F.posexplode("grams").alias("place", "gram"))
-    x, y = cells.alias("x"), cells.alias("y")
+    about = ["doc_id", "component_id", "n_shingles", "crowded"]
+    sparse = first.select(*about, F.posexplode(F.slice("grams", F.lit(1), F.size("grams") - F.col("crowded"))).alias("place", "gram"))
+    dense = first.filter("crowded > 0").select(
+        *about, "grams", F.explode(F.slice("grams", -F.col("crowded"), F.col("crowded"))).alias("gram")
+    )
     scale = t.numerator + t.denominator
-    after = "least(x.n_shingles - x.place, y.n_shingles - y.place) - 1"
-    common = x.join(
-        y,
-        F.expr(
-            "x.gram = y.gram AND x.component_id <> y.component_id"
-            " AND (x.n_shingles < y.n_shingles OR x.n_shingles = y.n_shingles AND x.doc_id < y.doc_id)"
-            f" AND {t.denominator} * x.n_shingles >= {t.numerator} * y.n_shingles"
-            f" AND {scale} * (least(x.place, y.place) + 1 + {after}) >= {t.numerator} * (x.n_shingles + y.n_shingles)"
-        ),
+    meets = (
+        "x.gram = y.gram AND x.component_id <> y.component_id"
+        " AND (x.n_shingles < y.n_shingles OR x.n_shingles = y.n_shingles AND x.doc_id < y.doc_id)"
+        f" AND {t.denominator} * x.n_shingles >= {t.numerator} * y.n_shingles"
     )
-    # The larger document has the more columns left.
-    left = F.max(F.ceil(F.col("y.n_shingles") * t.numerator / t.denominator) - 1)
-    need = F.max(F.col("x.n_shingles") + F.col("y.n_shingles")) * t.numerator
-    return (
-        common.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-        .agg(((F.count("*") + left) * scale >= need).alias("possible"))
+    after = "least(x.n_shingles - x.place, y.n_shingles - y.place) - 1"
+    within = f"{scale} * (least(x.place, y.place) + 1 + {after}) >= {t.numerator} * (x.n_shingles + y.n_shingles)"
+    found = (
+        sparse.alias("x").join(sparse.alias("y"), F.expr(f"{meets} AND {within}"))
+        .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+        .agg(
+            _possible(
+                F.count("*") + F.max(F.least("x.crowded", "y.crowded")), F.max("x.n_shingles"), F.max("y.n_shingles"), t
+            ).alias("possible")
+        )
         .filter("possible").select("a", "b")
     )
+    common = F.array_intersect("x.grams", "y.grams")
+    in_crowds = dense.alias("x").join(
+        dense.alias("y"),
+        F.expr(meets) & _possible(F.size(common), F.col("x.n_shingles"), F.col("y.n_shingles"), t)
+        & (F.element_at(common, -1) == F.col("x.gram")),
+    )
+    return found.unionByName(in_crowds.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))).distinct()
+
+
+def _possible(common: Column, small: Column, large: Column, t: Fraction) -> Column:
+    """Whether sets of two sizes may reach the threshold if their first blocks share ``common`` columns."""
+    left = F.ceil(large * t.numerator / t.denominator) - 1  # the larger set has the more columns left
+    return (common + left) * (t.numerator + t.denominator) >= (small + large) * t.numerator
+
+
+def _crowd_product(first: DataFrame, t: Fraction) -> DataFrame:
+    """Possible pairs of each document with one other per crowded n-gram in its first block.
+
+    Where many still separate documents share an n-gram, most are copies of one text.
+    Comparing them all with a few, drawn by hash, joins them without listing their pairs.
+    """
+    cells = first.filter("crowded > 0").select(
+        "doc_id", "component_id", F.explode(F.slice("grams", -F.col("crowded"), F.col("crowded"))).alias("gram")
+    )
+    drawn = cells.groupBy("gram").agg(F.min(F.struct(F.xxhash64("doc_id", "gram"), "doc_id", "component_id")).alias("hub"))
+    pairs = (
+        cells.join(drawn, "gram").filter("component_id <> hub.component_id")
+        .select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
+    )
+    sets = first.select("doc_id", "n_shingles", "grams")
+    both = pairs.join(sets.toDF("a", "size_a", "grams_a"), "a").join(sets.toDF("b", "size_b", "grams_b"), "b")
+    common = F.size(F.array_intersect("grams_a", "grams_b"))
+    return both.filter(_possible(common, F.least("size_a", "size_b"), F.greatest("size_a", "size_b"), t)).select("a", "b")
