@@ -68,8 +68,8 @@ def _document_frequencies(texts: DataFrame) -> np.ndarray:
     return counts
 
 
-def _sample_rows(sample: DataFrame) -> tuple[list[tuple[np.ndarray, np.ndarray]], list[str]]:
-    """Per sampled text its distinct features with their shares of all n-grams, and its language."""
+def _sample_rows(sample: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """Languages of the sampled texts; where the features of each end; all features, with their shares of a text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,8 +92,9 @@ def _sample_rows(sample: DataFrame) -> tuple[list[tuple[np.ndarray, np.ndarray]]
                     names=["lang", "features", "shares"],
                 )
 
-    found = sample.select("text", "lang").mapInArrow(run, "lang string, features array<int>, shares array<float>").toPandas()
-    return list(zip(found["features"], found["shares"], strict=True)), found["lang"].tolist()
+    found = sample.select("text", "lang").mapInArrow(run, "lang string, features array<int>, shares array<float>").toArrow()
+    features, shares = (pc.list_flatten(found[c]).to_numpy() for c in ("features", "shares"))
+    return found["lang"].to_pylist(), np.cumsum(pc.list_value_length(found["features"]).to_numpy()), features, shares
 
 
 def _temperature(logits: np.ndarray, truth: np.ndarray) -> float:
@@ -133,15 +134,16 @@ def fit_language(docs: DataFrame, learn_from: Column, rows_per_language: int = 8
     """
     texts = docs.select("doc_id", "text", "lang").filter("text is not null")
     known = bounded_sample(texts.filter(learn_from & F.col("lang").isNotNull()), "doc_id", "lang", rows_per_language)
-    rows, langs = _sample_rows(known)
-    if not rows:
+    langs, ends, features, shares = _sample_rows(known)
+    if not langs:
         return LanguageModel([], np.zeros((1 << _BITS, 0), np.float32), np.zeros(0))
     names = sorted(set(langs))
     truth = np.array([names.index(x) for x in langs])
     seen = _document_frequencies(texts)
     weight_of = (np.log((1 + seen.max()) / (1 + seen)) + 1) * _SCALE / 3
-    examples = [(i, s * weight_of[i]) for i, s in rows]
-    kept_out = np.arange(len(rows)) % 5 == 0
+    values = shares * weight_of.astype(np.float32)[features]
+    examples = list(zip(np.split(features, ends[:-1]), np.split(values, ends[:-1]), strict=True))
+    kept_out = np.arange(len(langs)) % 5 == 0
     weights = train_ftrl(
         [x for x, out in zip(examples, kept_out, strict=True) if not out],
         np.eye(len(names))[truth[~kept_out]], 1 << _BITS, epochs=3, l1=0.05,

@@ -53,9 +53,10 @@ def _list_column(arrays: list[np.ndarray], kind: type = np.int64) -> pa.Array:
 
 def _repeated(sets: list[np.ndarray]) -> np.ndarray:
     """N-grams that more than two of some documents share, as ``bucket * 2^32 + count``."""
-    grams, counts = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_counts=True)
-    grams, counts = grams[counts > 2], counts[counts > 2]
-    return _signed(((grams >> np.uint64(64 - _FREQUENCY_BITS)) << np.uint64(32)) + counts.astype(np.uint64))
+    grams = np.concatenate([*sets, np.empty(0, np.uint64)])
+    grams.sort()
+    grams, more = np.unique(grams[2:][grams[2:] == grams[:-2]], return_counts=True)
+    return _signed(((grams >> np.uint64(64 - _FREQUENCY_BITS)) << np.uint64(32)) + more.astype(np.uint64) + np.uint64(2))
 
 
 def _profiles(docs: DataFrame, n: int) -> DataFrame:

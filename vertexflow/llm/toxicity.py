@@ -168,7 +168,8 @@ class LabelModel:
 
     def __init__(self, masks: np.ndarray, counts: np.ndarray, known_masks: np.ndarray, known: np.ndarray, rounds: int = 30):
         votes = self._votes(np.append(masks, known_masks))
-        weight = np.append(counts / max(counts.sum(), 1) * max(_UNLABELLED * len(known), 1), np.ones(len(known)))
+        share = _UNLABELLED * len(known) / max(counts.sum(), 1)
+        weight = np.append(counts * share, np.ones(len(known)))  # unknown labels are NaN
         clamp = np.append(np.full(len(masks), np.nan), known)
         toxic = np.where(np.isnan(clamp), (votes.sum(axis=1) > 1) * 0.8 + 0.1, clamp)
         for _ in range(rounds):
@@ -260,14 +261,14 @@ def fit_toxicity(
     chosen = bounded_sample(labels.select("doc_id", "toxic").distinct(), "doc_id", "toxic", rows_per_class)
     texts = docs.select("doc_id", "text")
     sample = stored(spark, texts.join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
+    if sample.isEmpty():  # then some documents without labels are the examples
+        some = bounded_sample(texts.withColumn("toxic", F.lit(0)), "doc_id", "toxic", rows_per_class)
+        sample = stored(spark, some.withColumn("toxic", F.lit(None).cast("int")), "toxicity-sample")
     terms = _Terms(_mined_terms(sample.repartition(spark.sparkContext.defaultParallelism), most_terms, least_documents))
 
     patterns, counts = _vote_patterns(texts.select("text"), terms)
     known, masks, rows = _sample_evidence(sample, terms)
     model = LabelModel(patterns, counts, masks, known)
-    if not len(known):  # then the vote patterns themselves are the examples
-        masks = patterns
-        rows = [np.flatnonzero((m >> terms.voter) & 1) for m in masks]
     shouts = np.stack([(masks >> _SHOUTING) & 1, (masks >> _SHOUTING + 1) & 1], axis=1)
     rows = [np.append(r, np.flatnonzero(s) + len(terms.hashes)).astype(np.int64) for r, s in zip(rows, shouts, strict=True)]
     toxic = model.posterior(masks)
