@@ -12,11 +12,12 @@ and every per-vertex sum is a partial (map-side) aggregation.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-
 def person_graph(people: DataFrame, relations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct person ids, and relations whose both ends are person ids, as ``(src, dst)``.
 
@@ -63,9 +64,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bfs_hops(
-    spark: SparkSession, edges: DataFrame, start: str, vertex_ids: DataFrame, max_rounds: int = 10_000
-) -> DataFrame:
+def bfs_hops(spark: SparkSession, edges: DataFrame, start: str, vertex_ids: DataFrame) -> DataFrame:
     """Fewest directed edges from ``start`` to every reachable vertex (``id, hops``).
 
     Level-synchronous BFS: each round joins the current frontier to the edges
@@ -79,7 +78,7 @@ def bfs_hops(
     levels = [frontier.withColumn("hops", F.lit(0))]
     seen = [frontier]
     depth = 0
-    while depth < max_rounds:
+    while True:
         reached = seen[0]
         for s in seen[1:]:
             reached = reached.unionByName(s)
@@ -102,9 +101,7 @@ def bfs_hops(
     return result.select("id", F.col("hops").cast("int").alias("hops"))
 
 
-def connected_components(
-    spark: SparkSession, vertex_ids: DataFrame, edges: DataFrame, max_rounds: int = 1000
-) -> DataFrame:
+def connected_components(spark: SparkSession, vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
     """Weakly connected components; a component is named by its smallest id.
 
     Alternating large-star and small-star rounds (Kiveris et al., "Connected
@@ -122,7 +119,7 @@ def connected_components(
     seen = Observation("components_round_0")
     e = _checkpoint(e.observe(seen, *signature))
     sig = (seen.get.get("n"), seen.get.get("h"))
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         seen = Observation(f"components_round_{round_no}")
         e = _checkpoint(_small_star(_large_star(e)).observe(seen, *signature))
         new_sig = (seen.get.get("n"), seen.get.get("h"))
@@ -163,9 +160,7 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 2e-5,
-    max_rounds: int = 200,
     rounds_per_job: int = 4,
-    broadcast_limit_bytes: int = 128 * 1024 * 1024,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all vertices.
 
@@ -184,11 +179,13 @@ def pagerank(
     and the total; iteration stops when no rank moved by more than ``tolerance``
     relative to itself (the remaining error is then a few times that).
 
-    The rank table has exactly N rows, so its size is known before the loop:
-    when N rows fit under ``broadcast_limit_bytes`` it is broadcast to the link
-    scan and the links never move; otherwise both sides are shuffled and AQE
-    splits the partition of a hub source.
+    The ranks are joined to the links as Catalyst sees fit: broadcast where they measure
+    small, otherwise both sides are shuffled and AQE splits the partition of a hub source.
+    Each round shrinks the change by ``damping``, so the iteration ends by itself; damping
+    must be below 1.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     ids = _checkpoint(vertex_ids.select("id").distinct().repartition("id"))
     n = ids.count()
     if n == 0:
@@ -198,13 +195,11 @@ def pagerank(
     links = _checkpoint(
         w.join(out_deg, "src").select(F.col("src").alias("id"), "dst", (F.col("c") / F.col("out")).alias("share"))
     )
-    rank_row_bytes = 64  # id (typically under 32 bytes), a double and row overhead
-    broadcast_ranks = n * rank_row_bytes <= broadcast_limit_bytes
     teleport = (1.0 - damping) / n
 
     def step(x: DataFrame) -> DataFrame:
         contrib = (
-            links.join(F.broadcast(x) if broadcast_ranks else x, "id")
+            links.join(x, "id")
             .select(F.col("dst").alias("id"), (F.col("share") * F.col("x")).alias("c"))
             .groupBy("id")
             .agg(F.sum("c").alias("c"))
@@ -215,9 +210,9 @@ def pagerank(
 
     x = _checkpoint(ids.withColumn("x", F.lit(1.0 / n)))
     rounds, total = 0, 1.0
-    while rounds < max_rounds:
+    while True:
         before = x
-        for _ in range(min(rounds_per_job, max_rounds - rounds)):
+        for _ in range(rounds_per_job):
             before, x = x, step(x)
             rounds += 1
         seen = Observation(f"pagerank_round_{rounds}")
