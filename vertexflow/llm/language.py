@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vertexflow.llm.linear import softmax, train_ftrl
 from vertexflow.llm.samples import bounded_sample
+from vertexflow.llm.tables import use_small_batches
 from vertexflow.llm.words import batches_of_bytes
 
 UNDETERMINED = "und"
@@ -132,6 +133,7 @@ def fit_language(docs: DataFrame, learn_from: Column, rows_per_language: int = 8
     ``lang`` among them are used. N-gram frequencies are counted over all texts. If no row
     teaches, the model calls every text ``und``.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select("doc_id", "text", "lang").filter("text is not null")
     known = bounded_sample(texts.filter(learn_from & F.col("lang").isNotNull()), "doc_id", "lang", rows_per_language)
     langs, ends, features, shares = _sample_rows(known)

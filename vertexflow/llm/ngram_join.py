@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vertexflow.llm.tables import stored
+from vertexflow.llm.tables import stored, use_small_batches
 from vertexflow.llm.words import batches_of_ngram_sets, mix, odd_constants
 from vertexflow.operators.traversal import connected_components
 
@@ -201,6 +201,7 @@ def ngram_jaccard_components(
     words has its whole word sequence as its only n-gram. Repeated rows of one id
     are returned as often as they come. Other columns of ``docs`` are not read.
     """
+    use_small_batches(spark)
     docs = docs.select("doc_id", "text")
     profiles = stored(spark, _profiles(docs, n), "ngram-profiles")
     own = profiles.filter("doc_id is not null").select("doc_id", "n_shingles", "sum1", "sum2", "sketches")

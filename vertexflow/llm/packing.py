@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vertexflow.llm.tables import stored
+from vertexflow.llm.tables import stored, use_small_batches
 
 _SALTS = 256
 #: How a byte-level BPE of this kind cuts text before merging: contractions, words, numbers, signs, gaps.
@@ -212,5 +212,6 @@ def pack_pieces(spark: SparkSession, pieces: DataFrame, sequence_length: int = 2
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_file: str, sequence_length: int = 2048) -> DataFrame:
     """Tokenise ``docs`` (``doc_id``, ``text``) and pack them; see ``token_pieces`` and ``pack_pieces``."""
+    use_small_batches(spark)
     pieces = stored(spark, token_pieces(docs, tokenizer_file, sequence_length), "token-pieces")
     return pack_pieces(spark, pieces, sequence_length)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vertexflow.llm import words
 from vertexflow.llm.samples import bounded_sample
-from vertexflow.llm.tables import stored
+from vertexflow.llm.tables import stored, use_small_batches
 
 FEATURES = [
     "words", "bytes_per_word", "upper_case", "digits", "full_stops_and_commas", "other_symbols",
@@ -101,6 +101,7 @@ def score_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, rows_
     features are all zero. Without labels of both classes nothing can be preferred, and
     every score is 0.5.
     """
+    use_small_batches(spark)
     chosen = bounded_sample(labels.select("doc_id", "quality").distinct(), "doc_id", "quality", rows_per_class)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     n = len(FEATURES)

@@ -11,6 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from vertexflow.config import new_run_dir
 
 
+_ROWS_PER_BATCH = 1000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send at most 1000 texts at a time to Python in this session, if it is set to send more.
+
+    Texts can be long, and a batch is held several times: in the JVM, by Arrow and by numpy.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting, "10000")) <= _ROWS_PER_BATCH:
+        spark.conf.set(setting, str(_ROWS_PER_BATCH))
+
+
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
 

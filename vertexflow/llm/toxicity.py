@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from vertexflow.llm import words
 from vertexflow.llm.linear import softmax, train_ftrl
 from vertexflow.llm.samples import bounded_sample
-from vertexflow.llm.tables import stored
+from vertexflow.llm.tables import stored, use_small_batches
 
 # Common English words for insulting a person, for showing contempt, and mild swear words.
 INSULTS = "bastard bigot clown coward creep dimwit fool freak idiot imbecile jerk loser lowlife moron parasite pervert pig scum scumbag sucker vermin weirdo".split()
@@ -171,7 +171,10 @@ class LabelModel:
         share = _UNLABELLED * len(known) / max(counts.sum(), 1)
         weight = np.append(counts * share, np.ones(len(known)))  # unknown labels are NaN
         clamp = np.append(np.full(len(masks), np.nan), known)
-        toxic = np.where(np.isnan(clamp), (votes.sum(axis=1) > 1) * 0.8 + 0.1, clamp)
+        guess = (votes.sum(axis=1) > 1) * 0.8 + 0.1
+        if np.isnan(known).all():  # without labels, two agreeing voters stand in for one
+            clamp[len(masks) :] = guess[len(masks) :]
+        toxic = np.where(np.isnan(clamp), guess, clamp)
         for _ in range(rounds):
             self._fit(votes, np.stack([weight * (1 - toxic), weight * toxic]))
             toxic = np.where(np.isnan(clamp), self._posterior(votes), clamp)
@@ -258,6 +261,7 @@ def fit_toxicity(
     ``docs``. Null and empty texts contain no term. Without labels of both classes only
     the word lists and patterns count.
     """
+    use_small_batches(spark)
     chosen = bounded_sample(labels.select("doc_id", "toxic").distinct(), "doc_id", "toxic", rows_per_class)
     texts = docs.select("doc_id", "text")
     sample = stored(spark, texts.join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
