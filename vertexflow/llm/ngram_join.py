@@ -221,20 +221,17 @@ def ngram_jaccard_components(
         .distinct()
     )
     star_links = stored(spark, _linked(docs, stored(spark, stars, "ngram-stars"), n, threshold), "ngram-star-links")
-    sizes = classes.select("class_id", "n_shingles")
-    groups = _components(spark, sizes, star_links)
-
     first = stored(
         spark,
         _first_columns(docs, n, _frequency_classes(profiles), threshold)
-        .join(groups.select(F.col("class_id").alias("doc_id"), "component_id"), "doc_id"),
+        .join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi"),
         "ngram-first-columns",
     )
     met = stored(spark, _crowd_product(first, threshold), "ngram-crowds")
     star_links = star_links.unionByName(stored(spark, _linked(docs, met, n, threshold), "ngram-crowd-links"))
+    sizes = classes.select("class_id", "n_shingles")
     groups = _components(spark, sizes, star_links)
-
-    joined = first.drop("component_id").join(groups.select(F.col("class_id").alias("doc_id"), "component_id"), "doc_id")
+    joined = first.join(groups.select(F.col("class_id").alias("doc_id"), "component_id"), "doc_id")
     candidates = stored(spark, _block_product(stored(spark, joined, "ngram-joined"), threshold), "ngram-candidates")
     links = stored(spark, _linked(docs, candidates, n, threshold), "ngram-links")
     merged = _components(spark, sizes, star_links.unionByName(links))
@@ -306,15 +303,15 @@ def _possible(common: Column, small: Column, large: Column, t: Fraction) -> Colu
 def _crowd_product(first: DataFrame, t: Fraction) -> DataFrame:
     """Possible pairs of each document with one other per crowded n-gram in its first block.
 
-    Where many still separate documents share an n-gram, most are copies of one text.
+    Where many different documents share an n-gram, most are copies of one text.
     Comparing them all with a few, drawn by hash, joins them without listing their pairs.
     """
     cells = first.filter("crowded > 0").select(
-        "doc_id", "component_id", F.explode(F.slice("grams", -F.col("crowded"), F.col("crowded"))).alias("gram")
+        "doc_id", F.explode(F.slice("grams", -F.col("crowded"), F.col("crowded"))).alias("gram")
     )
-    drawn = cells.groupBy("gram").agg(F.min(F.struct(F.xxhash64("doc_id", "gram"), "doc_id", "component_id")).alias("hub"))
+    drawn = cells.groupBy("gram").agg(F.min(F.struct(F.xxhash64("doc_id", "gram"), "doc_id")).alias("hub"))
     pairs = (
-        cells.join(drawn, "gram").filter("component_id <> hub.component_id")
+        cells.join(drawn, "gram").filter("doc_id <> hub.doc_id")
         .select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
     )
     sets = first.select("doc_id", "n_shingles", "grams")
