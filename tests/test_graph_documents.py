@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vertexflow.operators import documents as docs
-from vertexflow.operators.graph import Graph, rename_columns
+from vertexflow.operators.graph import Graph, build_graph, rename_columns, with_endpoint_key
 from vertexflow.plans import graph_load as gl
 
 PEOPLE = [("a", "Alice", "34"), ("c", "Charlie", "30"), ("d", "David", "29"),
@@ -90,3 +90,11 @@ def test_edge_documents_run_without_python_or_shuffle(sample):
     plan = docs.edge_documents(g, "relationtype")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_key_of_one_end_ignores_the_other(spark):
+    people = spark.createDataFrame([("a", "Ann")], "id string, name string")
+    edges = spark.createDataFrame([("a", "gone"), ("gone", "a")], "src string, dst string")
+    graph = build_graph(people, edges)
+    assert [tuple(r) for r in with_endpoint_key(graph, "src", "name", "name").collect()] == [("a", "gone", "Ann")]
+    assert [tuple(r) for r in with_endpoint_key(graph, "dst", "name", "key").collect()] == [("gone", "a", "Ann")]

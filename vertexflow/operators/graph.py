@@ -59,6 +59,19 @@ def vertex_ids(graph: Graph) -> DataFrame:
     return graph.vertices.select("id").distinct()
 
 
+def with_endpoint_key(graph: Graph, end: str, key: str, name: str) -> DataFrame:
+    """Give each edge the ``key`` of the vertex at one ``end`` (``src`` or ``dst``), as column ``name``.
+
+    One inner join: only edges whose vertex at that end is missing are dropped; the
+    other end is not looked at. A vertex id present twice yields the edge twice.
+    """
+    if key not in graph.vertices.columns:
+        raise ValueError(f"partition key {key!r} is not a vertex column")
+    keys = graph.vertices.select(F.col("id").alias("__v_id"), F.col(key).alias("__v_key"))
+    edges = graph.edges.select(*[c for c in graph.edges.columns if c != name])
+    return edges.join(keys, F.col(end) == F.col("__v_id")).drop("__v_id").withColumnRenamed("__v_key", name)
+
+
 def with_endpoint_keys(graph: Graph, key: str, sink_key: str = "_sinkPartition") -> DataFrame:
     """Give each edge its source's ``key`` (under the key's name) and its target's as ``sink_key``.
 

@@ -78,15 +78,13 @@ def edge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edge_source_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Edges whose both ends are persons, with the source person's partition key."""
-    keyed = graph_ops.with_endpoint_keys(_graph(spark, tables_dir), PARTITION_KEY)
-    return keyed.drop(docs.SINK_KEY)
+    """Edges whose source is a person, with that person's partition key."""
+    return graph_ops.with_endpoint_key(_graph(spark, tables_dir), "src", PARTITION_KEY, PARTITION_KEY)
 
 
 def edge_sink_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Edges whose both ends are persons, with the target person's key as ``_sinkPartition``."""
-    keyed = graph_ops.with_endpoint_keys(_graph(spark, tables_dir), PARTITION_KEY)
-    return keyed.drop(PARTITION_KEY)
+    """Edges whose target is a person, with that person's key as ``_sinkPartition``."""
+    return graph_ops.with_endpoint_key(_graph(spark, tables_dir), "dst", PARTITION_KEY, docs.SINK_KEY)
 
 
 def edge_documents_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,11 +145,11 @@ FROM relationships
 """
 EDGE_SOURCE_PARTITION_SQL = """
 SELECT r.fromid AS src, r.toid AS dst, r.relationtype, r.since, s.name
-FROM relationships r JOIN people s ON s.id = r.fromid JOIN people t ON t.id = r.toid
+FROM relationships r JOIN people s ON s.id = r.fromid
 """
 EDGE_SINK_PARTITION_SQL = """
 SELECT r.fromid AS src, r.toid AS dst, r.relationtype, r.since, t.name AS _sinkPartition
-FROM relationships r JOIN people s ON s.id = r.fromid JOIN people t ON t.id = r.toid
+FROM relationships r JOIN people t ON t.id = r.toid
 """
 EDGE_DOCUMENTS_PARTITIONED_SQL = """
 SELECT r.relationtype AS label, s.name AS name, t.name AS _sinkPartition, r.since,
