@@ -27,6 +27,8 @@ CASES = [
     (ACCOUNT + "/sqlDatabases", ABSENT, ABSENT, ABSENT, False),
     (ACCOUNT, "SecuredByPerimeter", False, ONE, False),
     (ACCOUNT, None, True, [{"ipAddressOrRange": ""}, {}, {"ipAddressOrRange": None}], False),
+    (ACCOUNT, ABSENT, "maybe", ABSENT, False),
+    (ACCOUNT, {"state": "Enabled"}, False, ABSENT, False),
 ]
 
 
@@ -55,6 +57,33 @@ def test_truth_table(inventory):
     assert got == {i + 1: c[-1] for i, c in enumerate(CASES)}
 
 
+def test_only_a_single_json_object_counts_as_parsed(spark):
+    # Made-up bodies: the second value is whether the body is one JSON object.
+    bodies = [
+        (' {"a": 1} ', True),
+        ('{"a": 1, "a": 2}', True),
+        ("{}", True),
+        ('{"a": 1} x', False),
+        ('{"a": 1}{"b": 2}', False),
+        ('{"a": 1}, {"b": 2}', False),
+        ('{"a": 1', False),
+        ("[1]", False),
+        ("", False),
+        (None, False),
+    ]
+    rows = [(i, "r", ACCOUNT, None, dt.datetime(2026, 7, 1), b) for i, (b, _) in enumerate(bodies)]
+    inv = spark.createDataFrame(
+        rows, "snapshot_id bigint, resource_id string, type string, location string, captured_at timestamp, body string"
+    )
+    got = {r.snapshot_id: r.parsed for r in policy.evaluate_snapshots(inv).collect()}
+    assert got == {i: ok for i, (_, ok) in enumerate(bodies)}
+
+
+def test_audit_job_refuses_unknown_effects(spark, inventory, scratch_dir):
+    with pytest.raises(ValueError):
+        policy.audit_job(spark, inventory, f"{scratch_dir}/audit", "Block")
+
+
 def test_audit_effects(inventory):
     flagged = sum(1 for c in CASES if c[-1])
     assert policy.audit(inventory, "Deny").count() == flagged

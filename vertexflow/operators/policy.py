@@ -24,13 +24,22 @@ from vertexflow.functions import policy_rule as rule
 from vertexflow.sources.tables import write_table
 
 
+def _with_object(inventory: DataFrame) -> DataFrame:
+    """Adds ``__v``, the body's JSON object as a VARIANT; null when the body is anything else.
+
+    An object that repeats a key is still an object (the last value counts), so
+    the session is told to let the JSON parser accept it.
+    """
+    inventory.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    body = F.col("body")
+    listed = inventory.withColumn("__list", rule.parse_body(body))
+    return listed.withColumn("__v", rule.json_object(body, F.col("__list"))).drop("__list")
+
+
 def evaluate_rows(inventory: DataFrame) -> DataFrame:
     """Per inventory row: ``resource_key``, ``is_account``, ``parsed``, ``flagged`` and the IP rule addresses."""
-    body = F.col("body")
-    variant = rule.parse_body(body)
-    obj = F.when(rule.is_json_object(body, variant), variant)
     return (
-        inventory.withColumn("__v", obj)
+        _with_object(inventory)
         .withColumns(
             {
                 "resource_key": F.lower("resource_id"),
@@ -75,11 +84,9 @@ def latest_snapshots(inventory: DataFrame) -> DataFrame:
 def audit(inventory: DataFrame, effect: str = rule.DEFAULT_EFFECT) -> DataFrame:
     """Flagged resources: ``resource_id, snapshot_id, captured_at, effect`` of the latest snapshot.
 
-    ``Disabled`` yields no rows; unparsed latest snapshots are never findings
-    (see :func:`latest_unparsed`).
+    ``Disabled`` yields no rows; unparsed latest snapshots are never findings.
     """
-    if effect not in rule.EFFECTS:
-        raise ValueError(f"effect must be one of {rule.EFFECTS}, not {effect!r}")
+    rule.check_effect(effect)
     latest = latest_snapshots(inventory)
     if effect == "Disabled":
         latest = latest.limit(0)
@@ -88,13 +95,6 @@ def audit(inventory: DataFrame, effect: str = rule.DEFAULT_EFFECT) -> DataFrame:
     )
 
 
-def latest_unparsed(inventory: DataFrame) -> DataFrame:
-    """Resources whose latest body is not a JSON object: quarantined, not evaluated."""
-    return latest_snapshots(inventory).filter(~F.col("parsed")).select(
-        "resource_id", "snapshot_id", "captured_at", "type"
-    )
-
-
 @dataclass(frozen=True)
 class AuditRun:
     findings_path: str
@@ -109,6 +109,7 @@ def audit_job(
     The latest-snapshot table is written once and both outputs are cut from it,
     so the inventory is scanned and parsed a single time.
     """
+    rule.check_effect(effect)
     latest_path = f"{out_dir}/latest"
     write_table(latest_snapshots(inventory).drop("addresses"), latest_path)
     latest = spark.read.parquet(latest_path)
@@ -257,10 +258,9 @@ def account_ip_rules(inventory: DataFrame) -> DataFrame:
 
 def unparsed_snapshots(inventory: DataFrame) -> DataFrame:
     """Distinct snapshots whose body is not a JSON object, with the body's length in characters."""
-    body = F.col("body")
-    bad = inventory.filter(~F.coalesce(rule.is_json_object(body, rule.parse_body(body)), F.lit(False)))
+    bad = _with_object(inventory).filter(F.col("__v").isNull())
     return bad.select(
-        "snapshot_id", "resource_id", "type", "captured_at", F.length(body).cast("bigint").alias("body_chars")
+        "snapshot_id", "resource_id", "type", "captured_at", F.length("body").cast("bigint").alias("body_chars")
     ).dropDuplicates(["snapshot_id"])
 
 

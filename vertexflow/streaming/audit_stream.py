@@ -87,6 +87,7 @@ def start(
 
 def current_findings(spark: SparkSession, paths: AuditStreamPaths, effect: str = rule.DEFAULT_EFFECT) -> DataFrame:
     """Flagged resources by their latest snapshot seen so far: ``resource_id, snapshot_id, captured_at, effect``."""
+    rule.check_effect(effect)
     changes = spark.read.parquet(paths.changes)
     latest = changes.groupBy("resource_key").agg(
         F.max(F.struct("captured_at", "snapshot_id", "resource_id", "parsed", "flagged")).alias("s")
