@@ -20,8 +20,8 @@ SRC, DST, LABEL = "fromid", "toid", "relationtype"
 
 
 def _trim_lower(c: Column) -> Column:
-    """Surrounding white space removed, letters lower-cased."""
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    """Surrounding white space of any script removed, letters lower-cased."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def distinct_ids(people: DataFrame) -> DataFrame:

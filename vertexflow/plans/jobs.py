@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vertexflow.config import new_run_dir
-from vertexflow.functions.encoding import percent_decode, percent_encode
+from vertexflow.functions.encoding import percent_decode
+from vertexflow.operators import container_reports as reports
 from vertexflow.operators import documents as docs
 from vertexflow.operators import graph_stats as gs
 from vertexflow.operators import policy, traversal, upsert
@@ -57,11 +58,6 @@ def graph_load_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_documents(spark, c).select(*KEYED_COLUMNS)
 
 
-def _keyed_frames(spark, tables_dir):
-    v, e = gl.keyed_documents(_people(spark, tables_dir), _relations(spark, tables_dir))
-    return v, e
-
-
 def _live_frames(spark, tables_dir):
     g = gl.person_relation_graph(_people(spark, tables_dir), _relations(spark, tables_dir))
     return docs.vertex_documents_raw(g), docs.edge_documents(g, gl.LABEL_COLUMN)
@@ -109,83 +105,41 @@ def container_read_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _decoded_container(spark, tables_dir)
 
 
-def graph_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _keyed_documents(spark, tables_dir) -> DataFrame:
+    return read_documents(spark, open_container(spark, _keyed_container(spark, tables_dir).path))
+
+
+def graph_neighbours(
+    spark: SparkSession, tables_dir: str, start: str = START_VERTEX, label: str | None = None
+) -> DataFrame:
     """Distinct out- and in-neighbours of one vertex by label, read back from the keyed container."""
-    rows = _decoded_container(spark, tables_dir)
-    return traversal.neighbours_by_label(
-        rows.filter(F.col("kind") == "vertex").select("id"),
-        rows.filter(F.col("kind") == "edge").select("src", "dst", "label"),
-        START_VERTEX,
-    )
+    return reports.neighbours(_keyed_documents(spark, tables_dir), start, label)
 
 
 def partition_key_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents per partition key value in the keyed container (hot partitions show first)."""
-    v, e = _keyed_frames(spark, tables_dir)
-    both = v.select("name", F.lit(1).alias("vd"), F.lit(0).alias("ed")).unionByName(
-        e.select("name", F.lit(0).alias("vd"), F.lit(1).alias("ed"))
-    )
-    return both.groupBy("name").agg(
-        F.count(F.lit(1)).alias("documents"),
-        F.sum("vd").cast("bigint").alias("vertex_documents"),
-        F.sum("ed").cast("bigint").alias("edge_documents"),
-    )
+    """Documents per partition key value in the keyed container, to find hot partitions."""
+    return reports.partition_key_sizes(_keyed_documents(spark, tables_dir))
 
 
 def partition_label_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed edge documents per (partition key, label), and how many of them cross to another key.
-
-    Sizes hot partitions by relation type. The grouping is partially aggregated
-    in every task before the shuffle, so a partition key holding a large share of
-    the edges sends one row per task and label, not its edges.
-    """
-    _, e = _keyed_frames(spark, tables_dir)
-    cross = F.col("name").isNotNull() & F.col("_sinkPartition").isNotNull() & (F.col("name") != F.col("_sinkPartition"))
-    return e.groupBy("name", "label").agg(
-        F.count(F.lit(1)).alias("edges"),
-        F.count_if(cross).alias("cross_key_edges"),
-    )
+    """Edges of the keyed container per partition key and label, and how many cross to another key."""
+    return reports.partition_label_edges(_keyed_documents(spark, tables_dir))
 
 
 def cross_partition_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many keyed edge documents link two different partition keys."""
-    _, e = _keyed_frames(spark, tables_dir)
-    both = F.col("name").isNotNull() & F.col("_sinkPartition").isNotNull()
-    return e.agg(
-        F.count(F.lit(1)).alias("edges"),
-        F.count_if(both & (F.col("name") == F.col("_sinkPartition"))).alias("same_key"),
-        F.count_if(both & (F.col("name") != F.col("_sinkPartition"))).alias("cross_key"),
-        F.count_if(~both).alias("null_key"),
-    )
+    """How many edges of the keyed container link two different partition keys."""
+    return reports.cross_partition_edges(_keyed_documents(spark, tables_dir))
 
 
 def partition_key_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed edge documents whose partition key differs from their source vertex document's."""
-    v, e = _keyed_frames(spark, tables_dir)
-    vk = v.select(F.col("id").alias("__vid"), F.col("name").alias("vertex_key"))
-    return (
-        e.select(F.col("id").alias("edge_id"), "_vertexId", F.col("name").alias("edge_key"))
-        .join(vk, F.col("_vertexId") == F.col("__vid"), "inner")
-        .filter(~F.col("edge_key").eqNullSafe(F.col("vertex_key")))
-        .select("edge_id", "_vertexId", "edge_key", "vertex_key")
-    )
+    """Edges of the keyed container whose partition key differs from their source vertex's."""
+    return reports.partition_key_mismatch(_keyed_documents(spark, tables_dir))
 
 
 def live_broken_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deployed edge documents whose encoded endpoints match no (raw) vertex document id."""
-    v, e = _live_frames(spark, tables_dir)
-    ids = v.select("id").distinct()
-    checked = gs.with_endpoint_flags(
-        ids, e.select("id", "_vertexId", "_sink", "label").withColumnsRenamed({"_vertexId": gs.SRC, "_sink": gs.DST})
-    )
-    return checked.select(
-        "id",
-        F.col(gs.SRC).alias("_vertexId"),
-        F.col(gs.DST).alias("_sink"),
-        "label",
-        "missing_src",
-        "missing_dst",
-    ).filter(F.col("missing_src") | F.col("missing_dst"))
+    """Edges of the deployed container whose encoded ends match no vertex id, which it stores as typed."""
+    res = gl.load_live(spark, _people(spark, tables_dir), _relations(spark, tables_dir), new_run_dir(spark, "live"))
+    return reports.broken_edges(read_documents(spark, res.container))
 
 
 # --- graph statistics -------------------------------------------------------------
@@ -358,8 +312,3 @@ def graph_load_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = gl.select_as(docs.union_documents(v, e), gl.live_document_schema())
     result = upsert.load_twice(spark, documents, run)
     return gl.select_as(read_documents(spark, result.container), gl.live_document_schema())
-
-
-def encoded_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Person ids with their percent-encoded form (the encoder over a whole column)."""
-    return _people(spark, tables_dir).select("id", percent_encode("id").alias("encoded"))
