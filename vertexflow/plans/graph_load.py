@@ -18,7 +18,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from vertexflow.operators import documents as docs
 from vertexflow.operators.graph import Graph, build_graph, rename_endpoints, tag
-from vertexflow.plans.raw_zone import CopyResult, copy_raw_zone
+from vertexflow.plans.raw_zone import CopyResult, copy_raw_zone, read_tables
 from vertexflow.sources.container import (
     Container,
     append_documents,
@@ -111,14 +111,6 @@ PERSON_FILE = "dboPerson.txt"
 RELATION_FILE = "dboRelation.txt"
 
 
-def _union_tables(spark: SparkSession, paths: list[str]) -> DataFrame | None:
-    out = None
-    for p in paths:
-        t = spark.read.parquet(p)
-        out = t if out is None else out.unionByName(t, allowMissingColumns=True)
-    return out
-
-
 def load_from_raw(
     spark: SparkSession, raw_root: str, defined_root: str, container_path: str, work_dir: str | None = None
 ) -> tuple[CopyResult, Container]:
@@ -129,13 +121,11 @@ def load_from_raw(
     back from the defined zone. Vertex documents are the person rows plus
     ``entity = 'person'``; edge documents are unkeyed. Vertices are appended
     first, then edges. A failure raises and stops the run; a rerun starts
-    again from the raw files.
+    again from the raw files and takes a new ``defined_root`` and container.
     """
     copied = copy_raw_zone(spark, raw_root, defined_root, work_dir)
-    person_paths = [t for rel, t in sorted(copied.tables.items()) if rel.rsplit("/", 1)[-1] == PERSON_FILE]
-    relation_paths = [t for rel, t in sorted(copied.tables.items()) if rel.rsplit("/", 1)[-1] == RELATION_FILE]
-    people = _union_tables(spark, person_paths)
-    relations = _union_tables(spark, relation_paths)
+    people = read_tables(spark, copied, [r for r in copied.tables if r.rsplit("/", 1)[-1] == PERSON_FILE])
+    relations = read_tables(spark, copied, [r for r in copied.tables if r.rsplit("/", 1)[-1] == RELATION_FILE])
     if people is None or relations is None:
         raise FileNotFoundError(f"raw zone {raw_root} lacks {PERSON_FILE} or {RELATION_FILE}")
     graph = person_relation_graph(people, relations)

@@ -1,12 +1,14 @@
 """Parquet tables of the defined zone: read one, write one.
 
-Writers never replace data they did not make: a plain write fails when the
-target exists, and :func:`write_once` (for outputs a retried or replayed job
-writes again) keeps a committed table and only redoes an unfinished one.
+Writers never replace or remove data: a plain write fails when the target
+exists, and :func:`write_once` (for outputs a replayed job writes again) keeps
+a finished table and moves a new one into place only once it is complete.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -74,16 +76,39 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def move_into_place(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a finished table's folder to ``target``, which must not exist yet."""
+    fs, dst = _fs(spark, target)
+    if fs.exists(dst):
+        raise FileExistsError(f"{target} already exists")
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(_fs(spark, source)[1], dst):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def copy_table(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small finished table's folder to ``target``, which must not exist yet."""
+    fs, dst = _fs(spark, target)
+    if fs.exists(dst):
+        raise FileExistsError(f"{target} already exists")
+    fs.mkdirs(dst.getParent())
+    src_fs, src = _fs(spark, source)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    hadoop.FileUtil.copy(src_fs, src, fs, dst, False, spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def write_once(df: DataFrame, path: str) -> bool:
     """Write ``df`` to ``path`` unless a finished write is already there; True when written.
 
-    Used for outputs tied to one unit of work (a micro-batch, a file): a replay
-    of that unit finds its committed output and leaves it, and an attempt that
-    died half-way is redone in place.
+    Used for outputs tied to one unit of work, such as a micro-batch. Each
+    attempt writes to a folder of its own in ``_attempts`` beside the target
+    (readers skip it) and is renamed once complete, so a replay finds either the
+    whole output or none. A folder at ``path`` that no finished write made is an error.
     """
     spark = df.sparkSession
     if is_committed(spark, path):
         return False
-    mode = "overwrite" if path_exists(spark, path) else "errorifexists"
-    write_table(df, path, mode)
+    attempt = f"{path.rstrip('/').rsplit('/', 1)[0]}/_attempts/{uuid.uuid4().hex}"
+    write_table(df, attempt)
+    move_into_place(spark, attempt, path)
     return True

@@ -181,7 +181,7 @@ def _process_batch(raw_root: str, paths: IngestPaths):
             return
         files = [rz.RawFile(rel, "", 0) for rel in sorted(rels)]
         result = raw_zone.copy_lines(
-            spark, blocks, files, raw_root, paths.defined, work, quarantine_name=f"batch_id={batch_id}"
+            spark, blocks, files, raw_root, paths.defined, work, quarantine_name=f"batch_id={batch_id}", replay=True
         )
         write_once(rz.field_rows(result.staged(spark)), f"{paths.fields}/batch_id={batch_id}")
 
