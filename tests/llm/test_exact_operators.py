@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import zlib
@@ -120,3 +121,27 @@ def test_passages_are_found_with_changed_words(spark, documents):
     benchmark = spark.createDataFrame([(7, ", ".join(item)), (8, None), (9, "too short")], "item_id long, text string")
     found = {r.doc_id: (r.item_id, r.equal_words) for r in find_benchmark_passages(spark, documents(texts), benchmark).collect()}
     assert found == {0: (7, 40), 1: (7, 37), 2: (7, 16)}
+
+
+def test_passages_are_found_wherever_two_words_are_changed(spark, documents):
+    item = [f"w{k}" for k in range(13)]
+    pairs = list(itertools.combinations(range(13), 2))
+    texts = [" ".join(["before", *("x" if k in pair else w for k, w in enumerate(item)), "after"]) for pair in pairs]
+    texts.append(" ".join("x" if k in (2, 6, 10) else w for k, w in enumerate(item)))
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {(r.doc_id, r.equal_words) for r in find_benchmark_passages(spark, documents(texts), benchmark).collect()}
+    assert found == {(i, 11) for i in range(len(pairs))}
+
+
+def test_short_items_are_found(spark, documents):
+    items = {n: [f"n{n}w{k}" for k in range(n)] for n in range(1, 13)}
+    changes = {n: n - -(-4 * n // 5) for n in items}  # as many as leave four fifths of the words
+    texts, expected = [], set()
+    for n, words in items.items():
+        for count in range(min(n, changes[n] + 1) + 1):
+            for places in itertools.combinations(range(n), count):
+                if count <= changes[n]:
+                    expected.add((len(texts), n, n - count))
+                texts.append(" ".join(["before", *("x" if k in places else w for k, w in enumerate(words)), "after"]))
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()] + [(99, "")], "item_id long, text string")
+    assert {tuple(r) for r in find_benchmark_passages(spark, documents([*texts, ""]), benchmark).collect()} == expected

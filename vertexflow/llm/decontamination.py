@@ -1,9 +1,10 @@
-"""Find benchmark passages in documents by spaced seeds, with single words changed or not.
+"""Find benchmark passages in documents by runs of equal words, with single words changed or not.
 
-A spaced seed hashes the words of a window at the places its mask keeps and ignores the
-others, so a changed word at an ignored place does not hide the match. Windows of the
-benchmark and of the documents are joined on these hashes. Around each hit the two texts
-are laid side by side, and the passage counts if nearly all words there are equal.
+If a passage may have c words changed, its other words form at most c + 1 runs, so one run
+has at least its share of the passage's length. Runs of that length in the benchmark and in
+the documents are joined on their hashes, which misses no passage that counts. Around each
+hit the two texts are laid side by side, and the passage counts if nearly all words there
+are equal.
 """
 
 from __future__ import annotations
@@ -13,11 +14,7 @@ from pyspark.sql import functions as F
 
 from vertexflow.llm.tables import stored
 
-#: Places kept in a window of SPAN words. Under the first mask some window ignores any one
-#: changed word (its gaps recur every third place); the second bridges up to four in a row.
-MASKS = ((0, 1, 3, 4, 6, 7, 9, 10), (0, 1, 2, 3, 8, 9, 10, 11))
-SPAN = 12
-#: Benchmark windows up to this number are sent to every executor (about 40 bytes each).
+#: Benchmark runs up to this number are sent to every executor (about 40 bytes each).
 _BROADCAST_ROWS = 500_000
 
 
@@ -26,20 +23,21 @@ def text_words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
-def _seeds(rows: DataFrame, *ids: str) -> DataFrame:
-    """``ids``, ``at`` and ``seed`` for every mask and window of ``words``."""
+def _runs(rows: DataFrame, lengths: list[int], *ids: str) -> DataFrame:
+    """``ids``, ``at``, ``length`` and ``seed`` (a hash) for the run of each length from every word of ``words``.
 
-    def hashed(mask: tuple[int, ...], number: int) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), F.size("words") - SPAN),
-            lambda at: F.xxhash64(F.lit(number), *[F.get("words", at + k) for k in mask]),
-        )
+    Runs cut short by the end of the text are among them.
+    """
+
+    def hashed(length: int) -> Column:
+        return F.transform("words", lambda _, at: F.xxhash64(F.lit(length), *[F.get("words", at + k) for k in range(length)]))
 
-    seeds = F.concat(*[hashed(mask, number) for number, mask in enumerate(MASKS)])
     return (
-        rows.filter(F.size("words") >= SPAN)
-        .select(*ids, (F.size("words") - SPAN + 1).alias("windows"), F.posexplode(seeds).alias("place", "seed"))
-        .select(*ids, (F.col("place") % F.col("windows")).alias("at"), "seed")
+        rows.select(*ids, F.size("words").alias("n"), F.posexplode(F.concat(*map(hashed, lengths))).alias("place", "seed"))
+        .select(
+            *ids, (F.col("place") % F.col("n")).alias("at"),
+            F.get(F.array(*map(F.lit, lengths)), F.floor(F.col("place") / F.col("n")).cast("int")).alias("length"), "seed",
+        )
     )
 
 
@@ -51,38 +49,52 @@ def find_benchmark_passages(
     A passage counts if among ``least_words`` consecutive words of the item (all of them, if it
     has fewer) at least ``equal_share`` stand in the document in the same places. Returns one row per
     document and item: ``doc_id``, ``item_id``, ``equal_words`` (equal words over the
-    whole item at its best position). Case and punctuation do not matter. Null texts and
-    texts of fewer than ``SPAN`` words on either side match nothing; repeated rows change nothing.
+    whole item at its best position). Case and punctuation do not matter. Short items
+    count too: at the default share, one of up to four words matches every document that holds
+    it unchanged. Null texts and texts without words match nothing; repeated rows change nothing.
     """
+    width = F.least(F.size("words"), F.lit(least_words))
+    changed = width - F.ceil(F.lit(equal_share) * width)
     items = stored(
         spark,
-        benchmark.filter("text is not null").select("item_id", text_words(F.col("text")).alias("words")).distinct(),
+        benchmark.filter("text is not null").select("item_id", text_words(F.col("text")).alias("words")).distinct()
+        .filter(F.get("words", F.lit(0)) != "")
+        .withColumn("run", F.floor(width / (changed + 1)).cast("int"))
+        # Every changed word spoils at most as many runs as a run has words.
+        .withColumn("least_hits", width + 1 - F.col("run") * (changed + 1)),
         "benchmark-words",
     )
     texts = docs.select("doc_id", text_words(F.col("text")).alias("words"))
+    lengths = sorted(r.run for r in items.select("run").distinct().collect()) or [1]
     wanted = stored(
-        spark, _seeds(items, "item_id").withColumnRenamed("at", "item_at").distinct(), "benchmark-seeds"
+        spark,
+        _runs(items.withColumn("last", F.size("words") - F.col("run")), lengths, "item_id", "run", "last", "least_hits")
+        .filter("length = run and at <= last")
+        .groupBy("item_id", F.col("at").alias("item_at"), "seed").agg(F.min("least_hits").alias("least_hits")),
+        "benchmark-runs",
     )
     if wanted.count() <= _BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     hits = (
-        _seeds(texts, "doc_id").join(wanted, "seed")
-        .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+        _runs(texts, lengths, "doc_id").join(wanted, "seed")
+        .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+        .agg(F.count("*").alias("hits"), F.min("least_hits").alias("least_hits")).filter("hits >= least_hits")
+        .groupBy("doc_id", "item_id").agg(F.collect_list("shift").alias("shifts"))
     )
     hits = stored(spark, hits, "benchmark-hits")
 
+    def equal_at(shift: Column) -> Column:
+        return F.transform(
+            "words",
+            lambda word, k: F.when(
+                (k + shift >= 0) & (F.get("text_words", F.greatest(k + shift, F.lit(0))) == word), 1
+            ).otherwise(0),
+        )
+
     aligned = (
         hits.join(texts.withColumnRenamed("words", "text_words"), "doc_id")
-        .join(items, "item_id")
-        .select(
-            "doc_id", "item_id",
-            F.transform(
-                "words",
-                lambda word, k: F.when(
-                    (k + F.col("shift") >= 0) & (F.get("text_words", F.greatest(k + F.col("shift"), F.lit(0))) == word), 1
-                ).otherwise(0),
-            ).alias("equal"),
-        )
+        .join(items.select("item_id", "words"), "item_id")
+        .select("doc_id", "item_id", F.explode(F.transform("shifts", equal_at)).alias("equal"))
     )
     width = F.least(F.size("equal"), F.lit(least_words))
 
