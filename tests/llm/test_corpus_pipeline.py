@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 import corpus_pipeline
+from vertexflow.llm.language import LanguageModel
 
 
 def test_stages_keep_clean_documents_and_columns(spark, scratch_dir):
@@ -37,3 +41,12 @@ def test_stages_take_an_empty_table(spark, scratch_dir):
         spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/{name}.parquet")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, nothing, scratch_dir).count() == 0
+
+
+def test_texts_without_a_likely_language_go():
+    weights = np.zeros((1 << 16, 3), np.float32)
+    texts = pa.array(["some text", "12 34", None])
+    equal = LanguageModel(["aa", "bb", "cc"], weights, np.zeros(3))
+    sure = LanguageModel(["aa", "bb", "cc"], weights, np.array([2.0, 0, 0]))
+    assert corpus_pipeline.in_known_language(equal, texts).tolist() == [False, False, False]
+    assert corpus_pipeline.in_known_language(sure, texts).tolist() == [True, False, False]
