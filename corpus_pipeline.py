@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vertexflow.llm.decontamination import find_benchmark_passages
 from vertexflow.llm.jobs import TOXIC, tokenizer_file
-from vertexflow.llm.language import LanguageModel, fit_language
+from vertexflow.llm.language import LanguageModel, fit_language, with_letters
 from vertexflow.llm.ngram_join import ngram_jaccard_components
 from vertexflow.llm.packing import pack_documents
 from vertexflow.llm.tables import rows_where, stored
@@ -34,11 +34,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def in_known_language(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     """Which texts have a language that is likely enough."""
+    if not len(model.bias):  # it has learned no language, so it cannot tell any text apart
+        return with_letters(texts)
     return model.predict(texts)[1] >= LEAST_CHANCE
 
 
 def drop_undetermined_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that ``lang`` names; a text without a letter, or null, has none and goes."""
+    """Documents in one of the languages that ``lang`` names; a text without a letter, or null, has none and goes.
+
+    If ``lang`` is null in every row, all texts with a letter stay.
+    """
     return rows_where(docs, fit_language(docs, F.lit(True)), in_known_language)
 
 

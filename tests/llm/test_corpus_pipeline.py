@@ -50,3 +50,8 @@ def test_texts_without_a_likely_language_go():
     sure = LanguageModel(["aa", "bb", "cc"], weights, np.array([2.0, 0, 0]))
     assert corpus_pipeline.in_known_language(equal, texts).tolist() == [False, False, False]
     assert corpus_pipeline.in_known_language(sure, texts).tolist() == [True, False, False]
+
+
+def test_language_stage_keeps_texts_if_no_language_is_given(spark, documents):
+    docs = documents(["some text", "другой текст", "12 34", "", None])
+    assert {r.doc_id for r in corpus_pipeline.drop_undetermined_language(spark, docs, "").collect()} == {0, 1}

@@ -105,6 +105,11 @@ def _temperature(logits: np.ndarray, truth: np.ndarray) -> float:
     return float(grid[int(np.argmin(loss))])
 
 
+def with_letters(texts: pa.Array) -> np.ndarray:
+    """Which texts hold a letter; null texts do not."""
+    return pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
+
+
 class LanguageModel:
     """Weights of every n-gram feature for each language, with the temperature worked in."""
 
@@ -119,7 +124,7 @@ class LanguageModel:
         for row, features in _text_features(texts):
             logits[row] += self.weights.take(features, axis=0).sum(axis=0, dtype=np.float64)
             size[row] += len(features)
-        known = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
+        known = with_letters(texts)
         if not len(self.bias):
             return self.names[np.zeros(len(texts), int)], np.zeros(len(texts))
         chance = softmax(logits / np.maximum(size, 1)[:, None] + self.bias)
