@@ -109,6 +109,22 @@ def test_search_equals_brute_force(spark):
     assert top_k_search(spark, table.filter("vec_id < 0"), table, 4).count() == 0
 
 
+def test_search_counts_repeated_ids_once(spark):
+    draw = np.random.default_rng(6)
+    rows = [(i, [int(x) for x in draw.integers(-99, 99, 6)]) for i in range(60)]
+    rows += [rows[7]] * 9 + [rows[20]] * 9 + [(i, [int(x) for x in draw.integers(-99, 99, 6)]) for i in (7, 31, 31)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = top_k_search(spark, table, table.filter("vec_id in (7, 8, 20)"), 4, pivots=9).collect()
+    expected = []
+    for q in (7, 8, 20):
+        best = {}
+        for (a, x), (b, y) in itertools.product(rows, rows):
+            if a == q != b:
+                best[b] = max(best.get(b, -(10**9)), int(np.dot(x, y)))
+        expected += [(q, k + 1, i, s) for k, (i, s) in enumerate(sorted(best.items(), key=lambda r: (-r[1], r[0]))[:4])]
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_passages_are_found_with_changed_words(spark, documents):
     draw = random.Random(4)
     word = lambda: "".join(draw.choices("abcdefghij", k=6))

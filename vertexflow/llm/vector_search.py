@@ -49,12 +49,16 @@ def _best_in_block(k: int):
     def solve(data: pa.Table, queries: pa.Table) -> pa.Table:
         order = np.argsort(data["vec_id"].to_numpy(), kind="stable")
         ids, vectors = data["vec_id"].to_numpy()[order], _matrix(data["vector"])[order]
+        ids, first = np.unique(ids, return_index=True)
         asking = queries["query_id"].to_numpy()
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         if len(ids) and len(asking):
             questions = _matrix(queries["vector"])
             for at in range(0, len(asking), 256):
-                for query, row in zip(asking[at : at + 256], _products(questions[at : at + 256], vectors), strict=True):
+                scores = _products(questions[at : at + 256], vectors)
+                if len(ids) < len(vectors):
+                    scores = np.maximum.reduceat(scores, first, axis=1)
+                for query, row in zip(asking[at : at + 256], scores, strict=True):
                     # One more than asked for, since the query's own row may be among them.
                     least = np.partition(row, -k - 1)[-k - 1] if len(row) > k + 1 else row.min()
                     best = np.flatnonzero(row >= least)
@@ -81,7 +85,8 @@ def top_k_search(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k:
     """The ``k`` vectors of greatest inner product for every query, ties to the smaller id.
 
     ``vectors`` and ``queries`` have ``vec_id`` and ``vector`` (an array of integers); a query
-    never finds its own id. Vectors of different lengths are compared as if filled up with
+    never finds its own id. An id with several rows, on either side, counts once with its best
+    score. Vectors of different lengths are compared as if filled up with
     zeros. Returns ``(query_id, rank, vec_id, score)`` with all results where there are fewer
     than ``k``; no vectors, no rows.
     """
@@ -107,7 +112,8 @@ def top_k_search(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k:
     asked = stored(spark, queries.select("vec_id", "vector").mapInArrow(nearest, schema), "search-queries")
     summary = data.groupBy("part").agg(F.count("*").alias("size"), F.max("radius").alias("radius")).toPandas()
 
-    own = stored(spark, _solve(data, asked.select(F.col("vec_id").alias("query_id"), "vector", "part"), k), "search-own-group")
+    own = _solve(data, asked.select(F.col("vec_id").alias("query_id"), "vector", "part"), k)
+    own = stored(spark, _best_of_each_id(own), "search-own-group")
     known = own.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("least"))
     # Several blocks of a group may each return k results; the least of them still is a valid, weaker bound.
     waiting = asked.withColumnRenamed("vec_id", "query_id").join(known, "query_id", "left").select(
@@ -132,11 +138,15 @@ def top_k_search(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k:
     others = _solve(data, waiting.mapInArrow(reach, "query_id long, vector array<long>, part int"), k)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        own.unionByName(others).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+        _best_of_each_id(own.unionByName(others)).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )
 
 
+def _best_of_each_id(found: DataFrame) -> DataFrame:
+    return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+
+
 def _solve(data: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The best ``k`` of every query in each block of the groups it is sent to.
 
