@@ -1,14 +1,14 @@
-"""Toxicity by weak supervision: many noisy voters, a generative label model, a linear classifier.
+"""Toxicity by partly supervised voting: many noisy voters, a generative label model, a linear classifier.
 
 1. Term mining. Whole words and word beginnings that labelled toxic documents use far
    more often than others are collected from a bounded sample of labelled rows.
 2. Voting. One pass over all texts notes which mined and listed terms each contains.
    Every group of terms is a voter, and so are patterns such as shouting. A vote
    pattern is a bit mask, and the corpus is summed up by how often each occurs.
-3. Label model. Expectation maximisation on those counts estimates, without labels,
-   how often each voter fires on toxic and on other text. Voters that depend on each
-   other are tied in a tree, so agreement between near-equal voters counts once.
-   Labelled rows only settle which of the two hidden classes is the toxic one.
+3. Label model. Expectation maximisation estimates how often each voter fires on toxic
+   and on other text, mostly from the labelled rows, whose class is fixed; the counts of
+   the whole corpus weigh a tenth of them. Voters that depend on each other are tied in
+   a tree, so agreement between near-equal voters counts once.
 4. Classifier. A sparse logistic regression over single terms learns the label
    model's posterior; it scores every document by the terms found in step 2.
 """
