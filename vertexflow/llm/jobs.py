@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vertexflow.llm.collocations import mine_collocations
 from vertexflow.llm.decontamination import find_benchmark_passages
 from vertexflow.llm.language import fit_language, identify_language
 from vertexflow.llm.ngram_join import ngram_jaccard_components
@@ -97,3 +98,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = quantised(_table(spark, folder, "embeddings"))
     return top_k_search(spark, vectors, vectors.filter("vec_id % 50 = 0"), 5)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language in ``documents`` whose words most often come together."""
+    return mine_collocations(spark, _table(spark, folder, "documents"))
