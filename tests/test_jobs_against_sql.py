@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from vertexflow.operators import graph_stats, policy, traversal, upsert
+from vertexflow.operators import container_reports, graph_stats, ip_exposure, policy, policy_trend, traversal, triangles, upsert
 from vertexflow.plans import graph_load, jobs
 
 PAIRS = {
@@ -48,6 +48,10 @@ PAIRS = {
     "document_upsert_rerun": upsert.DOCUMENT_UPSERT_RERUN_SQL,
     "upsert_quarantine": upsert.UPSERT_QUARANTINE_SQL,
     "container_diff": upsert.CONTAINER_DIFF_SQL,
+    "triangle_counts": triangles.TRIANGLE_COUNTS_SQL,
+    "label_neighbours": container_reports.LABEL_NEIGHBOURS_SQL,
+    "policy_compliance_trend": policy_trend.POLICY_COMPLIANCE_TREND_SQL,
+    "ip_rule_exposure": ip_exposure.IP_RULE_EXPOSURE_SQL,
 }
 
 

@@ -12,7 +12,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vertexflow.functions.encoding import percent_decode
+from vertexflow.functions.encoding import percent_decode, percent_encode
 from vertexflow.operators import graph_stats as gs
 from vertexflow.operators.traversal import neighbours_by_label
 
@@ -44,6 +44,27 @@ def neighbours(documents: DataFrame, start: str, label: str | None = None) -> Da
     return found.withColumn("neighbour_id", percent_decode("neighbour_id"))
 
 
+def neighbours_of(documents: DataFrame, starts: DataFrame, label: str | None = None) -> DataFrame:
+    """Distinct ``start_id, direction, neighbour_id`` around every vertex of ``starts`` (column ``id``).
+
+    All starts are looked up in one pass over the edges, of one ``label`` as stored or of all. Start ids are encoded
+    once and compared with the stored ends. Ids without a vertex document give no row and are no neighbours.
+    """
+    edges = documents.filter(F.col("_isEdge"))
+    if label is not None:
+        edges = edges.filter(F.col("label") == F.lit(label))
+    known = documents.filter(~is_edge()).select("id").distinct()
+    wanted = starts.select(percent_encode("id").alias("start_id")).distinct()
+    ends = F.array(
+        F.struct(F.col("_vertexId").alias("start_id"), F.lit("out").alias("direction"), F.col("_sink").alias("neighbour_id")),
+        F.struct(F.col("_sink").alias("start_id"), F.lit("in").alias("direction"), F.col("_vertexId").alias("neighbour_id")),
+    )
+    found = edges.select(F.inline(ends)).join(wanted, "start_id", "left_semi").distinct()
+    for end in ("start_id", "neighbour_id"):
+        found = found.join(known.withColumnRenamed("id", end), end, "left_semi")
+    return found.select(percent_decode("start_id").alias("start_id"), "direction", percent_decode("neighbour_id").alias("neighbour_id"))
+
+
 def partition_key_sizes(documents: DataFrame) -> DataFrame:
     """Documents, vertex documents and edge documents per partition key value."""
     return documents.groupBy(KEY).agg(
@@ -102,3 +123,14 @@ def broken_edges(documents: DataFrame) -> DataFrame:
         "missing_src",
         "missing_dst",
     )
+
+
+# DuckDB statement for the neighbours by label 'friend' of everyone in people_delta, over views named after the tables.
+LABEL_NEIGHBOURS_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM people),
+e AS (SELECT fromid, toid FROM relationships
+      WHERE relationtype = 'friend' AND fromid IN (FROM ids) AND toid IN (FROM ids)),
+n AS (SELECT fromid AS start_id, 'out' AS direction, toid AS neighbour_id FROM e
+      UNION SELECT toid, 'in', fromid FROM e)
+SELECT * FROM n WHERE start_id IN (SELECT id FROM people_delta)
+"""

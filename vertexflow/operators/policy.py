@@ -15,12 +15,13 @@ one partition.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vertexflow.functions import policy_rule as rule
+from vertexflow.operators.ranges import RangedRows, in_ranges
 from vertexflow.sources.tables import write_table
 
 
@@ -147,21 +148,28 @@ def compliance_summary(inventory: DataFrame) -> DataFrame:
     )
 
 
-def state_changes(inventory: DataFrame) -> DataFrame:
-    """Consecutive parsed account snapshots of a resource whose verdicts differ.
+def _in_sequence(snaps: DataFrame, state: str) -> RangedRows:
+    """Snapshots in order of capture, with ``__before``: the ``state`` of the resource's previous one.
 
-    The window is per resource (a handful of captures each), so it sorts small groups.
+    A resource with very many snapshots is spread over several ranges.
     """
+    order = ["captured_at", "snapshot_id"]
+    ranged = in_ranges(snaps.sparkSession, snaps, ["resource_key"], order)
+    ranged = ranged.carry(__carried=(F.max_by(state, F.struct(*order)), F.last))
+    before = F.coalesce(F.lag(state).over(ranged.window), "__carried")
+    return replace(ranged, rows=ranged.rows.withColumn("__before", before).drop("__carried"))
+
+
+def state_changes(inventory: DataFrame) -> DataFrame:
+    """Consecutive parsed account snapshots of a resource whose verdicts differ."""
     snaps = evaluate_snapshots(inventory).filter(F.col("is_account") & F.col("parsed"))
-    w = Window.partitionBy("resource_key").orderBy("captured_at", "snapshot_id")
     return (
-        snaps.withColumn("flagged_before", F.lag("flagged").over(w))
-        .filter(F.col("flagged_before").isNotNull() & (F.col("flagged_before") != F.col("flagged")))
+        _in_sequence(snaps, "flagged").rows.filter(F.col("__before") != F.col("flagged"))
         .select(
             F.col("resource_key").alias("resource_id"),
             "snapshot_id",
             "captured_at",
-            "flagged_before",
+            F.col("__before").alias("flagged_before"),
             F.col("flagged").alias("flagged_after"),
         )
     )
@@ -173,18 +181,20 @@ def _runs(snaps: DataFrame, state: str, start: str, until: str) -> DataFrame:
     Per run: the capture time of its first snapshot (``start``), that of the
     first later snapshot where ``state`` is false (``until``, null while the
     run reaches the latest snapshot), its first and last snapshot ids and its
-    length. One window per resource numbers the runs (a running count of state
-    changes); the aggregation that folds a run into one row groups by
-    ``(resource_key, run)`` and so reuses the window's hash partitioning on
-    ``resource_key`` instead of shuffling again.
+    length. A running count of state changes numbers the runs.
     """
-    w = Window.partitionBy("resource_key").orderBy("captured_at", "snapshot_id")
-    before = F.lag(state).over(w)
-    changed = F.when(before.isNull() | (before != F.col(state)), 1).otherwise(0)
-    runs = snaps.withColumns(
+    ranged = _in_sequence(snaps, state)
+    changed = F.when(F.col("__before").eqNullSafe(F.col(state)), 0).otherwise(1)
+    ranged = replace(ranged, rows=ranged.rows.withColumn("__changed", changed))
+    ranged = ranged.carry(__changes=(F.sum("__changed"), F.sum)).carry(
+        backwards=True, __later=(F.min("captured_at"), F.last)
+    )
+    w = ranged.window
+    run = F.sum("__changed").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    runs = ranged.rows.withColumns(
         {
-            "__run": F.sum(changed).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "__next_at": F.lead("captured_at").over(w),
+            "__run": run + F.coalesce("__changes", F.lit(0)),
+            "__next_at": F.coalesce(F.lead("captured_at").over(w), "__later"),
         }
     ).filter(F.col(state))
     return (

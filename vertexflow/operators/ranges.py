@@ -3,8 +3,8 @@
 A plain window over a key sorts all rows of that key in one task. Here the rows are dealt to
 ranges in the order of key and sort columns, so a key with many rows covers several ranges.
 Windows run within a range, and what a key's earlier ranges add up to is carried over to the
-later ones. Only the first key of a range can have begun before it, so there are never more
-carried rows than ranges, and joining them back needs no shuffle.
+later ones. Only the first key of a range can have begun before it (and only the last can go on
+after it), so there are never more carried rows than ranges, and joining them back needs no shuffle.
 """
 
 from __future__ import annotations
@@ -34,14 +34,15 @@ class RangedRows:
         """The rows of a key within one range, in order."""
         return Window.partitionBy(RANGE, *self.key).orderBy(*self.order)
 
-    def carry(self, **carried: tuple[Column, Callable[[str], Column]]) -> RangedRows:
+    def carry(self, backwards: bool = False, **carried: tuple[Column, Callable[[str], Column]]) -> RangedRows:
         """Add columns that hold what a key's rows in earlier ranges amount to; null if there are none.
 
         Each is given as an aggregate over the rows of a range and the function that combines
-        such results, for instance ``rows=(F.count("*"), F.sum)``. ``F.last`` takes the latest.
+        such results, for instance ``rows=(F.count("*"), F.sum)``. ``F.last`` takes the nearest range's.
+        With ``backwards``, later ranges are carried to the earlier ones.
         """
         each = self.rows.groupBy(RANGE, *self.key).agg(*[total.alias(name) for name, (total, _) in carried.items()])
-        in_turn = Window.partitionBy(*self.key).orderBy(RANGE)
+        in_turn = Window.partitionBy(*self.key).orderBy(F.desc(RANGE) if backwards else F.asc(RANGE))
         before = in_turn.rowsBetween(Window.unboundedPreceding, -1)
         continued = each.select(
             F.col(RANGE).alias("__in"),

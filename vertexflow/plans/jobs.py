@@ -17,7 +17,7 @@ from vertexflow.functions.encoding import percent_decode
 from vertexflow.operators import container_reports as reports
 from vertexflow.operators import documents as docs
 from vertexflow.operators import graph_stats as gs
-from vertexflow.operators import policy, traversal, upsert
+from vertexflow.operators import ip_exposure, policy, policy_trend, strong_components, traversal, triangles, upsert
 from vertexflow.plans import graph_load as gl
 from vertexflow.sources.container import open_container, read_documents, read_partition
 from vertexflow.sources.tables import read_table
@@ -116,6 +116,12 @@ def graph_neighbours(
     return reports.neighbours(_keyed_documents(spark, tables_dir), start, label)
 
 
+def label_neighbours(spark: SparkSession, tables_dir: str, label: str | None = "friend") -> DataFrame:
+    """Out- and in-neighbours by one edge label of every person in the later export, read from the keyed container."""
+    starts = read_table(spark, tables_dir, DELTA).select("id")
+    return reports.neighbours_of(_keyed_documents(spark, tables_dir), starts, label)
+
+
 def partition_key_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents per partition key value in the keyed container, to find hot partitions."""
     return reports.partition_key_sizes(_keyed_documents(spark, tables_dir))
@@ -222,6 +228,16 @@ def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traversal.connected_components(spark, ids, edges)
 
 
+def strongly_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of people who can all reach each other along directed relations."""
+    return strong_components.strongly_connected_components(spark, *_exact_graph(spark, tables_dir))
+
+
+def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triangles per person, and how closely a person's acquaintances know each other."""
+    return triangles.triangle_counts(spark, *_exact_graph(spark, tables_dir))
+
+
 def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids, edges = _exact_graph(spark, tables_dir)
     return traversal.pagerank(spark, ids, edges)
@@ -270,6 +286,16 @@ def policy_unparsed_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return policy.unparsed_streaks(_inventory(spark, tables_dir))
 
 
+def policy_compliance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts audited and flagged at the end of each day."""
+    return policy_trend.compliance_trend(_inventory(spark, tables_dir))
+
+
+def ip_rule_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses, and public ones, that each account's IP rules let in."""
+    return ip_exposure.ip_rule_exposure(_inventory(spark, tables_dir))
+
+
 def account_ip_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return policy.account_ip_rules(_inventory(spark, tables_dir))
 
