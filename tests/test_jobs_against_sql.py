@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from vertexflow.operators import container_reports, graph_stats, ip_exposure, policy, policy_trend, traversal, triangles, upsert
-from vertexflow.plans import graph_load, jobs
+from vertexflow.plans import graph_load, jobs, refresh
 
 PAIRS = {
     "dangling_edges": graph_stats.DANGLING_EDGES_SQL,
@@ -48,6 +48,7 @@ PAIRS = {
     "document_upsert_rerun": upsert.DOCUMENT_UPSERT_RERUN_SQL,
     "upsert_quarantine": upsert.UPSERT_QUARANTINE_SQL,
     "container_diff": upsert.CONTAINER_DIFF_SQL,
+    "graph_refresh_renamed": refresh.GRAPH_REFRESH_RENAMED_SQL,
     "triangle_counts": triangles.TRIANGLE_COUNTS_SQL,
     "label_neighbours": container_reports.LABEL_NEIGHBOURS_SQL,
     "policy_compliance_trend": policy_trend.POLICY_COMPLIANCE_TREND_SQL,

@@ -77,7 +77,7 @@ def resolve_latest(delta: DataFrame, keys: Sequence[str] = IDENTITY, values: Seq
     return finish_latest_state(state, values)
 
 
-def refused_rows(delta: DataFrame, keys: Sequence[str] = IDENTITY) -> DataFrame:
+def refused_rows(delta: DataFrame, keys: Sequence[str] = IDENTITY, values: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """Delta rows an upsert refuses: ``no_time`` (null time) and ``conflict`` (contested latest time).
 
     Exact repeats are listed once. Rows older than their identity's latest time
@@ -86,7 +86,7 @@ def refused_rows(delta: DataFrame, keys: Sequence[str] = IDENTITY) -> DataFrame:
     cols = delta.columns
     distinct_rows = delta.distinct()
     untimed = distinct_rows.filter(F.col(TIME).isNull()).withColumn("reason", F.lit("no_time"))
-    contested = resolve_latest(delta, keys).filter(F.col("conflict")).select(*keys, F.col("latest_at").alias(TIME))
+    contested = resolve_latest(delta, keys, values).filter(F.col("conflict")).select(*keys, F.col("latest_at").alias(TIME))
     conflicts = identity_join(distinct_rows, contested, [*keys, TIME], "left_semi").withColumn(
         "reason", F.lit("conflict")
     )

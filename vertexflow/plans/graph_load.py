@@ -24,6 +24,7 @@ from vertexflow.sources.container import (
     append_documents,
     create_container,
 )
+from vertexflow.sources.tables import next_folder
 
 ENTITY_COLUMN = "entity"
 ENTITY_VALUE = "person"
@@ -120,10 +121,11 @@ def load_from_raw(
     folder), relation rows those from every ``dboRelation.txt``; both are read
     back from the defined zone. Vertex documents are the person rows plus
     ``entity = 'person'``; edge documents are unkeyed. Vertices are appended
-    first, then edges. A failure raises and stops the run; a rerun starts
-    again from the raw files and takes a new ``defined_root`` and container.
+    first, then edges. A failure raises and stops the run. A run can be repeated with the
+    same arguments: each starts again from the raw files and writes its tables and its
+    container into new folders (``load-000001`` and so on) below the given ones.
     """
-    copied = copy_raw_zone(spark, raw_root, defined_root, work_dir)
+    copied = copy_raw_zone(spark, raw_root, next_folder(spark, defined_root, "load"), work_dir)
     people = read_tables(spark, copied, [r for r in copied.tables if r.rsplit("/", 1)[-1] == PERSON_FILE])
     relations = read_tables(spark, copied, [r for r in copied.tables if r.rsplit("/", 1)[-1] == RELATION_FILE])
     if people is None or relations is None:
@@ -131,7 +133,7 @@ def load_from_raw(
     graph = person_relation_graph(people, relations)
     vertex_docs = docs.vertex_documents_raw(graph)
     edge_docs = docs.edge_documents(graph, LABEL_COLUMN)
-    c = create_container(spark, container_path, docs.union_documents(vertex_docs, edge_docs).schema)
+    c = create_container(spark, next_folder(spark, container_path, "load"), docs.union_documents(vertex_docs, edge_docs).schema)
     c = append_documents(spark, c, vertex_docs)
     c = append_documents(spark, c, edge_docs)
     return copied, c

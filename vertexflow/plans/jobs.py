@@ -19,6 +19,7 @@ from vertexflow.operators import documents as docs
 from vertexflow.operators import graph_stats as gs
 from vertexflow.operators import ip_exposure, policy, policy_trend, strong_components, traversal, triangles, upsert
 from vertexflow.plans import graph_load as gl
+from vertexflow.plans import refresh
 from vertexflow.sources.container import open_container, read_documents, read_partition
 from vertexflow.sources.tables import read_table
 
@@ -58,6 +59,14 @@ def graph_load_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_documents(spark, c).select(*KEYED_COLUMNS)
 
 
+def graph_refresh_renamed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed container after the later export: renamed persons and their edges lie under their new names."""
+    run, relations = new_run_dir(spark, "refresh"), _relations(spark, tables_dir)
+    before = gl.load_keyed(spark, _people(spark, tables_dir).distinct(), relations, f"{run}/before").container
+    after = refresh.refresh_persons(spark, before, relations, read_table(spark, tables_dir, DELTA), f"{run}/after").container
+    return read_documents(spark, after).select(*KEYED_COLUMNS)
+
+
 def _live_frames(spark, tables_dir):
     g = gl.person_relation_graph(_people(spark, tables_dir), _relations(spark, tables_dir))
     return docs.vertex_documents_raw(g), docs.edge_documents(g, gl.LABEL_COLUMN)

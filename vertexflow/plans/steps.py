@@ -35,8 +35,9 @@ def _graph(spark, d) -> graph_ops.Graph:
 
 
 def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The relation table as scanned from the defined zone."""
-    return _relations(spark, tables_dir)
+    """The person and relation tables as scanned from the defined zone; ``table`` names each row's."""
+    people = _people(spark, tables_dir).withColumn("table", F.lit("people"))
+    return people.unionByName(_relations(spark, tables_dir).withColumn("table", F.lit("relationships")), allowMissingColumns=True)
 
 
 def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,8 +58,10 @@ def rename_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def graph_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The graph's vertex table (tagged persons); building the graph changes no row."""
-    return _graph(spark, tables_dir).vertices
+    """The graph's vertices and edges, told apart by ``kind``; building the graph changes no row."""
+    graph = _graph(spark, tables_dir)
+    vertices = graph.vertices.withColumn("kind", F.lit("vertex"))
+    return vertices.unionByName(graph.edges.withColumn("kind", F.lit("edge")), allowMissingColumns=True)
 
 
 def vertex_documents_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,7 +138,14 @@ def partition_key_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 TAG_ENTITY_SQL = "SELECT *, 'person' AS entity FROM people"
 RENAME_ENDPOINTS_SQL = "SELECT fromid AS src, toid AS dst, relationtype, since FROM relationships"
-PARQUET_SCAN_SQL = "SELECT * FROM relationships"
+PARQUET_SCAN_SQL = """
+SELECT *, 'people' AS "table", NULL AS fromid, NULL AS toid, NULL AS relationtype, NULL AS since FROM people
+UNION ALL SELECT NULL, NULL, NULL, NULL, 'relationships', fromid, toid, relationtype, since FROM relationships
+"""
+GRAPH_BUILD_SQL = """
+SELECT *, 'person' AS entity, 'vertex' AS kind, NULL AS src, NULL AS dst, NULL AS relationtype, NULL AS since FROM people
+UNION ALL SELECT NULL, NULL, NULL, NULL, NULL, 'edge', fromid, toid, relationtype, since FROM relationships
+"""
 PARQUET_SINK_SQL = "SELECT * FROM people"
 VERTEX_DOCUMENTS_SQL = "SELECT url_encode(id) AS id, 'person' AS label, url_encode(name) AS name FROM people"
 EDGE_DOCUMENTS_SQL = """

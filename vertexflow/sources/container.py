@@ -15,7 +15,8 @@ rebalance rows by bucket, and AQE splits a hot bucket over several tasks.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ class Container:
     schema: StructType
     partition_key: str | None = None
     buckets: int = DEFAULT_BUCKETS
+    #: Buckets that still lie in the folder of an earlier snapshot; all others lie in ``path``.
+    elsewhere: dict[int, str] = field(default_factory=dict)
 
     def bucket_of(self, key_value) -> "F.Column":
         return F.pmod(F.xxhash64(F.lit(key_value).cast("string")), F.lit(self.buckets))
@@ -45,7 +48,7 @@ def _layout_versions(spark: SparkSession, path: str) -> list[str]:
 
 def _write_layout(spark: SparkSession, c: Container) -> None:
     """Add a layout record; records are versioned and never rewritten."""
-    layout = {"schema": json.loads(c.schema.json()), "partition_key": c.partition_key, "buckets": c.buckets}
+    layout = {"schema": json.loads(c.schema.json()), "partition_key": c.partition_key, "buckets": c.buckets, "elsewhere": c.elsewhere}
     version = len(_layout_versions(spark, c.path))
     write_small_file(spark, f"{c.path}/{LAYOUT_DIR}/v={version:06d}/layout.json", json.dumps(layout))
 
@@ -61,6 +64,7 @@ def open_container(spark: SparkSession, path: str) -> Container:
         schema=StructType.fromJson(layout["schema"]),
         partition_key=layout["partition_key"],
         buckets=int(layout["buckets"]),
+        elsewhere={int(b): p for b, p in layout.get("elsewhere", {}).items()},
     )
 
 
@@ -93,6 +97,11 @@ def _merged_schema(a: StructType, b: StructType) -> StructType:
     return out
 
 
+def bucket_column(c: Container) -> "F.Column":
+    """The bucket of a document, from its partition key."""
+    return F.pmod(F.xxhash64(F.col(c.partition_key).cast("string")), F.lit(c.buckets))
+
+
 def _to_layout(c: Container, docs: DataFrame) -> DataFrame:
     """Add the bucket column and group rows by bucket for the write.
 
@@ -102,8 +111,7 @@ def _to_layout(c: Container, docs: DataFrame) -> DataFrame:
     """
     if not c.partition_key:
         return docs
-    bucket = F.pmod(F.xxhash64(F.col(c.partition_key).cast("string")), F.lit(c.buckets))
-    return docs.withColumn(BUCKET_COLUMN, bucket).hint("rebalance", BUCKET_COLUMN)
+    return docs.withColumn(BUCKET_COLUMN, bucket_column(c)).hint("rebalance", BUCKET_COLUMN)
 
 
 def append_documents(spark: SparkSession, c: Container, docs: DataFrame) -> Container:
@@ -141,7 +149,34 @@ def write_snapshot(spark: SparkSession, like: Container, path: str, docs: DataFr
     return c
 
 
+def rewrite_buckets(spark: SparkSession, current: Container, path: str, docs: DataFrame, buckets: set[int]) -> Container:
+    """A new snapshot at ``path`` in which the given buckets hold their part of ``docs``.
+
+    All other buckets stay where they are, and the snapshot's layout record says where that is. Documents
+    of ``docs`` in other buckets are not written.
+    """
+    if not current.partition_key:
+        raise ValueError("container has no partition key")
+    if path_exists(spark, path):
+        raise FileExistsError(f"{path} already exists; snapshots go to new paths")
+    kept = {b: current.elsewhere.get(b, current.path) for b in range(current.buckets) if b not in buckets}
+    c = replace(current, path=path, elsewhere=kept)
+    wanted = docs.filter(bucket_column(c).isin(*buckets)).select(*c.schema.fieldNames())
+    _to_layout(c, wanted).write.option("compression", "snappy").partitionBy(BUCKET_COLUMN).parquet(path)
+    _write_layout(spark, c)
+    return c
+
+
 def _scan(spark: SparkSession, c: Container) -> DataFrame:
+    """All documents with their bucket; one scan for each folder that holds some of the buckets."""
+    if not c.elsewhere:
+        return _scan_folder(spark, c)
+    homes = {p: [b for b, home in c.elsewhere.items() if home == p] for p in c.elsewhere.values()}
+    parts = [_scan_folder(spark, replace(c, path=p)).filter(F.col(BUCKET_COLUMN).isin(*b)) for p, b in homes.items()]
+    return reduce(DataFrame.union, parts, _scan_folder(spark, c))
+
+
+def _scan_folder(spark: SparkSession, c: Container) -> DataFrame:
     schema = c.schema
     if c.partition_key:
         schema = StructType(list(schema.fields)).add(BUCKET_COLUMN, IntegerType(), True)

@@ -48,6 +48,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def numbered_folders(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The folders ``<root>/<name>-000001``, ``-000002`` and so on, in order."""
+    return [f"{root.rstrip('/')}/{d}" for d in list_dirs(spark, root) if d.startswith(f"{name}-") and d[len(name) + 1 :].isdigit()]
+
+
+def next_folder(spark: SparkSession, root: str, name: str) -> str:
+    """The first unused of these folders, for a job that starts afresh beside what earlier runs left."""
+    used = numbered_folders(spark, root, name)
+    return f"{root.rstrip('/')}/{name}-{int(used[-1].rsplit('-', 1)[1]) + 1 if used else 1:06d}"
+
+
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file (metadata, never table data); fails if it exists."""
     fs, p = _fs(spark, path)
