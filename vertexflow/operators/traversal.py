@@ -138,7 +138,8 @@ def connected_components(spark: SparkSession, vertex_ids: DataFrame, edges: Data
 def _large_star(e: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the smallest id in u's closed neighbourhood."""
     both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    # Dealt once more by u, the minima are a shuffled side of their own, and Spark can split a hub's rows in the join.
+    m = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")).repartition("u")
     out = both.filter(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     return out.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).distinct()
 
@@ -146,7 +147,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
     # rows are (u, v) with u < v: v is the larger end, u one of v's smaller neighbours
-    m = e.groupBy("v").agg(F.min("u").alias("m"))
+    m = e.groupBy("v").agg(F.min("u").alias("m")).repartition("v")
     joined = e.join(m, "v")
     moved = joined.select(F.col("u").alias("a"), F.col("m").alias("b"))
     own = m.select(F.col("v").alias("a"), F.col("m").alias("b"))
