@@ -69,6 +69,14 @@ def test_language_of_held_out_texts(spark, documents, draw):
     assert found[240].score == 0 and found[243].lang_pred == "cc"
 
 
+def test_held_out_texts_do_not_change_the_language_model(spark, documents, draw):
+    langs = ["aa", "bb"] * 40
+    texts = [_prose(draw, ["la", "ti"] if x == "aa" else ["sch", "ung"], 15) for x in langs]
+    other = texts[:60] + ["quite different words", None] * 10
+    one, two = (fit_language(documents(t, langs), F.col("doc_id") < 60) for t in (texts, other))
+    assert (one.weights == two.weights).all() and (one.bias == two.bias).all()
+
+
 def test_language_without_teachers(spark, documents):
     docs = documents(["some text"])
     assert identify_language(docs, fit_language(docs, F.lit(False))).first().lang_pred == UNDETERMINED

@@ -51,7 +51,7 @@ def _text_features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _document_frequencies(texts: DataFrame) -> np.ndarray:
-    """How many documents contain each feature, counted over all of them."""
+    """How many of the texts contain each feature."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << _BITS, np.int64)
@@ -63,9 +63,9 @@ def _document_frequencies(texts: DataFrame) -> np.ndarray:
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["feature", "n"])
 
-    total = texts.select("text").mapInArrow(run, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
+    total = texts.select("text").mapInArrow(run, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << _BITS)
-    counts[total["feature"].to_numpy(int)] = total["n"]
+    counts[total["feature"].to_numpy()] = total["n"].to_numpy()
     return counts
 
 
@@ -135,12 +135,12 @@ def fit_language(docs: DataFrame, learn_from: Column, rows_per_language: int = 8
     """Learn the languages named in ``docs`` (``doc_id``, ``text``, ``lang``).
 
     ``learn_from`` says which rows may teach; about ``rows_per_language`` of each value of
-    ``lang`` among them are used. N-gram frequencies are counted over all texts. If no row
+    ``lang`` among them are used. N-gram frequencies are counted over the texts of all rows that may teach. If no row
     teaches, the model calls every text ``und``.
     """
     use_small_batches(docs.sparkSession)
-    texts = docs.select("doc_id", "text", "lang").filter("text is not null")
-    known = bounded_sample(texts.filter(learn_from & F.col("lang").isNotNull()), "doc_id", "lang", rows_per_language)
+    texts = docs.select("doc_id", "text", "lang").filter(F.col("text").isNotNull() & learn_from)
+    known = bounded_sample(texts.filter("lang is not null"), "doc_id", "lang", rows_per_language)
     langs, ends, features, shares = _sample_rows(known)
     if not langs:
         return LanguageModel([], np.zeros((1 << _BITS, 0), np.float32), np.zeros(0))
