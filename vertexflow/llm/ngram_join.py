@@ -27,10 +27,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vertexflow.llm.tables import stored, use_small_batches
+from vertexflow.llm.tables import bit_table, may_hold, stored, use_small_batches
 from vertexflow.llm.words import batches_of_ngram_sets, mix, odd_constants
 from vertexflow.operators.traversal import connected_components
 
@@ -39,16 +40,16 @@ _FREQUENCY_BITS = 22
 #: N-grams at least 2 to this power times seen repeated count as crowded.
 _CROWDED = 5
 _COUNTED_AT_ONCE = 4_000_000
-_FILTER_BITS = 24
+_NAMING_STEPS = 2
 
 
 def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
-def _list_column(arrays: list[np.ndarray], kind: type = np.int64) -> pa.Array:
+def _list_column(arrays: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*arrays, np.empty(0, kind)])))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*arrays, np.empty(0, np.int64)])))
 
 
 def _repeated(sets: list[np.ndarray]) -> np.ndarray:
@@ -102,14 +103,23 @@ def _profiles(docs: DataFrame, n: int) -> DataFrame:
     )
 
 
-def _frequency_classes(profiles: DataFrame) -> np.ndarray:
-    """A table of 2^22 bytes: the order of magnitude of how often n-grams of a bucket repeat."""
-    seen = (
+def _frequency_classes(spark: SparkSession, profiles: DataFrame) -> np.ndarray:
+    """A table of 2^22 bytes: the order of magnitude of how often n-grams of a bucket repeat.
+
+    What an average bucket repeats counts once. In a large corpus every bucket holds some repeated
+    n-grams, and only one that stands out holds a crowded one.
+    """
+    repeats = stored(
+        spark,
         profiles.select(F.explode("repeated").alias("r"))
         .groupBy(F.shiftright("r", 32).cast("int").alias("bucket"))
-        .agg(F.sum(F.col("r").bitwiseAND(F.lit(0xFFFFFFFF))).alias("n"))
-        .select("bucket", F.floor(F.log2("n")).cast("byte").alias("magnitude"))
-        .toPandas()
+        .agg(F.sum(F.col("r").bitwiseAND(F.lit(0xFFFFFFFF))).alias("n")),
+        "ngram-repeats",
+    )
+    average = (repeats.agg(F.sum("n")).first()[0] or 0) / (1 << _FREQUENCY_BITS)
+    seen = (
+        repeats.select("bucket", F.floor(F.log2(F.greatest(F.col("n") / (1 + average), F.lit(1.0)))).cast("byte").alias("magnitude"))
+        .toArrow()
     )
     table = np.zeros(1 << _FREQUENCY_BITS, np.uint8)
     table[seen["bucket"].to_numpy()] = seen["magnitude"].to_numpy()
@@ -117,11 +127,7 @@ def _frequency_classes(profiles: DataFrame) -> np.ndarray:
 
 
 def _first_columns(docs: DataFrame, n: int, classes: np.ndarray, t: Fraction) -> DataFrame:
-    """Per document the first columns of its set in the global order, just enough to meet any partner.
-
-    Half of each hash is kept. Two n-grams that agree in it raise a count of common
-    columns, never lower it, so the bounds drawn from the counts still hold.
-    """
+    """Per document the first columns of its set in the global order, just enough to meet any partner."""
     shared = docs.sparkSession.sparkContext.broadcast(classes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,29 +141,16 @@ def _first_columns(docs: DataFrame, n: int, classes: np.ndarray, t: Fraction) ->
                     seen = magnitude[s >> shift]
                     order = np.argsort(seen, kind="stable")[:first]
                     crowded.append(int((seen[order] >= _CROWDED).sum()))
-                    kept.append((s[order] >> np.uint64(32)).astype(np.uint32).view(np.int32))
+                    kept.append(_signed(s[order]))
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.slice(row, len(sets)).cast(pa.int64()), pa.array([*map(len, sets)], pa.int64()),
-                        _list_column(kept, np.int32), pa.array(crowded, pa.int32()),
+                        _list_column(kept), pa.array(crowded, pa.int32()),
                     ],
                     names=["doc_id", "n_shingles", "grams", "crowded"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, grams array<int>, crowded int")
-
-
-def _id_filter(ids: DataFrame) -> np.ndarray:
-    """A bit table of fixed size (2 MB) in which the bit of every id in ``ids`` is set."""
-    words = (
-        ids.select(F.pmod("doc_id", F.lit(1 << _FILTER_BITS)).alias("bit"))
-        .groupBy(F.expr("int(bit div 32)").alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 32)))").alias("bits"))
-        .toPandas()
-    )
-    table = np.zeros(1 << (_FILTER_BITS - 5), np.uint32)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
-    return table
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, grams array<long>, crowded int")
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, n: int, t: Fraction) -> DataFrame:
@@ -167,14 +160,14 @@ def _linked(docs: DataFrame, pairs: DataFrame, n: int, t: Fraction) -> DataFrame
     through; what it lets through by mistake finds no partner in the join.
     """
     wanted = docs.sparkSession.sparkContext.broadcast(
-        _id_filter(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+        bit_table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            bit = ids % (1 << _FILTER_BITS)
-            batch = batch.filter(pa.array((wanted.value[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 == 1))
+            batch = batch.filter(pc.is_valid(batch.column(0)))
+            ids = batch.column(0).cast(pa.int64()).to_numpy(zero_copy_only=False).view(np.uint64)
+            batch = batch.filter(pa.array(may_hold(wanted.value, ids)))
             for row, sets in batches_of_ngram_sets(batch.column(1), n):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(sets)).cast(pa.int64()), _list_column([_signed(s) for s in sets])],
@@ -199,16 +192,17 @@ def ngram_jaccard_components(
     ``component_id`` is the smallest id reachable over links. Documents with null,
     empty or blank text have no n-grams and stay alone; one of fewer than ``n``
     words has its whole word sequence as its only n-gram. Repeated rows of one id
-    are returned as often as they come. Other columns of ``docs`` are not read.
+    are returned as often as they come. A row without id belongs to the group of its exact copies, or to none. Other columns of ``docs`` are not read.
     """
     use_small_batches(spark)
     docs = docs.select("doc_id", "text")
     profiles = stored(spark, _profiles(docs, n), "ngram-profiles")
-    own = profiles.filter("doc_id is not null").select("doc_id", "n_shingles", "sum1", "sum2", "sketches")
+    own = profiles.filter("n_shingles is not null").select("doc_id", "n_shingles", "sum1", "sum2", "sketches")
     equal = ["n_shingles", "sum1", "sum2"]
     classes = stored(
         spark,
-        own.filter("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("class_id"), F.first("sketches").alias("sketches")),
+        own.filter("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("class_id"), F.first("sketches").alias("sketches"))
+        .filter("class_id is not null"),
         "ngram-classes",
     )
 
@@ -223,18 +217,17 @@ def ngram_jaccard_components(
     star_links = stored(spark, _linked(docs, stored(spark, stars, "ngram-stars"), n, threshold), "ngram-star-links")
     first = stored(
         spark,
-        _first_columns(docs, n, _frequency_classes(profiles), threshold)
+        _first_columns(docs, n, _frequency_classes(spark, profiles), threshold)
         .join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi"),
         "ngram-first-columns",
     )
     met = stored(spark, _crowd_product(first, threshold), "ngram-crowds")
     star_links = star_links.unionByName(stored(spark, _linked(docs, met, n, threshold), "ngram-crowd-links"))
-    sizes = classes.select("class_id", "n_shingles")
-    groups = _components(spark, sizes, star_links)
-    joined = first.join(groups.select(F.col("class_id").alias("doc_id"), "component_id"), "doc_id")
+    groups = _known_groups(stored(spark, star_links, "ngram-known-links"))
+    joined = first.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     candidates = stored(spark, _block_product(stored(spark, joined, "ngram-joined"), threshold), "ngram-candidates")
     links = stored(spark, _linked(docs, candidates, n, threshold), "ngram-links")
-    merged = _components(spark, sizes, star_links.unionByName(links))
+    merged = _components(spark, classes.select("class_id", "n_shingles"), star_links.unionByName(links))
 
     named = classes.drop("sketches").join(merged.select("class_id", "component_id"), "class_id")
     return own.join(named, equal, "left").select(
@@ -242,6 +235,22 @@ def ngram_jaccard_components(
     )
 
 
+def _known_groups(links: DataFrame) -> DataFrame:
+    """``(doc_id, component_id)`` for linked documents: the smallest id within a few links.
+
+    Documents of one group are joined, so their pairs need not be looked for. Links lead from
+    hubs to many documents each, so a few steps name nearly all of a group alike; where they do not,
+    some pairs are compared needlessly.
+    """
+    names = links.groupBy(F.col("b").alias("doc_id")).agg(F.min("a").alias("component_id"))
+    for _ in range(_NAMING_STEPS):
+        named = links.join(names.withColumnRenamed("doc_id", "b"), "b")
+        hubs = named.groupBy("a").agg(F.min(F.least("a", "component_id")).alias("name")).repartition("a")
+        both = links.join(hubs, "a").select(F.inline(F.array(F.struct(F.col("b").alias("doc_id"), "name"), F.struct(F.col("a").alias("doc_id"), "name"))))
+        names = both.groupBy("doc_id").agg(F.min("name").alias("component_id"))
+    return names
+
+
 def _components(spark: SparkSession, classes: DataFrame, links: DataFrame) -> DataFrame:
     """``classes`` with the smallest class id reachable over ``links``; only linked classes enter the iteration."""
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vertexflow.config import new_run_dir
 
@@ -34,6 +35,37 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Least and greatest size of a bit table, as powers of 2: 8 kB and 16 MB.
+_TABLE_BITS = (16, 27)
+
+
+def bit_table(ids: DataFrame) -> np.ndarray:
+    """A table in which two bits of every value in the long column ``id`` are set.
+
+    It has 16 bits for each id, and 16 MB at most. Then it lets through more ids that it was not given.
+    """
+    size = min(max((16 * ids.count() + 1).bit_length(), _TABLE_BITS[0]), _TABLE_BITS[1])
+    halves = ids.select(F.explode(F.array("id", F.shiftrightunsigned("id", 32))).alias("half"))
+    words = (
+        halves.select(F.col("half").bitwiseAND(F.lit((1 << size) - 1)).alias("bit"))
+        .groupBy(F.shiftright("bit", 5).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(bit & 31)))").alias("bits"))
+        .toArrow()
+    )
+    table = np.zeros(1 << (size - 5), np.uint32)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
+    return table
+
+
+def may_hold(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which of the unsigned ``ids`` may be in a bit table; those that are in it always may."""
+    found = np.ones(len(ids), bool)
+    for half in (ids, ids >> np.uint64(32)):
+        bit = half & np.uint64(32 * len(table) - 1)
+        found &= (table[bit >> np.uint64(5)] >> (bit & np.uint64(31)).astype(np.uint32)) & 1 == 1
+    return found
+
+
 def rows_where(docs: DataFrame, model: object, keep: Callable[[object, pa.Array], np.ndarray]) -> DataFrame:
     """The rows of ``docs`` whose ``text`` is kept, with all their columns and without a shuffle.
 
