@@ -161,3 +161,9 @@ def test_short_items_are_found(spark, documents):
                 texts.append(" ".join(["before", *("x" if k in places else w for k, w in enumerate(words)), "after"]))
     benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()] + [(99, "")], "item_id long, text string")
     assert {tuple(r) for r in find_benchmark_passages(spark, documents([*texts, ""]), benchmark).collect()} == expected
+
+
+def test_a_long_text_of_one_word(spark, documents):
+    benchmark = spark.createDataFrame([(1, "so " * 13)], "item_id long, text string")
+    found = find_benchmark_passages(spark, documents(["so " * 300_000, "so so"]), benchmark).collect()
+    assert [tuple(r) for r in found] == [(0, 1, 13)]

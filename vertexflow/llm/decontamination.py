@@ -1,21 +1,51 @@
-"""Find benchmark passages in documents by runs of equal words, with single words changed or not.
+"""Find benchmark passages in documents by spaced seeds, with single words changed or not.
 
-If a passage may have c words changed, its other words form at most c + 1 runs, so one run
-has at least its share of the passage's length. Runs of that length in the benchmark and in
-the documents are joined on their hashes, which misses no passage that counts. Around each
-hit the two texts are laid side by side, and the passage counts if nearly all words there
-are equal.
+A spaced seed (Ma, Tromp and Li, "PatternHunter", Bioinformatics 2002) hashes only the words that a fixed
+mask keeps, so a changed word in one of its gaps does no harm. Masks are chosen so that, wherever the
+changed words of a passage stand, the mask fits between them somewhere. Seeds of the benchmark and of
+the documents are joined on their hashes. Around each hit the words of both texts are compared place by
+place, and the passage counts if nearly all of them are equal.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vertexflow.llm.tables import stored
 
-#: Benchmark runs up to this number are sent to every executor (about 40 bytes each).
-_BROADCAST_ROWS = 500_000
+#: Up to this many words, the best mask is found by trying all.
+_LONGEST_TRIED = 14
+
+
+@lru_cache
+def covering_mask(width: int, changed: int) -> tuple[tuple[int, ...], int]:
+    """The places that a mask keeps, and the least number of its hits among ``width`` words with ``changed`` changed.
+
+    Of all masks that always hit, it is one that keeps most words; of these, one that hits most often.
+    Over ``_LONGEST_TRIED`` words it is a run: changed words leave a run of that length somewhere.
+    """
+    run = width // (changed + 1)
+    best = tuple(range(run)), width + 1 - run * (changed + 1)
+    if width > _LONGEST_TRIED or changed == 0:
+        return best
+    placements = [sum(1 << p for p in places) for places in combinations(range(width), changed)]
+    for kept in range(width - changed, run - 1, -1):
+        for rest in combinations(range(1, width), kept - 1):
+            shifted = [sum(1 << p for p in (0, *rest)) << by for by in range(width - max(rest, default=0))]
+            hits = len(shifted)
+            for placement in placements:
+                hits = min(hits, sum(not m & placement for m in shifted))
+                if not hits or (len(best[0]) == kept and hits <= best[1]):
+                    break
+            else:
+                best = (0, *rest), hits
+        if len(best[0]) == kept:
+            break
+    return best
 
 
 def text_words(text: Column) -> Column:
@@ -23,21 +53,21 @@ def text_words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
-def _runs(rows: DataFrame, lengths: list[int], *ids: str) -> DataFrame:
-    """``ids``, ``at``, ``length`` and ``seed`` (a hash) for the run of each length from every word of ``words``.
+def _seeds(rows: DataFrame, masks: list[tuple[int, ...]], *columns: str) -> DataFrame:
+    """``columns``, ``at``, ``mask`` (its number) and ``seed`` for every mask laid on ``words`` from every place on.
 
-    Runs cut short by the end of the text are among them.
+    Seeds that reach over the end of the text are among them.
     """
 
-    def hashed(length: int) -> Column:
-        return F.transform("words", lambda _, at: F.xxhash64(F.lit(length), *[F.get("words", at + k) for k in range(length)]))
+    def hashed(number: int, mask: tuple[int, ...]) -> Column:
+        return F.transform("words", lambda _, at: F.xxhash64(F.lit(number), *[F.get("words", at + k) for k in mask]))
 
-    return (
-        rows.select(*ids, F.size("words").alias("n"), F.posexplode(F.concat(*map(hashed, lengths))).alias("place", "seed"))
-        .select(
-            *ids, (F.col("place") % F.col("n")).alias("at"),
-            F.get(F.array(*map(F.lit, lengths)), F.floor(F.col("place") / F.col("n")).cast("int")).alias("length"), "seed",
-        )
+    # The size is taken before the seeds become rows, so that no row carries the words of its text. An outer
+    # explode adds no filter on the seeds, which would split the text again for every word.
+    seeds = F.concat(*[hashed(i, m) for i, m in enumerate(masks)])
+    sized = rows.select(*columns, F.size("words").alias("n"), seeds.alias("seeds"))
+    return sized.select(*columns, "n", F.posexplode_outer("seeds").alias("place", "seed")).select(
+        *columns, (F.col("place") % F.col("n")).alias("at"), F.floor(F.col("place") / F.col("n")).cast("int").alias("mask"), "seed"
     )
 
 
@@ -54,57 +84,48 @@ def find_benchmark_passages(
     it unchanged. Null texts and texts without words match nothing; repeated rows change nothing.
     """
     width = F.least(F.size("words"), F.lit(least_words))
-    changed = width - F.ceil(F.lit(equal_share) * width)
     items = stored(
         spark,
         benchmark.filter("text is not null").select("item_id", text_words(F.col("text")).alias("words")).distinct()
         .filter(F.get("words", F.lit(0)) != "")
-        .withColumn("run", F.floor(width / (changed + 1)).cast("int"))
-        # Every changed word spoils at most as many runs as a run has words.
-        .withColumn("least_hits", width + 1 - F.col("run") * (changed + 1)),
+        .withColumns({"width": width, "changed": (width - F.ceil(F.lit(equal_share) * width)).cast("int")}),
         "benchmark-words",
     )
-    texts = docs.select("doc_id", text_words(F.col("text")).alias("words"))
-    lengths = sorted(r.run for r in items.select("run").distinct().collect()) or [1]
+    kinds = sorted((r.width, r.changed) for r in items.select("width", "changed").distinct().collect())
+    chosen = [covering_mask(*k) for k in kinds] or [((0,), 1)]
+    masks = sorted({mask for mask, _ in chosen})
+    of_kind = spark.createDataFrame(
+        [(*k, masks.index(mask), max(mask), hits) for k, (mask, hits) in zip(kinds, chosen)],
+        "width int, changed int, own_mask int, reach int, least_hits int",
+    )
     wanted = stored(
         spark,
-        _runs(items.withColumn("last", F.size("words") - F.col("run")), lengths, "item_id", "run", "last", "least_hits")
-        .filter("length = run and at <= last")
+        _seeds(items.join(F.broadcast(of_kind), ["width", "changed"]).withColumn("last", F.size("words") - 1 - F.col("reach")), masks, "item_id", "own_mask", "last", "least_hits")
+        .filter("mask = own_mask and at <= last")
         .groupBy("item_id", F.col("at").alias("item_at"), "seed").agg(F.min("least_hits").alias("least_hits")),
-        "benchmark-runs",
+        "benchmark-seeds",
     )
-    if wanted.count() <= _BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
+    texts = docs.select("doc_id", text_words(F.col("text")).alias("words"))
     hits = (
-        _runs(texts, lengths, "doc_id").join(wanted, "seed")
+        _seeds(texts, masks, "doc_id").join(wanted, "seed")
         .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(F.count("*").alias("hits"), F.min("least_hits").alias("least_hits")).filter("hits >= least_hits")
-        .groupBy("doc_id", "item_id").agg(F.collect_list("shift").alias("shifts"))
+        .select("doc_id", "item_id", "shift")
     )
     hits = stored(spark, hits, "benchmark-hits")
 
-    def equal_at(shift: Column) -> Column:
-        return F.transform(
-            "words",
-            lambda word, k: F.when(
-                (k + shift >= 0) & (F.get("text_words", F.greatest(k + shift, F.lit(0))) == word), 1
-            ).otherwise(0),
-        )
-
-    aligned = (
-        hits.join(texts.withColumnRenamed("words", "text_words"), "doc_id")
-        .join(items.select("item_id", "words"), "item_id")
-        .select("doc_id", "item_id", F.explode(F.transform("shifts", equal_at)).alias("equal"))
+    item_words = items.select("item_id", "width", F.posexplode("words").alias("k", "word"))
+    hit_texts = texts.join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
+    text_places = hit_texts.select("doc_id", F.posexplode("words").alias("place", "word"))
+    equal = (
+        hits.join(item_words, "item_id").withColumn("place", F.col("shift") + F.col("k"))
+        .join(text_places, ["doc_id", "place", "word"])
+        .groupBy("doc_id", "item_id", "shift", "width").agg(F.collect_set("k").alias("equal"))
     )
-    width = F.least(F.size("equal"), F.lit(least_words))
-
-    def total(flags: Column) -> Column:
-        return F.aggregate(flags, F.lit(0), lambda a, b: a + b)
-
-    best = F.array_max(
-        F.transform(F.sequence(F.lit(1), F.size("equal") - width + 1), lambda at: total(F.slice("equal", at, width)))
+    in_passage = F.transform(
+        "equal", lambda start: F.size(F.filter("equal", lambda k: (k >= start) & (k < start + F.col("width"))))
     )
     return (
-        aligned.filter(best >= F.lit(equal_share) * width)
-        .groupBy("doc_id", "item_id").agg(F.max(total(F.col("equal"))).alias("equal_words"))
+        equal.filter(F.array_max(in_passage) >= F.lit(equal_share) * F.col("width"))
+        .groupBy("doc_id", "item_id").agg(F.max(F.size("equal")).alias("equal_words"))
     )
