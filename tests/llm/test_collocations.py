@@ -5,7 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from vertexflow.llm import words
+import numpy as np
+import pyarrow as pa
+
+from vertexflow.llm import collocations, words
 from vertexflow.llm.collocations import mine_collocations
 
 
@@ -53,22 +56,18 @@ def test_equals_plain_counts(spark):
         assert got == plain(TEXTS, least, top)
 
 
-def test_phrases_go_on_where_a_long_text_is_read_in_parts(spark, monkeypatch):
-    from vertexflow.llm import collocations
-
-    import pyarrow as pa
-
+def test_pieces_go_on_where_a_long_text_is_read_in_parts(monkeypatch):
     text = "one two three. four " * 40 + "," * 50 + " five" * 30
     batch = pa.RecordBatch.from_pydict({"lang": ["en", "en"], "text": [text, "one two"]})
-    whole = [r for b in collocations._word_relation(iter([batch])) for r in b.to_pylist()]
-    monkeypatch.setattr(words, "CHUNK_BYTES", 33)
-    parts = [r for b in collocations._word_relation(iter([batch])) for r in b.to_pylist()]
 
-    def pieces(rows):
-        ids = [i for r in rows for i in r["occurrences"] or ()]
-        return [p for p in " ".join(map(str, ids)).split(" 0") if p.strip()]
+    def pieces():
+        ids = np.concatenate([p.occurrences for p in collocations._read_words(iter([batch]))]).tolist()
+        return [p.split() for p in f" {' '.join(map(str, ids))} ".replace(" 0", " .").split(".") if p.strip()]
 
-    assert pieces(whole) == pieces(parts)
+    whole = pieces()
+    assert [*map(len, whole)] == [3] + 39 * [4] + [1, 30, 2]
+    monkeypatch.setattr(words, "CHUNK_BYTES", 33)
+    assert pieces() == whole
 
 
 def test_no_documents(spark):

@@ -11,26 +11,30 @@ the role of a transaction:
    make up one longer phrase.
 4. Occurrences are counted by phrase, and steps 2 to 4 repeat for the next length.
 
-A relation is stored in the order of the text: one list of phrase ids, where 0 ends a
-piece and stands for what was taken out. Its merge join is thus a comparison of
-neighbours, and no occurrence is ever shuffled; only counts are. The semi-join
-goes through a bit table of at most 8 MB. Ids that it lets through by mistake are counted and
-then dropped, so its size changes the work and never the result.
+A relation is stored in the order of the text: lists of phrase ids, in which 0 ends a piece
+and stands for what was taken out. Its merge join is thus a comparison of neighbours, and no
+occurrence is ever shuffled; only counts are. Each length reads the relation before it twice: once
+to count, and once to store the occurrences of what proved frequent.
 
+The semi-join goes through a bit table of at most 16 MB. Ids that it lets through by mistake have no count
+among the frequent ones and drop out in the end, so its size changes the work and never the result.
 Phrases have 64-bit ids, drawn from the ids of their words; a word's id also depends on its language.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vertexflow.llm.tables import stored, use_small_batches
+from vertexflow.llm.tables import bit_table, may_hold, stored, use_small_batches
 from vertexflow.llm.words import batches_of_bytes, byte_codes, hash_words, mix, odd_constants
 
 #: Characters that end a piece of text, and those that only part words.
@@ -39,149 +43,196 @@ GAPS = " \t"
 NO_LANGUAGE = "und"
 
 _COUNTED_AT_ONCE = 2_000_000
-_WORDS_AT_ONCE = 200_000
-_PLACES_PER_ROW = 8192
-_FILTER_BITS = range(16, 27)
+_PLACES_PER_ROW = 1024
 
 _CODES = byte_codes()
 _CODES[[ord(c) for c in PIECE_ENDS + GAPS]] = 0
 _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[[ord(c) for c in PIECE_ENDS]] = True
 _JOIN = odd_constants(2, 31)
+_ONE, _NONE = np.uint64(1), np.uint64(0)
 
 
 def _language_code(lang: str) -> int:
     return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest())
 
 
-def _totals(ids: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    found, at = np.unique(np.concatenate([*ids, np.empty(0, np.uint64)]), return_inverse=True)
-    n = np.zeros(len(found), np.int64)
-    np.add.at(n, at, np.concatenate([*counts, np.empty(0, np.int64)]))
-    return found, n
-
-
 def _long(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
-def _relation(ids: np.ndarray, schema: pa.Schema) -> pa.RecordBatch:
-    """Rows that hold occurrences; their other columns are null. Every row ends with a 0, so no piece is cut."""
+def _rows(schema: pa.Schema, **columns: pa.Array) -> pa.RecordBatch:
+    """Rows of ``schema`` with the given columns; all others are null."""
+    n = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in schema], schema=schema)
+
+
+def _relation(ids: np.ndarray) -> pa.Array:
+    """A list column of occurrences. Every list ends with a 0, so no piece is cut."""
     breaks = np.flatnonzero(ids == 0)
     cuts = np.unique(breaks[np.searchsorted(breaks, np.arange(_PLACES_PER_ROW, len(ids) - 1, _PLACES_PER_ROW))] + 1)
     ends = np.unique(np.r_[0, cuts, len(ids)]).astype(np.int32)
-    column = pa.ListArray.from_arrays(pa.array(ends), _long(ids))
-    return pa.RecordBatch.from_arrays([column, *(pa.nulls(len(column), f.type) for f in list(schema)[1:])], schema=schema)
+    return pa.ListArray.from_arrays(pa.array(ends), _long(ids))
 
 
-def _counts(columns: list[pa.Array], schema: pa.Schema) -> pa.RecordBatch:
-    """Rows that hold counts; they have no occurrences."""
-    return pa.RecordBatch.from_arrays([pa.nulls(len(columns[0]), schema.field(0).type), *columns], schema=schema)
+class _Counter:
+    """Counts ids, and gives the counts out as rows whenever many have gathered."""
 
+    schema = pa.schema([("id", pa.int64()), ("n", pa.int64())])
 
-_OCCURRENCES = pa.field("occurrences", pa.list_(pa.int64()))
-_WORDS = pa.schema([_OCCURRENCES, ("id", pa.int64()), ("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())])
-_PHRASES = pa.schema([_OCCURRENCES, ("id", pa.int64()), ("first", pa.int64()), ("rest", pa.int64()), ("n", pa.int64())])
+    def __init__(self) -> None:
+        self.ids, self.counts, self.size = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
 
+    def add(self, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+        found, n = np.unique(ids, return_counts=True)
+        self.ids.append(found)
+        self.counts.append(n)
+        self.size += len(found)
+        if self.size > _COUNTED_AT_ONCE:
+            yield self.rows()
 
-def _word_relation(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The occurrence relation of all words of ``(lang, text)`` rows, and the words' counts."""
-    known: dict[int, tuple[str, str]] = {}
-    ids: list[np.ndarray] = []
-    counts: list[np.ndarray] = []
+    def rows(self) -> pa.RecordBatch:
+        found, at = np.unique(np.concatenate(self.ids), return_inverse=True)
+        n = np.bincount(at, np.concatenate(self.counts), len(found)).astype(np.int64)
+        self.__init__()
+        return _rows(self.schema, id=_long(found), n=pa.array(n))
 
-    def counted() -> pa.RecordBatch:
-        found, n = _totals(ids, counts)
-        named = [known[i] for i in found.tolist()]
-        ids.clear(), counts.clear(), known.clear()
-        return _counts([_long(found), pa.array([w[0] for w in named], pa.string()), pa.array([w[1] for w in named], pa.string()), pa.array(n)], _WORDS)
 
+@dataclass(frozen=True)
+class _Part:
+    """The words of several texts, or of a part of a long one, which goes on if ``more`` is set."""
+
+    occurrences: np.ndarray
+    words: np.ndarray
+    #: Language and spelling of the part's k-th word.
+    name: Callable[[int], tuple[str, str]]
+    #: Number of words by language.
+    sizes: Counter[str]
+    more: bool
+
+
+def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[_Part]:
+    """The words of ``(lang, text)`` rows, about a megabyte of text at a time."""
     for batch in batches:
         langs = [NO_LANGUAGE if lang is None else lang for lang in batch.column(0).to_pylist()]
         codes = np.array([_language_code(lang) for lang in langs], np.uint64)
-        unfinished: list[np.ndarray] = []
+        goes_on = False
         for row, data, ends, more in batches_of_bytes(batch.column(1), _CODES):
             with np.errstate(over="ignore"):
                 words, starts = hash_words(data, np.r_[0, ends[:-1]], _CODES)
                 text = np.searchsorted(ends, starts, "right")
-                words = np.maximum(mix(words + codes[row + text]), np.uint64(1))
+                words = np.maximum(mix(words + codes[row + text]), _ONE)
             piece_ends = np.flatnonzero(_ENDS_PIECE[data])
             piece = np.searchsorted(piece_ends, starts)
-            new_piece = np.diff(piece, prepend=0) + np.diff(text, prepend=0 if unfinished else -1) > 0
-            places = np.arange(len(words)) + np.cumsum(new_piece)
-            relation = np.zeros(len(words) + int(new_piece.sum()) + 1, np.uint64)
-            relation[places] = words
+            new_piece = np.diff(piece, prepend=0) + np.diff(text, prepend=0 if goes_on else -1) > 0
+            occurrences = np.zeros(len(words) + int(new_piece.sum()) + 1, np.uint64)
+            occurrences[np.arange(len(words)) + np.cumsum(new_piece)] = words
             if more and (piece[-1] if len(piece) else 0) == len(piece_ends):
-                relation = relation[:-1]  # the piece goes on
-            unfinished.append(relation)
-            if not more:
-                yield _relation(np.concatenate(unfinished), _WORDS)
-                unfinished = []
-
-            found, first, n = np.unique(words, return_index=True, return_counts=True)
+                occurrences = occurrences[:-1]  # the piece goes on
             gaps = np.append(np.flatnonzero(_CODES[data] == 0), len(data))
-            for i, k in zip(found.tolist(), first.tolist()):
-                if i not in known:
-                    end = min(gaps[np.searchsorted(gaps, starts[k])], ends[text[k]])
-                    known[i] = langs[row + text[k]], data[starts[k] : end].tobytes().lower().decode()
-            ids.append(found)
-            counts.append(n)
-            if len(known) > _WORDS_AT_ONCE or len(ids) > 100:
-                yield counted()
-    yield counted()
-
-
-def _bit_table(frequent: DataFrame) -> np.ndarray:
-    """A table in which the bit of every frequent id is set: 16 bits for each id, 8 MB at most."""
-    size = int(np.clip(int(16 * frequent.count() + 1).bit_length(), _FILTER_BITS[0], _FILTER_BITS[-1]))
-    found = (
-        frequent.select(F.col("id").bitwiseAND(F.lit((1 << size) - 1)).alias("bit"))
-        .groupBy(F.shiftright("bit", 5).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit & 31)))").alias("bits"))
-        .toArrow()
-    )
-    table = np.zeros(1 << (size - 5), np.uint32)
-    table[found["word"].to_numpy()] = found["bits"].to_numpy().astype(np.uint32)
-    return table
-
-
-def _next_relation(spark: SparkSession, relation: DataFrame, frequent: DataFrame, name: str) -> DataFrame:
-    """The occurrence relation of phrases one word longer, and their counts."""
-    shared = spark.sparkContext.broadcast(_bit_table(frequent))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
-        last_bit = np.uint64(32 * len(table) - 1)
-        waiting: list[tuple[np.ndarray, ...]] = []
-
-        def counted() -> pa.RecordBatch:
-            ids, first, rest = (np.concatenate(c) for c in zip(*waiting))
-            waiting.clear()
-            found, at, n = np.unique(ids, return_index=True, return_counts=True)
-            return _counts([_long(found), _long(first[at]), _long(rest[at]), pa.array(n)], _PHRASES)
-
-        for batch in batches:
-            ids = batch.column(0).flatten().to_numpy().view(np.uint64)
-            bit = ids & last_bit
-            kept = (table[bit >> np.uint64(5)] >> (bit & np.uint64(31)).astype(np.uint32)) & 1 == 1
-            ids = np.where(kept, ids, np.uint64(0))
-            first, rest = ids, np.append(ids[1:], np.uint64(0))
-            meets = (first != 0) & (rest != 0)
-            first, rest = first[meets], rest[meets]
-            with np.errstate(over="ignore"):
-                longer = np.maximum(mix(first * _JOIN[0] + mix(rest * _JOIN[1])), np.uint64(1))
-            relation = np.zeros(len(ids), np.uint64)
-            relation[meets] = longer
-            waiting.append((longer, first, rest))
-            if sum(len(w[0]) for w in waiting) > _COUNTED_AT_ONCE:
-                yield counted()
-            needed = meets | np.r_[True, meets[:-1]]  # of several 0 in a row, one is enough
-            yield _relation(relation[needed], _PHRASES)
-        if waiting:
-            yield counted()
 
-    rows = relation.filter("occurrences is not null").select("occurrences")
-    return stored(spark, rows.mapInArrow(run, "occurrences array<long>, id long, first long, rest long, n long"), name)
+            def name(k: int) -> tuple[str, str]:
+                end = min(gaps[np.searchsorted(gaps, starts[k])], ends[text[k]])
+                return langs[row + text[k]], data[starts[k] : end].tobytes().lower().decode(errors="replace")
+
+            sizes: Counter[str] = Counter()
+            for i, n in enumerate(np.bincount(text).tolist()):
+                sizes[langs[row + i]] += n
+            yield _Part(occurrences, words, name, sizes, more)
+            goes_on = more
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counter = _Counter()
+    for part in _read_words(batches):
+        yield from counter.add(part.words)
+    yield counter.rows()
+
+
+def _only_frequent(ids: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """``ids`` with 0 in place of those that the table of frequent ids does not hold."""
+    return np.where(may_hold(table, ids) & (ids != 0), ids, _NONE)
+
+
+def _without_long_gaps(ids: np.ndarray) -> np.ndarray:
+    """Of several 0 in a row, one is enough."""
+    return ids[(ids != 0) | np.r_[True, ids[:-1] != 0]]
+
+
+_WORDS = pa.schema([
+    ("occurrences", pa.list_(pa.int64())), ("id", pa.int64()), ("lang", pa.string()), ("word", pa.string()), ("n", pa.int64()),
+])
+_PHRASES = pa.schema([("occurrences", pa.list_(pa.int64())), ("id", pa.int64()), ("first", pa.int64()), ("rest", pa.int64())])
+
+
+def _word_relation(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The occurrences of frequent words, besides rows that name these words and rows that count all words of a language."""
+    known: dict[int, tuple[str, str]] = {}
+    sizes: Counter[str] = Counter()
+    unfinished: list[np.ndarray] = []
+
+    def named() -> pa.RecordBatch:
+        rows = _rows(
+            _WORDS, id=_long(np.array([*known], np.uint64)),
+            lang=pa.array([w[0] for w in known.values()], pa.string()), word=pa.array([w[1] for w in known.values()], pa.string()),
+        )
+        known.clear()
+        return rows
+
+    for part in _read_words(batches):
+        sizes += part.sizes
+        unfinished.append(_only_frequent(part.occurrences, table))
+        if not part.more:
+            yield _rows(_WORDS, occurrences=_relation(_without_long_gaps(np.concatenate(unfinished))))
+            unfinished = []
+        found, first = np.unique(part.words, return_index=True)
+        frequent = _only_frequent(found, table) != 0
+        known |= {i: part.name(k) for i, k in zip(found[frequent].tolist(), first[frequent].tolist()) if i not in known}
+        if len(known) > _COUNTED_AT_ONCE // 10:
+            yield named()
+    yield named()
+    yield _rows(_WORDS, lang=pa.array([*sizes], pa.string()), n=pa.array([*sizes.values()], pa.int64()))
+
+
+def _pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The merge join of a relation with itself: where a phrase meets the next, the longer phrase's id, and both."""
+    first, rest = ids, np.append(ids[1:], _NONE)
+    meets = (first != 0) & (rest != 0)
+    first, rest = first[meets], rest[meets]
+    with np.errstate(over="ignore"):
+        return meets, np.maximum(mix(first * _JOIN[0] + mix(rest * _JOIN[1])), _ONE), first, rest
+
+
+def _count_longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases that are one word longer than those of a relation."""
+    counter = _Counter()
+    for batch in batches:
+        _, longer, _, _ = _pairs(batch.column(0).flatten().to_numpy().view(np.uint64))
+        yield from counter.add(longer)
+    yield counter.rows()
+
+
+def _longer_relation(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The occurrences of frequent phrases one word longer, besides rows that tell what each is made of."""
+    for batch in batches:
+        ids = batch.column(0).flatten().to_numpy().view(np.uint64)
+        meets, longer, first, rest = _pairs(ids)
+        longer = _only_frequent(longer, table)
+        occurrences = np.zeros(len(ids), np.uint64)
+        occurrences[meets] = longer
+        yield _rows(_PHRASES, occurrences=_relation(_without_long_gaps(occurrences)))
+        found, at = np.unique(longer, return_index=True)
+        at = at[found != 0]
+        yield _rows(_PHRASES, id=_long(longer[at]), first=_long(first[at]), rest=_long(rest[at]))
+
+
+def _with_frequent(
+    spark: SparkSession, rows: DataFrame, frequent: DataFrame, schema: str, name: str,
+    make: Callable[[np.ndarray, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+) -> DataFrame:
+    """Store what ``make`` yields for ``rows``, given the bit table of the frequent ids."""
+    table = spark.sparkContext.broadcast(bit_table(frequent))
+    return stored(spark, rows.mapInArrow(lambda batches: make(table.value, batches), schema), name)
 
 
 def _exact(count: Column) -> Column:
@@ -219,45 +270,46 @@ def mine_collocations(
     as they come, and other columns of ``docs`` are not read.
     """
     use_small_batches(spark)
-    relation = stored(
-        spark,
-        docs.select("lang", "text").mapInArrow(_word_relation, "occurrences array<long>, id long, lang string, word string, n long"),
-        "phrase-words",
+    texts = docs.select("lang", "text")
+
+    def frequent(counts: DataFrame, length: int) -> DataFrame:
+        totals = counts.groupBy("id").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count)
+        return stored(spark, totals, f"phrase-counts-{length}")
+
+    counts = frequent(texts.mapInArrow(_count_words, "id long, n long"), 1)
+    relation = _with_frequent(
+        spark, texts, counts, "occurrences array<long>, id long, lang string, word string, n long", "phrase-occurrences-1", _word_relation
     )
+    sizes = relation.filter("n is not null").groupBy("lang").agg(F.sum("n").alias("size"))
+    words = relation.filter("id is not null").groupBy("id").agg(F.min("lang").alias("lang"), F.min("word").alias("word"))
     none = F.array().cast("array<bigint>")
-    words = relation.filter("id is not null").groupBy("id").agg(F.min("lang").alias("lang"), F.min("word").alias("word"), F.sum("n").alias("n"))
-    words = stored(spark, words, "phrase-word-counts")
-    sizes = words.groupBy("lang").agg(F.sum("n").alias("size"))
     phrases = stored(
         spark,
-        words.filter(F.col("n") >= least_count).select("id", "lang", "n", F.array("word").alias("words"), none.alias("lefts"), none.alias("rights")),
+        words.join(counts, "id").select("id", "lang", "n", F.array("word").alias("words"), none.alias("lefts"), none.alias("rights")),
         "phrases-1",
     )
-    candidates = None
+    found = []
     for length in range(2, longest + 1):
-        relation = _next_relation(spark, relation, phrases, f"phrase-occurrences-{length}")
-        counts = (
-            relation.filter("id is not null").groupBy("id")
-            .agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.min("rest").alias("rest"))
-            .filter(F.col("n") >= least_count)
+        occurrences = relation.filter("occurrences is not null").select("occurrences")
+        counts = frequent(occurrences.mapInArrow(_count_longer, "id long, n long"), length)
+        relation = _with_frequent(
+            spark, occurrences, counts, "occurrences array<long>, id long, first long, rest long", f"phrase-occurrences-{length}", _longer_relation
         )
-        phrases = stored(spark, _longer_phrases(counts, phrases), f"phrases-{length}")
-        if candidates is not None:
-            inside = phrases.select(F.explode(F.array("first", "rest")).alias("id"), F.col("n").alias("longer")).groupBy("id").agg(F.max("longer").alias("longer"))
-            candidates[-1] = candidates[-1].join(inside, "id", "left").filter(
+        parts = relation.filter("id is not null").select("id", "first", "rest").distinct()
+        phrases = stored(spark, _longer_phrases(parts.join(counts, "id"), phrases), f"phrases-{length}")
+        if found:
+            inside = phrases.select(F.explode(F.array("first", "rest")).alias("id"), F.col("n").alias("longer"))
+            found[-1] = found[-1].join(inside.groupBy("id").agg(F.max("longer").alias("longer")), "id", "left").filter(
                 F.col("longer").isNull() | (_exact(F.col("longer")) * 100 < _exact(F.col("n")) * absorbed)
             ).drop("longer")
-        candidates = [*(candidates or []), phrases.drop("first", "rest")]
-    found = candidates[0]
-    for more in candidates[1:]:
-        found = found.unionByName(more)
+        found.append(phrases.drop("first", "rest"))
 
     cuts = F.expr(
         "array_min(transform(arrays_zip(lefts, rights), (cut, k) -> named_struct("
         "'score', (cast(n as decimal(28,0)) * 2000000) div (cast(cut.lefts as decimal(28,0)) + cut.rights),"
         " 'k', k, 'l', cut.lefts, 'r', cut.rights)))"
     )
-    scored = found.select("lang", F.array_join("words", " ").alias("phrase"), F.col("n").alias("a"), cuts.alias("cut")).select(
+    scored = reduce(DataFrame.union, found).select("lang", F.array_join("words", " ").alias("phrase"), F.col("n").alias("a"), cuts.alias("cut")).select(
         "lang", "phrase", "a", "cut.l", "cut.r", "cut.score"
     )
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
