@@ -213,7 +213,11 @@ def _count_longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _longer_relation(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The occurrences of frequent phrases one word longer, besides rows that tell what each is made of."""
+    """The occurrences of frequent phrases one word longer, besides rows that tell what each is made of.
+
+    A task tells this once for each phrase, or again after very many others.
+    """
+    told = np.empty(0, np.uint64)
     for batch in batches:
         ids = batch.column(0).flatten().to_numpy().view(np.uint64)
         meets, longer, first, rest = _pairs(ids)
@@ -222,7 +226,9 @@ def _longer_relation(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> It
         occurrences[meets] = longer
         yield _rows(_PHRASES, occurrences=_relation(_without_long_gaps(occurrences)))
         found, at = np.unique(longer, return_index=True)
-        at = at[found != 0]
+        new = (found != 0) & ~np.isin(found, told, assume_unique=True)
+        at = at[new]
+        told = np.concatenate([told if len(told) < _COUNTED_AT_ONCE else told[:0], found[new]])
         yield _rows(_PHRASES, id=_long(longer[at]), first=_long(first[at]), rest=_long(rest[at]))
 
 
