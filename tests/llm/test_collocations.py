@@ -56,6 +56,13 @@ def test_equals_plain_counts(spark):
         assert got == plain(TEXTS, least, top)
 
 
+def test_phrases_that_no_task_meets_twice(spark):
+    rows = [("en", f"start{i % 3} one two three four end{i}") for i in range(12)] + [("en", "two three two three two three")]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartitionByRange(13, "text")
+    got = {tuple(r) for r in mine_collocations(spark, docs, least_count=3).collect()}
+    assert got == plain(rows, 3, 2000)
+
+
 def test_pieces_go_on_where_a_long_text_is_read_in_parts(monkeypatch):
     text = "one two three. four " * 40 + "," * 50 + " five" * 30
     batch = pa.RecordBatch.from_pydict({"lang": ["en", "en"], "text": [text, "one two"]})

@@ -14,7 +14,11 @@ the role of a transaction:
 A relation is stored in the order of the text: lists of phrase ids, in which 0 ends a piece
 and stands for what was taken out. Its merge join is thus a comparison of neighbours, and no
 occurrence is ever shuffled; only counts are. Each length reads the relation before it twice: once
-to count, and once to store the occurrences of what proved frequent.
+to count, and once to store the occurrences of what proved frequent. The last length is only counted.
+
+What two parts a phrase is made of comes with its counts, but only where a task counted it more than
+once: most phrases are rare, and their parts would double what is shuffled. Frequent phrases that no task
+met twice are looked up in the relation once more.
 
 The semi-join goes through a bit table of at most 16 MB. Ids that it lets through by mistake have no count
 among the frequent ones and drop out in the end, so its size changes the work and never the result.
@@ -76,26 +80,35 @@ def _relation(ids: np.ndarray) -> pa.Array:
 
 
 class _Counter:
-    """Counts ids, and gives the counts out as rows whenever many have gathered."""
+    """Counts ids, and gives the counts out as rows whenever many have gathered.
+
+    ``parts`` names further columns that depend on the id. They are given out for ids counted more than once.
+    """
 
-    schema = pa.schema([("id", pa.int64()), ("n", pa.int64())])
+    def __init__(self, *parts: str) -> None:
+        self.parts = parts
+        self.schema = pa.schema([(name, pa.int64()) for name in ("id", "n", *parts)])
+        self._clear()
 
-    def __init__(self) -> None:
-        self.ids, self.counts, self.size = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+    def _clear(self) -> None:
+        self.size = 0
+        self.gathered = [[np.empty(0, np.int64)], *([np.empty(0, np.uint64)] for _ in ("id", *self.parts))]
 
-    def add(self, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-        found, n = np.unique(ids, return_counts=True)
-        self.ids.append(found)
-        self.counts.append(n)
+    def add(self, ids: np.ndarray, *parts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        found, at, n = np.unique(ids, return_index=True, return_counts=True)
+        for column, values in zip(self.gathered, [n, found, *(part[at] for part in parts)]):
+            column.append(values)
         self.size += len(found)
         if self.size > _COUNTED_AT_ONCE:
             yield self.rows()
 
     def rows(self) -> pa.RecordBatch:
-        found, at = np.unique(np.concatenate(self.ids), return_inverse=True)
-        n = np.bincount(at, np.concatenate(self.counts), len(found)).astype(np.int64)
-        self.__init__()
-        return _rows(self.schema, id=_long(found), n=pa.array(n))
+        counts, ids, *parts = map(np.concatenate, self.gathered)
+        found, first, at = np.unique(ids, return_index=True, return_inverse=True)
+        n = np.bincount(at, counts, len(found)).astype(np.int64)
+        told = {name: pa.array(part[first].view(np.int64), mask=n < 2) for name, part in zip(self.parts, parts)}
+        self._clear()
+        return _rows(self.schema, id=_long(found), n=pa.array(n), **told)
 
 
 @dataclass(frozen=True)
@@ -162,7 +175,8 @@ def _without_long_gaps(ids: np.ndarray) -> np.ndarray:
 _WORDS = pa.schema([
     ("occurrences", pa.list_(pa.int64())), ("id", pa.int64()), ("lang", pa.string()), ("word", pa.string()), ("n", pa.int64()),
 ])
-_PHRASES = pa.schema([("occurrences", pa.list_(pa.int64())), ("id", pa.int64()), ("first", pa.int64()), ("rest", pa.int64())])
+_PHRASES = pa.schema([("occurrences", pa.list_(pa.int64()))])
+_PARTS = pa.schema([("id", pa.int64()), ("first", pa.int64()), ("rest", pa.int64())])
 
 
 def _word_relation(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,31 +219,29 @@ def _pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 
 def _count_longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases that are one word longer than those of a relation."""
-    counter = _Counter()
+    counter = _Counter("first", "rest")
     for batch in batches:
-        _, longer, _, _ = _pairs(batch.column(0).flatten().to_numpy().view(np.uint64))
-        yield from counter.add(longer)
+        yield from counter.add(*_pairs(batch.column(0).flatten().to_numpy().view(np.uint64))[1:])
     yield counter.rows()
 
 
 def _longer_relation(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The occurrences of frequent phrases one word longer, besides rows that tell what each is made of.
-
-    A task tells this once for each phrase, or again after very many others.
-    """
-    told = np.empty(0, np.uint64)
+    """The occurrences of frequent phrases one word longer than those of a relation."""
     for batch in batches:
         ids = batch.column(0).flatten().to_numpy().view(np.uint64)
-        meets, longer, first, rest = _pairs(ids)
-        longer = _only_frequent(longer, table)
+        meets, longer, _, _ = _pairs(ids)
         occurrences = np.zeros(len(ids), np.uint64)
-        occurrences[meets] = longer
+        occurrences[meets] = _only_frequent(longer, table)
         yield _rows(_PHRASES, occurrences=_relation(_without_long_gaps(occurrences)))
-        found, at = np.unique(longer, return_index=True)
-        new = (found != 0) & ~np.isin(found, told, assume_unique=True)
-        at = at[new]
-        told = np.concatenate([told if len(told) < _COUNTED_AT_ONCE else told[:0], found[new]])
-        yield _rows(_PHRASES, id=_long(longer[at]), first=_long(first[at]), rest=_long(rest[at]))
+
+
+def _look_up_parts(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The two parts of the phrases in a table, wherever they occur in a relation of phrases one word shorter."""
+    for batch in batches:
+        _, longer, first, rest = _pairs(batch.column(0).flatten().to_numpy().view(np.uint64))
+        found, at = np.unique(_only_frequent(longer, table), return_index=True)
+        at = at[found != 0]
+        yield _rows(_PARTS, id=_long(longer[at]), first=_long(first[at]), rest=_long(rest[at]))
 
 
 def _with_frequent(
@@ -278,9 +290,9 @@ def mine_collocations(
     use_small_batches(spark)
     texts = docs.select("lang", "text")
 
-    def frequent(counts: DataFrame, length: int) -> DataFrame:
-        totals = counts.groupBy("id").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count)
-        return stored(spark, totals, f"phrase-counts-{length}")
+    def frequent(counts: DataFrame, length: int, *parts: str) -> DataFrame:
+        totals = counts.groupBy("id").agg(F.sum("n").alias("n"), *(F.max(part).alias(part) for part in parts))
+        return stored(spark, totals.filter(F.col("n") >= least_count), f"phrase-counts-{length}")
 
     counts = frequent(texts.mapInArrow(_count_words, "id long, n long"), 1)
     relation = _with_frequent(
@@ -297,12 +309,16 @@ def mine_collocations(
     found = []
     for length in range(2, longest + 1):
         occurrences = relation.filter("occurrences is not null").select("occurrences")
-        counts = frequent(occurrences.mapInArrow(_count_longer, "id long, n long"), length)
-        relation = _with_frequent(
-            spark, occurrences, counts, "occurrences array<long>, id long, first long, rest long", f"phrase-occurrences-{length}", _longer_relation
-        )
-        parts = relation.filter("id is not null").select("id", "first", "rest").distinct()
-        phrases = stored(spark, _longer_phrases(parts.join(counts, "id"), phrases), f"phrases-{length}")
+        counts = frequent(occurrences.mapInArrow(_count_longer, "id long, n long, first long, rest long"), length, "first", "rest")
+        told, untold = counts.filter("first is not null"), counts.filter("first is null").select("id", "n")
+        if not untold.isEmpty():
+            parts = _with_frequent(spark, occurrences, untold, "id long, first long, rest long", f"phrase-parts-{length}", _look_up_parts)
+            told = told.unionByName(untold.join(parts.distinct(), "id"))
+        phrases = stored(spark, _longer_phrases(told, phrases), f"phrases-{length}")
+        if length < longest:
+            relation = _with_frequent(
+                spark, occurrences, counts, "occurrences array<long>", f"phrase-occurrences-{length}", _longer_relation
+            )
         if found:
             inside = phrases.select(F.explode(F.array("first", "rest")).alias("id"), F.col("n").alias("longer"))
             found[-1] = found[-1].join(inside.groupBy("id").agg(F.max("longer").alias("longer")), "id", "left").filter(
