@@ -119,7 +119,7 @@ def _frequency_classes(spark: SparkSession, profiles: DataFrame) -> np.ndarray:
     average = (repeats.agg(F.sum("n")).first()[0] or 0) / (1 << _FREQUENCY_BITS)
     seen = (
         repeats.select("bucket", F.floor(F.log2(F.greatest(F.col("n") / (1 + average), F.lit(1.0)))).cast("byte").alias("magnitude"))
-        .toArrow()
+        .filter("magnitude > 0").toArrow()
     )
     table = np.zeros(1 << _FREQUENCY_BITS, np.uint8)
     table[seen["bucket"].to_numpy()] = seen["magnitude"].to_numpy()

@@ -48,13 +48,13 @@ def bit_table(ids: DataFrame) -> np.ndarray:
     halves = ids.select(F.explode(F.array("id", F.shiftrightunsigned("id", 32))).alias("half"))
     words = (
         halves.select(F.col("half").bitwiseAND(F.lit((1 << size) - 1)).alias("bit"))
-        .groupBy(F.shiftright("bit", 5).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit & 31)))").alias("bits"))
+        .groupBy(F.shiftright("bit", 6).cast("int").alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))").alias("bits"))
         .toArrow()
     )
-    table = np.zeros(1 << (size - 5), np.uint32)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
-    return table
+    table = np.zeros(1 << (size - 6), np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table.view(np.uint32)
 
 
 def may_hold(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
