@@ -19,7 +19,7 @@ from vertexflow.operators.graph import endpoint_matches
 SRC, DST, LABEL = "fromid", "toid", "relationtype"
 
 
-def _trim_lower(c: Column) -> Column:
+def trim_lower(c: Column) -> Column:
     """Surrounding white space of any script removed, letters lower-cased."""
     return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
@@ -98,7 +98,7 @@ def label_variants(relations: DataFrame) -> DataFrame:
         relations.filter(F.col(LABEL).isNotNull())
         .groupBy(LABEL)
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("form", _trim_lower(F.col(LABEL)))
+        .withColumn("form", trim_lower(F.col(LABEL)))
     )
     return (
         per_label.groupBy("form")
@@ -201,12 +201,12 @@ def endpoint_near_matches(people: DataFrame, relations: DataFrame) -> DataFrame:
     )
     missing = per_value.join(ids, per_value["value"] == ids["id"], "left_anti")
     forms = (
-        ids.withColumn("form", _trim_lower(F.col("id")))
+        ids.withColumn("form", trim_lower(F.col("id")))
         .groupBy("form")
         .agg(F.sort_array(F.collect_list("id")).alias("candidates"))
     )
     return (
-        missing.withColumn("form", _trim_lower(F.col("value")))
+        missing.withColumn("form", trim_lower(F.col("value")))
         .join(forms, "form", "inner")
         .select("value", "candidates", F.col("rows").cast("bigint").alias("rows"))
     )

@@ -25,7 +25,7 @@ from vertexflow.operators.ranges import RangedRows, in_ranges
 from vertexflow.sources.tables import write_table
 
 
-def _with_object(inventory: DataFrame) -> DataFrame:
+def with_object(inventory: DataFrame) -> DataFrame:
     """Adds ``__v``, the body's JSON object as a VARIANT; null when the body is anything else.
 
     An object that repeats a key is still an object (the last value counts), so
@@ -40,7 +40,7 @@ def _with_object(inventory: DataFrame) -> DataFrame:
 def evaluate_rows(inventory: DataFrame) -> DataFrame:
     """Per inventory row: ``resource_key``, ``is_account``, ``parsed``, ``flagged`` and the IP rule addresses."""
     return (
-        _with_object(inventory)
+        with_object(inventory)
         .withColumns(
             {
                 "resource_key": F.lower("resource_id"),
@@ -268,7 +268,7 @@ def account_ip_rules(inventory: DataFrame) -> DataFrame:
 
 def unparsed_snapshots(inventory: DataFrame) -> DataFrame:
     """Distinct snapshots whose body is not a JSON object, with the body's length in characters."""
-    bad = _with_object(inventory).filter(F.col("__v").isNull())
+    bad = with_object(inventory).filter(F.col("__v").isNull())
     return bad.select(
         "snapshot_id", "resource_id", "type", "captured_at", F.length("body").cast("bigint").alias("body_chars")
     ).dropDuplicates(["snapshot_id"])

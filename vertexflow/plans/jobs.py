@@ -17,7 +17,8 @@ from vertexflow.functions.encoding import percent_decode
 from vertexflow.operators import container_reports as reports
 from vertexflow.operators import documents as docs
 from vertexflow.operators import graph_stats as gs
-from vertexflow.operators import ip_exposure, policy, policy_trend, strong_components, traversal, triangles, upsert
+from vertexflow.operators import ip_exposure, person_history as history, policy, policy_set, policy_trend, relation_repair as repair
+from vertexflow.operators import strong_components, suggestions, traversal, triangles, upsert
 from vertexflow.plans import graph_load as gl
 from vertexflow.plans import refresh
 from vertexflow.sources.container import open_container, read_documents, read_partition
@@ -247,6 +248,18 @@ def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return triangles.triangle_counts(spark, *_exact_graph(spark, tables_dir))
 
 
+def contact_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten people whom each person may know through friends."""
+    friendships = _relations(spark, tables_dir).filter("relationtype = 'friend'")
+    return suggestions.contact_suggestions(traversal.person_graph(_people(spark, tables_dir), friendships)[1])
+
+
+def relation_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every relation with its mended ends; sound relations and hopeless ones are written apart."""
+    run = repair.repair_job(spark, _people(spark, tables_dir), _relations(spark, tables_dir), new_run_dir(spark, "repair"))
+    return spark.read.parquet(run.report_path)
+
+
 def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids, edges = _exact_graph(spark, tables_dir)
     return traversal.pagerank(spark, ids, edges)
@@ -305,6 +318,12 @@ def ip_rule_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ip_exposure.ip_rule_exposure(_inventory(spark, tables_dir))
 
 
+def policy_set_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resources of all types that meet the rule of a policy, one row per policy and resource."""
+    run = policy_set.audit_policies(spark, _inventory(spark, tables_dir), policy_set.POLICIES, new_run_dir(spark, "policies"))
+    return spark.read.parquet(run.findings_path)
+
+
 def account_ip_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return policy.account_ip_rules(_inventory(spark, tables_dir))
 
@@ -325,6 +344,12 @@ def document_upsert_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_documents(spark, result.container).select("id", "name", "age", "city", "entity")
 
 
+def person_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of a person with the time it held, over the person table and the later export."""
+    run = history.history_job(spark, _people(spark, tables_dir), read_table(spark, tables_dir, DELTA), new_run_dir(spark, "history"))
+    return spark.read.parquet(run.history_path)
+
+
 def upsert_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert.refused_rows(read_table(spark, tables_dir, DELTA))
 
