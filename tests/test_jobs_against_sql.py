@@ -12,7 +12,7 @@ import pytest
 
 from vertexflow.operators import container_reports, graph_stats, ip_exposure, person_history, policy, policy_set, policy_trend
 from vertexflow.operators import relation_repair, suggestions, traversal, triangles, upsert
-from vertexflow.plans import graph_load, jobs, refresh
+from vertexflow.plans import erasure, graph_load, jobs, refresh
 
 PAIRS = {
     "dangling_edges": graph_stats.DANGLING_EDGES_SQL,
@@ -54,6 +54,7 @@ PAIRS = {
     "label_neighbours": container_reports.LABEL_NEIGHBOURS_SQL,
     "policy_compliance_trend": policy_trend.POLICY_COMPLIANCE_TREND_SQL,
     "ip_rule_exposure": ip_exposure.IP_RULE_EXPOSURE_SQL,
+    "graph_erase_persons": erasure.GRAPH_ERASE_PERSONS_SQL,
     "policy_set_audit": policy_set.POLICY_SET_AUDIT_SQL,
     "relation_repair": relation_repair.RELATION_REPAIR_SQL,
     "person_history": person_history.PERSON_HISTORY_SQL,

@@ -20,7 +20,7 @@ from vertexflow.operators import graph_stats as gs
 from vertexflow.operators import ip_exposure, person_history as history, policy, policy_set, policy_trend, relation_repair as repair
 from vertexflow.operators import strong_components, suggestions, traversal, triangles, upsert
 from vertexflow.plans import graph_load as gl
-from vertexflow.plans import refresh
+from vertexflow.plans import erasure, refresh
 from vertexflow.sources.container import open_container, read_documents, read_partition
 from vertexflow.sources.tables import read_table
 
@@ -68,6 +68,13 @@ def graph_refresh_renamed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_documents(spark, after).select(*KEYED_COLUMNS)
 
 
+def graph_erase_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed container once everyone whom the later export names has been erased."""
+    requests = read_table(spark, tables_dir, DELTA)
+    done = erasure.erase_persons(spark, _keyed_container(spark, tables_dir), requests, new_run_dir(spark, "erasure"))
+    return read_documents(spark, done.container).select(*KEYED_COLUMNS)
+
+
 def _live_frames(spark, tables_dir):
     g = gl.person_relation_graph(_people(spark, tables_dir), _relations(spark, tables_dir))
     return docs.vertex_documents_raw(g), docs.edge_documents(g, gl.LABEL_COLUMN)
