@@ -10,20 +10,21 @@ live documents are in :func:`vertexflow.operators.upsert.load_twice`.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from vertexflow.operators import documents as docs
-from vertexflow.operators.graph import Graph, build_graph, rename_endpoints, tag
+from vertexflow.operators.graph import Graph, build_graph, rename_columns, rename_endpoints, tag
 from vertexflow.plans.raw_zone import CopyResult, copy_raw_zone, read_tables
 from vertexflow.sources.container import (
     Container,
     append_documents,
     create_container,
 )
+from vertexflow.sources.rawzone import COMMA_DELIMITED, FileChoice, RawFormat
 from vertexflow.sources.tables import next_folder
 
 ENTITY_COLUMN = "entity"
@@ -108,16 +109,36 @@ def select_as(df: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-PERSON_FILE = "dboPerson.txt"
-RELATION_FILE = "dboRelation.txt"
+@dataclass(frozen=True)
+class LoadSettings:
+    """Which raw files a load reads, how they are delimited, and what container it writes.
+
+    ``copied`` files become tables first; those among them that ``vertices`` and ``edges`` hold make the
+    graph. ``edge_columns`` renames edge columns by whole name or, with ``rename_substrings``, replaces
+    each text in turn wherever a column name contains it.
+    """
+
+    copied: tuple[FileChoice, ...] = (FileChoice(),)
+    vertices: FileChoice = FileChoice("dboPerson.txt")
+    edges: FileChoice = FileChoice("dboRelation.txt")
+    raw_format: RawFormat = COMMA_DELIMITED
+    edge_columns: dict[str, str] = field(default_factory=lambda: {"fromid": "src", "toid": "dst"})
+    rename_substrings: bool = False
+    container_format: str = "parquet"
+    container_options: dict[str, str] | None = None
 
 
 def load_from_raw(
-    spark: SparkSession, raw_root: str, defined_root: str, container_path: str, work_dir: str | None = None
+    spark: SparkSession,
+    raw_root: str,
+    defined_root: str,
+    container_path: str,
+    work_dir: str | None = None,
+    settings: LoadSettings = LoadSettings(),
 ) -> tuple[CopyResult, Container]:
     """The whole load: copy the raw zone, then (only if every copy succeeded) load the graph.
 
-    Person rows are the tables copied from every ``dboPerson.txt`` (in any
+    By default person rows are the tables copied from every ``dboPerson.txt`` (in any
     folder), relation rows those from every ``dboRelation.txt``; both are read
     back from the defined zone. Vertex documents are the person rows plus
     ``entity = 'person'``; edge documents are unkeyed. Vertices are appended
@@ -125,15 +146,23 @@ def load_from_raw(
     same arguments: each starts again from the raw files and writes its tables and its
     container into new folders (``load-000001`` and so on) below the given ones.
     """
-    copied = copy_raw_zone(spark, raw_root, next_folder(spark, defined_root, "load"), work_dir)
-    people = read_tables(spark, copied, [r for r in copied.tables if r.rsplit("/", 1)[-1] == PERSON_FILE])
-    relations = read_tables(spark, copied, [r for r in copied.tables if r.rsplit("/", 1)[-1] == RELATION_FILE])
+    defined = next_folder(spark, defined_root, "load")
+    copied = copy_raw_zone(spark, raw_root, defined, work_dir, fmt=settings.raw_format, choices=settings.copied)
+    people = read_tables(spark, copied, [r for r in copied.tables if settings.vertices.holds(r)])
+    relations = read_tables(spark, copied, [r for r in copied.tables if settings.edges.holds(r)])
     if people is None or relations is None:
-        raise FileNotFoundError(f"raw zone {raw_root} lacks {PERSON_FILE} or {RELATION_FILE}")
-    graph = person_relation_graph(people, relations)
+        raise FileNotFoundError(f"raw zone {raw_root} lacks files of {settings.vertices} or {settings.edges}")
+    edges = rename_columns(relations, settings.edge_columns, settings.rename_substrings)
+    graph = build_graph(tag(people, ENTITY_COLUMN, ENTITY_VALUE), edges)
     vertex_docs = docs.vertex_documents_raw(graph)
     edge_docs = docs.edge_documents(graph, LABEL_COLUMN)
-    c = create_container(spark, next_folder(spark, container_path, "load"), docs.union_documents(vertex_docs, edge_docs).schema)
+    c = create_container(
+        spark,
+        next_folder(spark, container_path, "load"),
+        docs.union_documents(vertex_docs, edge_docs).schema,
+        format=settings.container_format,
+        options=settings.container_options,
+    )
     c = append_documents(spark, c, vertex_docs)
     c = append_documents(spark, c, edge_docs)
     return copied, c

@@ -1,4 +1,4 @@
-"""A graph document container stored as Parquet.
+"""A graph document container stored as files, Parquet unless another format is chosen.
 
 A container is one folder holding vertex and edge documents side by side. Its
 ``_layout`` sub-folder records the document schema and, for a keyed container,
@@ -27,6 +27,7 @@ from vertexflow.sources.tables import list_dirs, path_exists, read_small_file, w
 BUCKET_COLUMN = "_pk_bucket"
 LAYOUT_DIR = "_layout"
 DEFAULT_BUCKETS = 64
+PARQUET_OPTIONS = {"compression": "snappy"}
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,9 @@ class Container:
     buckets: int = DEFAULT_BUCKETS
     #: Buckets that still lie in the folder of an earlier snapshot; all others lie in ``path``.
     elsewhere: dict[int, str] = field(default_factory=dict)
+    #: A file format that Spark reads and writes, and the options for both.
+    format: str = "parquet"
+    options: dict[str, str] = field(default_factory=lambda: dict(PARQUET_OPTIONS))
 
     def bucket_of(self, key_value) -> "F.Column":
         return F.pmod(F.xxhash64(F.lit(key_value).cast("string")), F.lit(self.buckets))
@@ -48,7 +52,10 @@ def _layout_versions(spark: SparkSession, path: str) -> list[str]:
 
 def _write_layout(spark: SparkSession, c: Container) -> None:
     """Add a layout record; records are versioned and never rewritten."""
-    layout = {"schema": json.loads(c.schema.json()), "partition_key": c.partition_key, "buckets": c.buckets, "elsewhere": c.elsewhere}
+    layout = {
+        "schema": json.loads(c.schema.json()),
+        **{name: getattr(c, name) for name in ("partition_key", "buckets", "elsewhere", "format", "options")},
+    }
     version = len(_layout_versions(spark, c.path))
     write_small_file(spark, f"{c.path}/{LAYOUT_DIR}/v={version:06d}/layout.json", json.dumps(layout))
 
@@ -65,6 +72,8 @@ def open_container(spark: SparkSession, path: str) -> Container:
         partition_key=layout["partition_key"],
         buckets=int(layout["buckets"]),
         elsewhere={int(b): p for b, p in layout.get("elsewhere", {}).items()},
+        format=layout.get("format", "parquet"),
+        options=layout.get("options", dict(PARQUET_OPTIONS)),
     )
 
 
@@ -74,13 +83,20 @@ def create_container(
     schema: StructType,
     partition_key: str | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    format: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> Container:
-    """Create an empty container for documents of ``schema`` at a new path."""
+    """Create an empty container for documents of ``schema`` at a new path.
+
+    ``options`` are those of Spark's reader and writer for ``format``; Parquet is compressed with Snappy by default.
+    """
     if partition_key is not None and partition_key not in schema.fieldNames():
         raise ValueError(f"partition key {partition_key!r} is not a document field")
     if path_exists(spark, path):
         raise FileExistsError(f"{path} already exists; a container is created at a new path")
-    c = Container(path, schema, partition_key, buckets)
+    if options is None:
+        options = dict(PARQUET_OPTIONS) if format == "parquet" else {}
+    c = Container(path, schema, partition_key, buckets, format=format, options=options)
     _write_layout(spark, c)
     return c
 
@@ -114,6 +130,13 @@ def _to_layout(c: Container, docs: DataFrame) -> DataFrame:
     return docs.withColumn(BUCKET_COLUMN, bucket_column(c)).hint("rebalance", BUCKET_COLUMN)
 
 
+def _write(c: Container, docs: DataFrame, mode: str = "append") -> None:
+    writer = _to_layout(c, docs).write.mode(mode).format(c.format).options(**c.options)
+    if c.partition_key:
+        writer = writer.partitionBy(BUCKET_COLUMN)
+    writer.save(c.path)
+
+
 def append_documents(spark: SparkSession, c: Container, docs: DataFrame) -> Container:
     """Append documents; new fields widen the container's schema.
 
@@ -121,12 +144,9 @@ def append_documents(spark: SparkSession, c: Container, docs: DataFrame) -> Cont
     not looked up: appending the same document twice stores it twice.
     """
     merged = _merged_schema(c.schema, docs.schema)
-    writer = _to_layout(c, docs).write.mode("append").option("compression", "snappy")
-    if c.partition_key:
-        writer = writer.partitionBy(BUCKET_COLUMN)
-    writer.parquet(c.path)
+    _write(c, docs)
     if merged != c.schema:
-        c = Container(c.path, merged, c.partition_key, c.buckets)
+        c = replace(c, schema=merged)
         _write_layout(spark, c)
     return c
 
@@ -139,11 +159,8 @@ def write_snapshot(spark: SparkSession, like: Container, path: str, docs: DataFr
     """
     if path_exists(spark, path) and path != like.path:
         raise FileExistsError(f"{path} already exists; snapshots go to new paths")
-    c = Container(path, _merged_schema(like.schema, docs.schema), like.partition_key, like.buckets)
-    writer = _to_layout(c, docs).write.mode("append").option("compression", "snappy")
-    if c.partition_key:
-        writer = writer.partitionBy(BUCKET_COLUMN)
-    writer.parquet(c.path)
+    c = replace(like, path=path, schema=_merged_schema(like.schema, docs.schema), elsewhere={})
+    _write(c, docs)
     if c.path != like.path or c.schema != like.schema:
         _write_layout(spark, c)
     return c
@@ -162,7 +179,7 @@ def rewrite_buckets(spark: SparkSession, current: Container, path: str, docs: Da
     kept = {b: current.elsewhere.get(b, current.path) for b in range(current.buckets) if b not in buckets}
     c = replace(current, path=path, elsewhere=kept)
     wanted = docs.filter(bucket_column(c).isin(*buckets)).select(*c.schema.fieldNames())
-    _to_layout(c, wanted).write.option("compression", "snappy").partitionBy(BUCKET_COLUMN).parquet(path)
+    _write(c, wanted, "errorifexists")
     _write_layout(spark, c)
     return c
 
@@ -181,7 +198,7 @@ def _scan_folder(spark: SparkSession, c: Container) -> DataFrame:
     if c.partition_key:
         schema = StructType(list(schema.fields)).add(BUCKET_COLUMN, IntegerType(), True)
     try:
-        return spark.read.schema(schema).parquet(c.path)
+        return spark.read.schema(schema).format(c.format).options(**c.options).load(c.path)
     except Exception as err:  # no document written yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
