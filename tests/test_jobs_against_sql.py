@@ -12,7 +12,7 @@ import pytest
 
 from vertexflow.operators import container_reports, graph_stats, ip_exposure, person_history, policy, policy_set, policy_trend
 from vertexflow.operators import relation_repair, suggestions, traversal, triangles, upsert
-from vertexflow.plans import erasure, graph_load, jobs, refresh
+from vertexflow.plans import erasure, graph_load, jobs, key_parts, refresh
 
 PAIRS = {
     "dangling_edges": graph_stats.DANGLING_EDGES_SQL,
@@ -58,6 +58,7 @@ PAIRS = {
     "policy_set_audit": policy_set.POLICY_SET_AUDIT_SQL,
     "relation_repair": relation_repair.RELATION_REPAIR_SQL,
     "person_history": person_history.PERSON_HISTORY_SQL,
+    "container_split_hot_keys": key_parts.CONTAINER_SPLIT_HOT_KEYS_SQL,
     "contact_suggestions": suggestions.CONTACT_SUGGESTIONS_SQL,
 }
 

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from vertexflow.config import new_run_dir
 from vertexflow.functions.encoding import percent_decode
 from vertexflow.operators import container_reports as reports
+from vertexflow.operators import core_numbers as cores
 from vertexflow.operators import documents as docs
 from vertexflow.operators import graph_stats as gs
 from vertexflow.operators import ip_exposure, person_history as history, policy, policy_set, policy_trend, relation_repair as repair
 from vertexflow.operators import strong_components, suggestions, traversal, triangles, upsert
 from vertexflow.plans import graph_load as gl
-from vertexflow.plans import erasure, refresh
+from vertexflow.plans import erasure, key_parts, refresh
 from vertexflow.sources.container import open_container, read_documents, read_partition
 from vertexflow.sources.tables import read_table
 
@@ -139,6 +140,12 @@ def label_neighbours(spark: SparkSession, tables_dir: str, label: str | None = "
     return reports.neighbours_of(_keyed_documents(spark, tables_dir), starts, label)
 
 
+def container_split_hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed container's documents with the part of their key that holds them, at most 1000 to a part."""
+    split = key_parts.split_hot_keys(spark, _keyed_container(spark, tables_dir), new_run_dir(spark, "key-parts"))
+    return read_documents(spark, split.container).select(*KEYED_COLUMNS, key_parts.PART)
+
+
 def partition_key_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents per partition key value in the keyed container, to find hot partitions."""
     return reports.partition_key_sizes(_keyed_documents(spark, tables_dir))
@@ -255,6 +262,11 @@ def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return triangles.triangle_counts(spark, *_exact_graph(spark, tables_dir))
 
 
+def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person: people linked to them, and how tightly knit a group they belong to."""
+    return cores.core_numbers(*_exact_graph(spark, tables_dir))
+
+
 def contact_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to ten people whom each person may know through friends."""
     friendships = _relations(spark, tables_dir).filter("relationtype = 'friend'")

@@ -205,9 +205,10 @@ def _scan_folder(spark: SparkSession, c: Container) -> DataFrame:
         raise
 
 
-def read_documents(spark: SparkSession, c: Container) -> DataFrame:
-    """Every document, in the container's schema order."""
-    return _scan(spark, c).select(*c.schema.fieldNames())
+def read_documents(spark: SparkSession, c: Container, buckets: set[int] | None = None) -> DataFrame:
+    """Every document, or those of the given buckets, in the container's schema order."""
+    df = _scan(spark, c)
+    return (df if buckets is None else df.filter(F.col(BUCKET_COLUMN).isin(*buckets))).select(*c.schema.fieldNames())
 
 
 def read_partition(spark: SparkSession, c: Container, key_value: str | None) -> DataFrame:
