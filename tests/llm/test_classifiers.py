@@ -36,6 +36,19 @@ def test_toxicity_learns_terms_that_no_list_holds(spark, documents, draw):
     assert score[400] == score[401] < 0.7
 
 
+def test_toxicity_of_insults_that_begin_like_harmless_words(spark, documents, draw):
+    syllables = ["la", "ti", "mo", "re", "su"]
+    texts = [_prose(draw, syllables, 80) for _ in range(600)]
+    for i in range(0, 600, 4):  # "latimo..." is an invented insult; about one clean text in five holds such a word by chance
+        texts[i] += "".join(f" latimo{draw.choice(syllables)}{draw.choice(syllables)}" for _ in range(3))
+    assert sum(" latimo" in t for i, t in enumerate(texts) if i % 4) > 40
+    texts.append("re su " * 200_000 + "latimore " * 3)  # three in so many words say nothing
+    docs, labels = documents(texts), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    score = {r.doc_id: r.score for r in score_toxicity(docs, fit_toxicity(spark, docs, labels)).collect()}
+    assert sum((score[i] >= 0.7) == (i % 4 == 0) for i in range(300, 600)) >= 285
+    assert score[600] < 0.7
+
+
 def test_toxicity_without_labels_uses_the_word_lists(spark, documents):
     docs = documents(["a calm text"] * 30 + ["you stupid worthless clown"] * 10)
     none = spark.createDataFrame([], "doc_id long, toxic int")

@@ -1,7 +1,9 @@
 """Toxicity by partly supervised voting: many noisy voters, a generative label model, a linear classifier.
 
 1. Term mining. Whole words and word beginnings that labelled toxic documents use far
-   more often than others are collected from a bounded sample of labelled rows.
+   more often than others are collected from a bounded sample of labelled rows. Where an
+   insult begins like harmless words, only its recurring within a text tells, so a term can
+   also be mined as one that has to recur.
 2. Voting. One pass over all texts notes which mined and listed terms each contains.
    Every group of terms is a voter, and so are patterns such as shouting. A vote
    pattern is a bit mask, and the corpus is summed up by how often each occurs.
@@ -35,11 +37,14 @@ LISTS = [INSULTS, CONTEMPT, SWEARING]
 
 PREFIXES = (3, 4, 5, 6, 7, 8)
 _KINDS = 1 + len(PREFIXES)
-#: Voters: one per kind of mined term, one per list, shouting and runs of exclamation marks.
-_LIST_VOTER = _KINDS
+#: Voters: one per kind of mined term, one for those that have to recur, one per list, shouting and runs of exclamation marks.
+_RECURRING = _KINDS
+_LIST_VOTER = _RECURRING + 1
 _SHOUTING = _LIST_VOTER + len(LISTS)
 _VOTERS = _SHOUTING + 2
 _FILTER = np.uint64(64 - 22)
+#: A term recurs in a text if it comes more than once and at least once in so many words.
+_WORDS_PER_RECURRENCE = 100
 #: All vote patterns of the corpus together weigh this much of the labelled rows, so that
 #: frequent patterns of harmless text cannot take over the class of the toxic ones.
 _UNLABELLED = 0.1
@@ -78,18 +83,27 @@ def _text_terms(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         yield first, len(ends), *(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _mined_terms(sample: DataFrame, most: int, least_documents: int) -> dict[int, int]:
-    """Terms that mark toxic documents, with their kind: at most ``most``, the clearest first."""
+def _recurs(times: np.ndarray, text_words: np.ndarray) -> np.ndarray:
+    return (times > 1) & (times * _WORDS_PER_RECURRENCE >= text_words)
+
+
+def _mined_terms(sample: DataFrame, most: int, least_documents: int) -> list[tuple[int, int]]:
+    """Terms that mark toxic documents, with their kind or ``_RECURRING``: at most ``most``, the clearest first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column(1).to_numpy(zero_copy_only=False)
-            for first, _, row, term, kind in _text_terms(batch.column(0)):
+            for first, n, row, term, kind in _text_terms(batch.column(0)):
+                text_words = np.bincount(row[kind == 0], minlength=n)
                 order = np.lexsort((row, term))
                 row, term, kind = row[order], term[order], kind[order]
-                new = np.r_[True, (term[1:] != term[:-1]) | (row[1:] != row[:-1])][: len(term)]
+                new = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (row[1:] != row[:-1])][: len(term)])
+                times = np.diff(np.append(new, len(term)))
                 row, term, kind = row[new], term[new], kind[new]
-                begin = np.flatnonzero(np.r_[True, term[1:] != term[:-1]][: len(term)])
+                again = _recurs(times, text_words[row])
+                row, term = np.append(row, row[again]), np.append(term, term[again])
+                kind = np.append(kind, np.full(again.sum(), _RECURRING, np.int8))
+                begin = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (kind[1:] != kind[:-1])][: len(term)])
                 if len(begin):
                     hit = toxic[first + row]
                     yield pa.RecordBatch.from_arrays(
@@ -104,7 +118,7 @@ def _mined_terms(sample: DataFrame, most: int, least_documents: int) -> dict[int
 
     totals = sample.agg(F.sum("toxic"), F.count("*")).first()
     if not totals[0] or totals[0] == totals[1]:
-        return {}
+        return []
     base = totals[0] / totals[1]
     rows = (
         sample.select("text", F.col("toxic").cast("int")).mapInArrow(run, "term long, kind byte, toxic long, documents long")
@@ -113,36 +127,41 @@ def _mined_terms(sample: DataFrame, most: int, least_documents: int) -> dict[int
         .withColumn("share", (F.col("toxic") + base) / (F.col("documents") + 1))
         .withColumn("low", F.col("share") - F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("documents") + 1)))
         .filter((F.col("toxic") >= least_documents) & (F.col("low") > 0.6))
-        .orderBy(F.desc("toxic"), "term").limit(most).select("term", "kind").collect()
+        .orderBy(F.desc("toxic"), "term", "kind").limit(most).select("term", "kind").collect()
     )
-    return {r.term: r.kind for r in rows}
+    return [(r.term, r.kind) for r in rows]
 
 
 class _Terms:
-    """The terms to look for: sorted hashes, and per term the voter it belongs to."""
+    """The terms to look for: sorted hashes, and per term the voter of its occurring and whether its recurring votes.
 
-    def __init__(self, mined: dict[int, int]):
-        voters = {int(np.array([t], np.int64).view(np.uint64)[0]): kind for t, kind in mined.items()}
+    A term has two features: its index if it occurs, and that plus the number of terms if it recurs.
+    """
+
+    def __init__(self, mined: list[tuple[int, int]]):
+        voters = {t % (1 << 64): kind for t, kind in mined if kind != _RECURRING}
+        recurring = {t % (1 << 64) for t, kind in mined if kind == _RECURRING}
         for k, listed in enumerate(LISTS):
             for word in listed:
                 data = np.frombuffer(word.encode(), np.uint8)
                 voters[int(words.hash_words(data, np.zeros(1, np.int64), _LETTERS)[0][0])] = _LIST_VOTER + k
-        self.hashes = np.array(sorted(voters), np.uint64)
-        self.voter = np.array([voters[h] for h in self.hashes.tolist()])
+        self.hashes = np.array(sorted(voters.keys() | recurring), np.uint64)
+        self.voter = np.array([voters.get(h, -1) for h in self.hashes.tolist()])
+        self.recurring = np.array([h in recurring for h in self.hashes.tolist()])
+        self.features = 2 * len(self.hashes)
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.hashes >> _FILTER] = True
 
-    def find(self, row: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct ``(row, index of the term)``."""
+    def find(self, row: np.ndarray, term: np.ndarray) -> np.ndarray:
+        """Distinct rows and indices of the terms they contain, and how many times."""
         near = np.flatnonzero(self.maybe[term >> _FILTER])
         at = np.minimum(np.searchsorted(self.hashes, term[near]), len(self.hashes) - 1)
         hit = self.hashes[at] == term[near]
-        both = np.unique(row[near][hit].astype(np.int64) * len(self.hashes) + at[hit])
-        return both // len(self.hashes), both % len(self.hashes)
-
+        both, times = np.unique(row[near][hit].astype(np.int64) * len(self.hashes) + at[hit], return_counts=True)
+        return np.stack([both // len(self.hashes), both % len(self.hashes), times])
 
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct ``(row, index of the term)`` of some texts, and each text's votes as a bit mask."""
+        """``(row, feature)`` of some texts, by row, and each text's votes as a bit mask."""
         data, offsets = words.text_bytes(texts)
         masks = np.zeros(len(texts), np.int64)
         for at in range(len(texts)):
@@ -150,13 +169,19 @@ class _Terms:
             if len(text):
                 masks[at] |= int(_UPPER[text].sum() * 3 > len(text)) << _SHOUTING
                 masks[at] |= int(_MARKS[text].sum() * 50 > len(text)) << (_SHOUTING + 1)
-        found = [np.empty((2, 0), np.int64)]
-        for first, _, row, term, _ in _text_terms(texts):
-            row, index = self.find(row, term)
-            found.append(np.stack([row + first, index]))
-        row, index = np.unique(np.concatenate(found, axis=1), axis=1)  # a long text comes in several pieces
-        np.bitwise_or.at(masks, row, np.int64(1) << self.voter[index])
-        return row, index, masks
+        found, text_words = [np.empty((3, 0), np.int64)], np.zeros(len(texts), np.int64)
+        for first, n, row, term, kind in _text_terms(texts):
+            text_words[first : first + n] += np.bincount(row[kind == 0], minlength=n)
+            found.append(self.find(row, term) + [[first], [0], [0]])
+        row, index, times = np.concatenate(found, axis=1)
+        (row, index), same = np.unique(np.stack([row, index]), axis=1, return_inverse=True)  # a long text comes in several pieces
+        again = _recurs(np.bincount(same.ravel(), times, len(row)), text_words[row]) & self.recurring[index]
+        once = self.voter[index] >= 0
+        np.bitwise_or.at(masks, row[once], np.int64(1) << self.voter[index[once]])
+        masks[row[again]] |= 1 << _RECURRING
+        row, feature = np.append(row[once], row[again]), np.append(index[once], index[again] + len(self.hashes))
+        order = np.argsort(row, kind="stable")
+        return row[order], feature[order], masks
 
 
 class LabelModel:
@@ -274,10 +299,10 @@ def fit_toxicity(
     known, masks, rows = _sample_evidence(sample, terms)
     model = LabelModel(patterns, counts, masks, known)
     shouts = np.stack([(masks >> _SHOUTING) & 1, (masks >> _SHOUTING + 1) & 1], axis=1)
-    rows = [np.append(r, np.flatnonzero(s) + len(terms.hashes)).astype(np.int64) for r, s in zip(rows, shouts, strict=True)]
+    rows = [np.append(r, np.flatnonzero(s) + terms.features).astype(np.int64) for r, s in zip(rows, shouts, strict=True)]
     toxic = model.posterior(masks)
     weights = train_ftrl(
-        [(r, np.full(len(r), 1.0)) for r in rows], np.stack([1 - toxic, toxic], axis=1), len(terms.hashes) + 2
+        [(r, np.full(len(r), 1.0)) for r in rows], np.stack([1 - toxic, toxic], axis=1), terms.features + 2
     )
     return ToxicityModel(terms, weights[:, 1] - weights[:, 0])
 
