@@ -49,7 +49,10 @@ def test_upsert_stream_equals_batch(spark, scratch_dir):
     run = upsert.rerun_with_delta(spark, people, all_rows, os.path.join(scratch_dir, "batch"))
     assert got == sorted(tuple(r) for r in read_documents(spark, run.container).collect())
     assert {r.id for r in upsert_stream.contested(spark, paths).collect()} == {"p2"}
-    assert spark.read.parquet(paths.untimed).count() == 1
+    upsert_stream.write_quarantine(spark, paths, spark.read.schema(schema).parquet(landing), os.path.join(scratch_dir, "refused"))
+    refused = sorted(map(repr, spark.read.parquet(os.path.join(scratch_dir, "refused")).collect()))
+    assert refused == sorted(map(repr, upsert.refused_rows(all_rows).collect()))
+    assert len(refused) == 3
     compacted = os.path.join(scratch_dir, "compacted")
     upsert_stream.compact(spark, paths, compacted)
     assert sorted(tuple(r) for r in read_documents(spark, open_container(spark, compacted)).collect()) == got

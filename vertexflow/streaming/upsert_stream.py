@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from vertexflow.operators import upsert
 from vertexflow.sources.container import create_container, open_container, read_documents, write_snapshot
-from vertexflow.sources.tables import write_once
+from vertexflow.sources.tables import write_once, write_table
 
 
 @dataclass(frozen=True)
@@ -122,6 +122,23 @@ def contested(spark: SparkSession, paths: UpsertStreamPaths) -> DataFrame:
     return latest_changes(spark, paths).filter("conflict").select(*upsert.IDENTITY, "latest_at")
 
 
+def refused_rows(spark: SparkSession, paths: UpsertStreamPaths, exports: DataFrame) -> DataFrame:
+    """Rows of ``exports`` that the stream has refused so far, with ``reason``: ``no_time`` or ``conflict``.
+
+    ``exports`` are the rows of the folder that the stream reads. Which identities are contested, and at
+    what time, comes from the stream's own changes, so the exports are scanned but not resolved again.
+    """
+    untimed = spark.read.schema(exports.schema).parquet(paths.untimed).distinct().withColumn("reason", F.lit("no_time"))
+    disputed = contested(spark, paths).withColumnRenamed("latest_at", upsert.TIME)
+    conflicts = upsert.identity_join(exports, disputed, [*upsert.IDENTITY, upsert.TIME], "left_semi").distinct()
+    return untimed.unionByName(conflicts.withColumn("reason", F.lit("conflict"))).select(*exports.columns, "reason")
+
+
+def write_quarantine(spark: SparkSession, paths: UpsertStreamPaths, exports: DataFrame, target: str) -> None:
+    """Write the rows refused so far as a new table at ``target``, for whoever has to correct the exports."""
+    write_table(refused_rows(spark, paths, exports), target)
+
+
 def compact(spark: SparkSession, paths: UpsertStreamPaths, target: str) -> None:
     """Write the merged container as a new snapshot at ``target`` (the base stays untouched)."""
     like = open_container(spark, paths.base)
