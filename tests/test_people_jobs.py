@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+
 from vertexflow.operators.person_history import history_job, persons_as_of
 from vertexflow.operators.relation_repair import repair_job, repaired_relations
-from vertexflow.operators.suggestions import contact_suggestions
+from vertexflow.operators.suggestions import _best_candidates, contact_suggestions
 
 PEOPLE = "id string, name string, age string, city string"
 
@@ -55,3 +57,15 @@ def test_suggestions_rank_by_shared_friends(spark):
     assert rows(found.filter("id = 'a'")) == [("a", 1, "d", 2), ("a", 2, "e", 1)]
     assert rows(found.filter("id <> 'a'")) == [("b", 1, "a", 1), ("b", 2, "f", 1), ("c", 1, "b", 1)]
     assert contact_suggestions(spark.createDataFrame([], "src string, dst string")).count() == 0
+
+
+def test_ways_over_a_common_friend_are_counted_where_they_start(spark):
+    # 300 persons know h, who knows 300 others: 90,000 ways, of which only each person's best two leave a task.
+    edges = [(f"a{i:03}", "h") for i in range(300)] + [("h", f"c{i:03}") for i in range(300)] + [("a000", "c000"), ("a001", "g"), ("g", "c299")]
+    found = contact_suggestions(spark.createDataFrame(edges, "src string, dst string"), top=2)
+    want = {("a000", 1, "c001", 1), ("a000", 2, "c002", 1), ("a001", 1, "c299", 2), ("a001", 2, "c000", 1)}
+    want |= {(f"a{i:03}", k + 1, f"c{k:03}", 1) for i in range(2, 300) for k in range(2)}
+    assert set(rows(found)) == want
+    friendships = pa.table({"src": pa.array([1] * 2 + [2], "int32"), "dst": pa.array([5, 9, 5], "int32")})
+    known = pa.table({"friend": pa.array([5], "int32"), "friends": pa.array([list(range(100))], pa.list_(pa.int32()))})
+    assert _best_candidates(2)(friendships, known).to_pydict() == {"person": [1, 1, 2, 2], "candidate": [2, 0, 1, 0], "via": [1] * 4}
