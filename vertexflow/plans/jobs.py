@@ -237,6 +237,12 @@ def _exact_graph(spark, tables_dir):
     return traversal.person_graph(_people(spark, tables_dir), _relations(spark, tables_dir))
 
 
+def _numbered_graph(spark, tables_dir):
+    """Person ids and all relations as edges, for operators that leave out edges to anyone else by themselves."""
+    edges = _relations(spark, tables_dir).select(F.col("fromid").alias("src"), F.col("toid").alias("dst"))
+    return _people(spark, tables_dir).select("id"), edges
+
+
 def two_hop_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids, edges = _exact_graph(spark, tables_dir)
     return traversal.exactly_two_hops(edges, START_VERTEX)
@@ -264,7 +270,7 @@ def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per person: people linked to them, and how tightly knit a group they belong to."""
-    return cores.core_numbers(*_exact_graph(spark, tables_dir))
+    return cores.core_numbers(*_numbered_graph(spark, tables_dir))
 
 
 def contact_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
