@@ -28,3 +28,7 @@ def test_numbers_follow_the_ids(spark):
 
 def test_core_numbers_among_vertices(graph):
     assert rows(core_numbers(*graph)) == [("a", 1, 1), ("b", 0, 0), ("c", 1, 1)]
+
+
+def test_hops_among_vertices(spark, graph):
+    assert rows(bfs_hops(spark, graph[1], "a", graph[0])) == [("a", 0), ("c", 1)]

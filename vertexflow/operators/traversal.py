@@ -12,11 +12,14 @@ and every per-vertex sum is a partial (map-side) aggregation.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from vertexflow.operators.numbering import counted, neighbour_lists, numbered_edges, numbered_vertices, stored
+
 
 def person_graph(people: DataFrame, relations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct person ids, and relations whose both ends are person ids, as ``(src, dst)``.
@@ -64,41 +67,34 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def reached_levels(lists: DataFrame, start: DataFrame, most: int | None = None) -> list[DataFrame] | None:
+    """The vertices that ``start`` reaches, one table for each number of edges on the shortest way.
+
+    ``lists`` are a graph's :func:`~vertexflow.operators.numbering.neighbour_lists`. Each round joins the last level
+    to them and drops vertices already reached. With ``most``, the result is None if some vertex is farther away.
+    """
+    frontier, n = counted(start.select("id"))
+    levels = []
+    while n:
+        if most is not None and len(levels) > most:
+            return None
+        levels.append(frontier)
+        ahead = lists.join(frontier, "id").select(F.explode("to").alias("id")).distinct()
+        frontier, n = counted(ahead.join(reduce(DataFrame.union, levels), "id", "left_anti"))
+    return levels
+
+
 def bfs_hops(spark: SparkSession, edges: DataFrame, start: str, vertex_ids: DataFrame) -> DataFrame:
     """Fewest directed edges from ``start`` to every reachable vertex (``id, hops``).
 
-    Level-synchronous BFS: each round joins the current frontier to the edges
-    and drops vertices already reached. Each level is checkpointed once and the
-    answer is the union of the levels, so no round rewrites earlier results.
+    Level-synchronous BFS over numbered vertices. Each level is checkpointed once and the answer is the union
+    of the levels, so no round rewrites earlier results. Edges with an end that is no vertex are left out.
     """
-    # Links stay spread by (src, dst): partitioning them by source would put a
-    # hub's edges in one task, where AQE can no longer split them.
-    links = _checkpoint(edges.select("src", "dst").distinct())
-    frontier = _checkpoint(vertex_ids.filter(F.col("id") == F.lit(start)).select("id").distinct())
-    levels = [frontier.withColumn("hops", F.lit(0))]
-    seen = [frontier]
-    depth = 0
-    while True:
-        reached = seen[0]
-        for s in seen[1:]:
-            reached = reached.unionByName(s)
-        nxt = (
-            links.join(frontier.select(F.col("id").alias("src")), "src", "left_semi")
-            .select(F.col("dst").alias("id"))
-            .distinct()
-            .join(reached, "id", "left_anti")
-        )
-        nxt = _checkpoint(nxt)
-        if nxt.isEmpty():
-            break
-        depth += 1
-        levels.append(nxt.withColumn("hops", F.lit(depth)))
-        seen.append(nxt)
-        frontier = nxt
-    result = levels[0]
-    for lv in levels[1:]:
-        result = result.unionByName(lv)
-    return result.select("id", F.col("hops").cast("int").alias("hops"))
+    vertices = numbered_vertices(vertex_ids)
+    lists = neighbour_lists(numbered_edges(edges, vertices))
+    levels = reached_levels(lists, vertices.filter(F.col("id") == F.lit(start)).select(F.col("number").alias("id")))
+    hops = [level.select(F.col("id").alias("number"), F.lit(depth).alias("hops")) for depth, level in enumerate(levels)]
+    return vertices.join(reduce(DataFrame.union, hops), "number").select("id", "hops") if hops else vertices.select("id", F.lit(0).alias("hops")).limit(0)
 
 
 def connected_components(spark: SparkSession, vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:

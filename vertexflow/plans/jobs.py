@@ -249,7 +249,7 @@ def two_hop_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shortest_hops_from(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ids, edges = _exact_graph(spark, tables_dir)
+    ids, edges = _numbered_graph(spark, tables_dir)
     return traversal.bfs_hops(spark, edges, START_VERTEX, ids)
 
 
