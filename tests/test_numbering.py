@@ -30,5 +30,9 @@ def test_core_numbers_among_vertices(graph):
     assert rows(core_numbers(*graph)) == [("a", 1, 1), ("b", 0, 0), ("c", 1, 1)]
 
 
+def test_strong_components_among_vertices(spark, graph):
+    assert rows(strongly_connected_components(spark, *graph)) == [("a", "a"), ("b", "b"), ("c", "a")]
+
+
 def test_hops_among_vertices(spark, graph):
     assert rows(bfs_hops(spark, graph[1], "a", graph[0])) == [("a", 0), ("c", 1)]
