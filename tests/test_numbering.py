@@ -36,3 +36,8 @@ def test_strong_components_among_vertices(spark, graph):
 
 def test_hops_among_vertices(spark, graph):
     assert rows(bfs_hops(spark, graph[1], "a", graph[0])) == [("a", 0), ("c", 1)]
+
+
+def test_ranks_among_vertices(spark, graph):
+    ranks = dict(rows(pagerank(spark, *graph)))
+    assert ranks == pytest.approx({"a": 0.46512, "b": 0.06977, "c": 0.46512}, rel=1e-3)
