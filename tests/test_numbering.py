@@ -34,6 +34,10 @@ def test_strong_components_among_vertices(spark, graph):
     assert rows(strongly_connected_components(spark, *graph)) == [("a", "a"), ("b", "b"), ("c", "a")]
 
 
+def test_components_among_vertices(spark, graph):
+    assert rows(connected_components(spark, *graph)) == [("a", "a"), ("b", "b"), ("c", "a")]
+
+
 def test_hops_among_vertices(spark, graph):
     assert rows(bfs_hops(spark, graph[1], "a", graph[0])) == [("a", 0), ("c", 1)]
 

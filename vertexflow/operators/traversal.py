@@ -106,9 +106,11 @@ def connected_components(spark: SparkSession, vertex_ids: DataFrame, edges: Data
     edge set is checkpointed to the shared folder (cutting lineage) while
     ``observe`` gathers its size and an order-independent hash; the loop stops
     when a round leaves both unchanged. Vertices without edges are their own
-    component.
+    component. The rounds work on the vertices' numbers, which are in the order of the ids.
+    Edges with an end that is no vertex are left out.
     """
-    e = edges.filter(F.col("src") != F.col("dst")).select(
+    vertices = numbered_vertices(vertex_ids)
+    e = numbered_edges(edges, vertices).filter(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")
     ).distinct()
     signature = [F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")]
@@ -125,9 +127,10 @@ def connected_components(spark: SparkSession, vertex_ids: DataFrame, edges: Data
     both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
     label = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component"))
     return (
-        vertex_ids.select("id")
-        .join(label.withColumnRenamed("u", "id"), "id", "left")
-        .select("id", F.coalesce("component", "id").alias("component"))
+        vertices.join(label.withColumnRenamed("u", "number"), "number", "left")
+        .select("id", F.coalesce("component", "number").alias("number"))
+        .join(vertices.select("number", F.col("id").alias("component")), "number")
+        .select("id", "component")
     )
 
 
