@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from vertexflow.operators.upsert import split_contested
 from vertexflow.operators import upsert
 from vertexflow.sources.container import read_documents
 
@@ -62,3 +63,10 @@ def test_load_twice_quarantines_differing_documents(spark, scratch_dir):
     got = sorted(tuple(r) for r in read_documents(spark, res.container).collect())
     assert got == [("c_y_d", None, "2020"), ("v1", "N", None)]
     assert spark.read.parquet(res.quarantine_path).count() == 2
+
+
+def test_contested_documents_are_kept_apart(spark, scratch_dir):
+    docs = spark.createDataFrame([("a", None, "1"), ("a", None, "1"), ("b", "n", "1"), ("b", "n", None), ("b", "n", None)], "id string, name string, age string")
+    accepted, contested = split_contested(docs, scratch_dir + "/resolved")
+    assert [tuple(r) for r in accepted.collect()] == [("a", None, "1")]
+    assert sorted(map(str, contested.collect())) == ["Row(id='b', name='n', age='1')", "Row(id='b', name='n', age=None)"]

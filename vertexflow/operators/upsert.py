@@ -134,20 +134,22 @@ def rerun_with_delta(
     return UpsertRun(c0, c1, quarantine)
 
 
-def split_contested(docs: DataFrame, keys: Sequence[str] = IDENTITY) -> tuple[DataFrame, DataFrame]:
+def split_contested(docs: DataFrame, path: str, keys: Sequence[str] = IDENTITY) -> tuple[DataFrame, DataFrame]:
     """Split documents into (accepted, contested): an identity with two differing documents is contested.
 
     Identical documents count once. One aggregation: the smallest and largest
     whole document per identity are equal exactly when it holds one distinct
-    document.
+    document. What it finds is written to ``path``, contested identities apart, so that all documents are
+    grouped once and only those of contested identities are looked up again.
     """
     value_cols = [c for c in docs.columns if c not in keys]
     whole = F.struct(*[F.col(c) for c in value_cols])
     per_id = docs.groupBy(*keys).agg(F.min(whole).alias("lo"), F.max(whole).alias("hi"))
-    same = F.col("lo").eqNullSafe(F.col("hi"))
-    accepted = per_id.filter(same).select(*keys, "lo.*").select(*docs.columns)
-    contested = per_id.filter(~same).select(*keys)
-    return accepted, identity_join(docs.distinct(), contested, keys, "left_semi")
+    found = per_id.select(*keys, "lo.*", (~F.col("lo").eqNullSafe(F.col("hi"))).alias("__contested"))
+    found.write.partitionBy("__contested").option("compression", "snappy").parquet(path)
+    resolved = docs.sparkSession.read.schema(found.schema).parquet(path)
+    contested = resolved.filter("__contested").select(*keys)
+    return resolved.filter("NOT __contested").select(*docs.columns), identity_join(docs, contested, keys, "left_semi").distinct()
 
 
 @dataclass(frozen=True)
@@ -163,10 +165,7 @@ def load_twice(spark: SparkSession, documents: DataFrame, run_dir: str, partitio
     finds every identity already holding the same document, so the second
     snapshot equals the first.
     """
-    accepted, contested = split_contested(documents)
-    accepted_path = f"{run_dir}/accepted"
-    write_table(accepted, accepted_path)
-    accepted = spark.read.parquet(accepted_path)
+    accepted, contested = split_contested(documents, f"{run_dir}/resolved")
     empty = create_container(spark, f"{run_dir}/snapshot-0", documents.schema, partition_key=partition_key)
     c1 = write_snapshot(spark, empty, f"{run_dir}/snapshot-1", upsert_documents(read_documents(spark, empty), accepted))
     c2 = write_snapshot(spark, c1, f"{run_dir}/snapshot-2", upsert_documents(read_documents(spark, c1), accepted))
