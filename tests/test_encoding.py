@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from vertexflow.functions.encoding import edge_id, percent_decode, percent_encode, property_bag
+from vertexflow.functions.encoding import edge_id, percent_decode, percent_encode, property_bag, restore_edge_ids, shorten_edge_ids
 
 CASES = [
     ("a b", "a%20b"),
@@ -64,3 +64,15 @@ def test_property_bag_null_stays_null(spark):
     rows = df.select(property_bag("v", F.lit("pid")).alias("b")).collect()
     assert rows[0].b[0]["id"] == "pid" and rows[0].b[0]["_value"] == "x"
     assert rows[1].b is None
+
+
+def test_edge_ids_that_follow_from_the_ends_are_left_out_and_put_back(spark):
+    ends = [("a b", "x/ü", "c_d"), ("a", None, "b"), ("", "", "")]
+    edges = spark.createDataFrame(ends, "src string, label string, dst string").select(
+        edge_id("src", "label", "dst").alias("id"), "label", percent_encode("src").alias("_vertexId"), percent_encode("dst").alias("_sink")
+    )
+    others = [("own", "x", "a", "b"), (None, "x", "a", "b"), ("v", "person", None, None), ("person", "person", None, None)]
+    docs = edges.union(spark.createDataFrame(others, edges.schema))
+    short = shorten_edge_ids(docs)
+    assert [r.id for r in short.collect()] == [None] * 3 + ["own", None, "v", "person"]
+    assert restore_edge_ids(short).collect() == docs.collect()

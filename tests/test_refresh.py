@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+from vertexflow.plans import refresh
 from vertexflow.plans.graph_load import load_keyed
 from vertexflow.plans.refresh import refresh_persons
-from vertexflow.sources.container import open_container, read_documents, read_partition
+from vertexflow.sources.container import open_container, read_documents, read_partition, rewrite_buckets
 
 PEOPLE = [(f"p{i}", f"Name {i}", "1", None) for i in range(40)]
 RELATIONS = [(f"p{i}", f"p{(i * 7 + 1) % 45}", "friend", None) for i in range(40)] * 2 + [("p1", "p1", "self", None), ("p2", None, "x", None)]
@@ -45,3 +46,20 @@ def test_refresh_of_a_few_persons(spark, scratch_dir):
 
     again = refresh_persons(spark, done.container, relations, export, f"{scratch_dir}/2")
     assert again.container == done.container and not again.buckets
+
+
+def test_documents_of_other_persons_are_not_shuffled(spark, scratch_dir, monkeypatch):
+    people = spark.createDataFrame(PEOPLE, "id string, name string, age string, city string")
+    relations = spark.createDataFrame(RELATIONS, "fromid string, toid string, relationtype string, since string")
+    export = spark.createDataFrame([("p7", "New", "1", None, dt.datetime(2026, 10, 1))], "id string, name string, age string, city string, exported_at timestamp")
+    before = load_keyed(spark, people, relations, f"{scratch_dir}/before").container
+    kept = []
+
+    def rewrite(spark, current, path, docs, buckets, staying):
+        kept.append(staying)
+        return rewrite_buckets(spark, current, path, docs, buckets, staying)
+
+    monkeypatch.setattr(refresh, "rewrite_buckets", rewrite)
+    refresh.refresh_persons(spark, before, relations, export, f"{scratch_dir}/1")
+    assert kept[0].count() > 0.8 * read_documents(spark, before).count()
+    assert "hashpartitioning" not in kept[0]._jdf.queryExecution().executedPlan().toString()

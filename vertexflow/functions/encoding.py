@@ -8,7 +8,7 @@ Python's ``urllib.parse.quote(value, safe="")``: every UTF-8 byte outside
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -51,6 +51,32 @@ def edge_id(src: ColumnOrName, label: ColumnOrName, dst: ColumnOrName) -> Column
     return percent_encode(F.concat_ws("_", _col(src), _col(label), _col(dst)))
 
 
+_EDGE_FIELDS = {"id", "label", "_vertexId", "_sink"}
+
+
+def shorten_edge_ids(docs: DataFrame) -> DataFrame:
+    """Leave out every ``id`` that follows from a document's label and ends, so that fewer bytes are shuffled.
+
+    :func:`restore_edge_ids` puts them back. Documents without these fields are returned as they are.
+    """
+    if not _EDGE_FIELDS <= set(docs.columns):
+        return docs
+    follows = F.coalesce(F.col("_vertexId").isNotNull() & (F.col("id") == _id_of_ends()), F.lit(False))
+    return docs.withColumn("__id_follows", follows).withColumn("id", F.when(~F.col("__id_follows"), F.col("id")))
+
+
+def restore_edge_ids(docs: DataFrame) -> DataFrame:
+    """Undo :func:`shorten_edge_ids`."""
+    if "__id_follows" not in docs.columns:
+        return docs
+    return docs.withColumn("id", F.when(F.col("__id_follows"), _id_of_ends()).otherwise(F.col("id"))).drop("__id_follows")
+
+
+def _id_of_ends() -> Column:
+    """The edge id from ends that are encoded already: encoding works byte by byte and leaves ``_`` as it is."""
+    return F.concat_ws("_", F.col("_vertexId"), percent_encode("label"), F.col("_sink"))
+
+
 def property_bag(value: ColumnOrName, property_id: ColumnOrName) -> Column:
     """Wrap a property as a one-element list ``[{id, _value}]``; null stays null."""
     v = _col(value)

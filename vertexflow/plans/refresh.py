@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vertexflow.functions.encoding import percent_decode, percent_encode
+from vertexflow.functions.encoding import percent_decode, percent_encode, restore_edge_ids, shorten_edge_ids
 from vertexflow.operators import documents as docs
 from vertexflow.operators.graph import Graph, rename_endpoints
+from vertexflow.operators.id_filter import split_by_ids
 from vertexflow.operators.upsert import TIME, refused_rows, resolve_latest
 from vertexflow.plans.graph_load import ENTITY_VALUE, GRAPH_LOAD_KEYED_SQL, LABEL_COLUMN
 from vertexflow.sources.container import Container, bucket_column, read_documents, rewrite_buckets
@@ -58,30 +59,35 @@ def refresh_persons(spark: SparkSession, container: Container, relations: DataFr
 
     edge = F.col("_isEdge").isNotNull()
     source, sink = F.col("source"), F.col("sink")
-    renamed = (
-        stored.withColumn("at_source", F.when(edge, F.col("_vertexId")).otherwise(F.col("id"))).withColumnRenamed("_sink", "at_sink")
+    fields = container.schema.fieldNames()
+    bucket = bucket_column(container)
+    at_ends = stored.withColumn("at_source", F.when(edge, F.col("_vertexId")).otherwise(F.col("id")))
+    concerned, others = split_by_ids(at_ends, ["at_source", "_sink"], changes.filter("NOT added").select("id"))
+    joined = (
+        shorten_edge_ids(concerned).withColumnRenamed("_sink", "at_sink")
         .join(change_of("source"), "at_source", "left").join(change_of("sink"), "at_sink", "left").withColumnRenamed("at_sink", "_sink")
     )
     name = F.when(source.isNull(), F.col("name")).when(edge, source["new_name"]).otherwise(percent_encode(source["new_name"]))
     sink_name = F.when(sink.isNull(), F.col("_sinkPartition")).otherwise(sink["new_name"])
-    fields = container.schema.fieldNames()
-    moved = renamed.filter(source.isNotNull() | sink.isNotNull())
-    renamed = renamed.withColumns({"name": name, "_sinkPartition": sink_name}).select(*fields)
+    moved = F.when(source.isNotNull() | sink.isNotNull(), bucket)
+    joined = restore_edge_ids(joined.withColumn("__from", moved).withColumns({"name": name, "_sinkPartition": sink_name}))
+    write_table(joined.select(*fields, "__from"), f"{run_dir}/renamed")
+    renamed = spark.read.parquet(f"{run_dir}/renamed")
 
     added = changes.filter("added").select(percent_decode("id").alias("id"), F.col("new_name").alias("name"))
     people = persons.select("id", "former").join(changes.select("id"), "id", "left_anti").select(
         percent_decode("id").alias("id"), percent_decode("former").alias("name")
     ).union(changes.select(percent_decode("id"), "new_name"))
-    edges = rename_endpoints(relations)
+    edges, _ = split_by_ids(rename_endpoints(relations), ["src", "dst"], added.select("id"))
     ends = [added.select(F.col("id").alias(end), F.lit(True).alias(f"new_{end}")) for end in ("src", "dst")]
     gained = edges.join(ends[0], "src", "left").join(ends[1], "dst", "left").filter("new_src OR new_dst").select(*edges.columns)
     vertices = docs.vertex_documents(added.withColumn("entity", F.lit(ENTITY_VALUE)), "entity", "name", encode=("id", "name"))
     new = docs.union_documents(vertices, docs.edge_documents(Graph(people, gained), LABEL_COLUMN, "name")).select(*fields).checkpoint()
 
-    bucket = bucket_column(container).alias("bucket")
-    after_move = moved.withColumns({"name": name}).select(bucket)
-    touched = {r.bucket for r in moved.select(bucket).union(after_move).union(new.select(bucket)).distinct().collect()}
-    snapshot = rewrite_buckets(spark, container, f"{run_dir}/container", renamed.union(new), touched)
+    moves = renamed.filter("__from IS NOT NULL")
+    places = moves.select(F.col("__from").alias("bucket")).union(moves.select(bucket)).union(new.select(bucket))
+    touched = {r.bucket for r in places.distinct().collect()}
+    snapshot = rewrite_buckets(spark, container, f"{run_dir}/container", renamed.select(*fields).union(new), touched, others)
     return Refresh(snapshot, quarantine, touched)
 
 

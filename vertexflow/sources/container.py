@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from vertexflow.functions.encoding import restore_edge_ids, shorten_edge_ids
 from vertexflow.sources.tables import list_dirs, path_exists, read_small_file, write_small_file
 
 BUCKET_COLUMN = "_pk_bucket"
@@ -127,24 +128,30 @@ def _to_layout(c: Container, docs: DataFrame) -> DataFrame:
     """
     if not c.partition_key:
         return docs
-    return docs.withColumn(BUCKET_COLUMN, bucket_column(c)).hint("rebalance", BUCKET_COLUMN)
+    short = shorten_edge_ids(docs.withColumn(BUCKET_COLUMN, bucket_column(c)))
+    return restore_edge_ids(short.hint("rebalance", BUCKET_COLUMN))
 
 
-def _write(c: Container, docs: DataFrame, mode: str = "append") -> None:
-    writer = _to_layout(c, docs).write.mode(mode).format(c.format).options(**c.options)
+def _write(c: Container, docs: DataFrame, mode: str = "append", staying: DataFrame | None = None) -> None:
+    """Write ``docs`` grouped by bucket, and ``staying`` as they come: documents read from a layout with the same buckets."""
+    laid_out = _to_layout(c, docs)
+    if staying is not None:
+        laid_out = laid_out.unionByName(staying.withColumn(BUCKET_COLUMN, bucket_column(c)))
+    writer = laid_out.write.mode(mode).format(c.format).options(**c.options)
     if c.partition_key:
         writer = writer.partitionBy(BUCKET_COLUMN)
     writer.save(c.path)
 
 
-def append_documents(spark: SparkSession, c: Container, docs: DataFrame) -> Container:
+def append_documents(spark: SparkSession, c: Container, docs: DataFrame, staying: DataFrame | None = None) -> Container:
     """Append documents; new fields widen the container's schema.
 
     Returns the container with its (possibly widened) schema. An existing id is
-    not looked up: appending the same document twice stores it twice.
+    not looked up: appending the same document twice stores it twice. ``staying`` are more documents with the same
+    fields, read from a container that has them in the same buckets; they are not grouped by bucket again.
     """
     merged = _merged_schema(c.schema, docs.schema)
-    _write(c, docs)
+    _write(c, docs, staying=staying)
     if merged != c.schema:
         c = replace(c, schema=merged)
         _write_layout(spark, c)
@@ -166,11 +173,14 @@ def write_snapshot(spark: SparkSession, like: Container, path: str, docs: DataFr
     return c
 
 
-def rewrite_buckets(spark: SparkSession, current: Container, path: str, docs: DataFrame, buckets: set[int]) -> Container:
-    """A new snapshot at ``path`` in which the given buckets hold their part of ``docs``.
+def rewrite_buckets(
+    spark: SparkSession, current: Container, path: str, docs: DataFrame, buckets: set[int], staying: DataFrame | None = None
+) -> Container:
+    """A new snapshot at ``path`` in which the given buckets hold their part of ``docs`` and ``staying``.
 
     All other buckets stay where they are, and the snapshot's layout record says where that is. Documents
-    of ``docs`` in other buckets are not written.
+    in other buckets are not written. ``staying`` are documents of ``current`` that keep their key; they are
+    written from where they are read, without being grouped by bucket again.
     """
     if not current.partition_key:
         raise ValueError("container has no partition key")
@@ -178,8 +188,8 @@ def rewrite_buckets(spark: SparkSession, current: Container, path: str, docs: Da
         raise FileExistsError(f"{path} already exists; snapshots go to new paths")
     kept = {b: current.elsewhere.get(b, current.path) for b in range(current.buckets) if b not in buckets}
     c = replace(current, path=path, elsewhere=kept)
-    wanted = docs.filter(bucket_column(c).isin(*buckets)).select(*c.schema.fieldNames())
-    _write(c, wanted, "errorifexists")
+    moving, unmoved = [d and d.filter(bucket_column(c).isin(*buckets)).select(*c.schema.fieldNames()) for d in (docs, staying)]
+    _write(c, moving, "errorifexists", unmoved)
     _write_layout(spark, c)
     return c
 
