@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections import Counter
 
 from vertexflow.plans.erasure import erase_persons
+from vertexflow.plans import erasure
 from vertexflow.plans.graph_load import load_keyed
-from vertexflow.sources.container import open_container, read_documents
+from vertexflow.sources.container import open_container, read_documents, rewrite_buckets
 
 # Made-up persons; some share a name, and one is listed twice.
 PEOPLE = [(f"p {i}", f"Name {i // 2}", "1", None) for i in range(40)] + [("p 3", "Name 1", "1", None)]
@@ -34,3 +35,20 @@ def test_erasure_equals_a_load_without_the_persons(spark, scratch_dir):
     again = erase_persons(spark, done.container, requests, f"{scratch_dir}/2")
     assert again.container == done.container and not again.buckets
     assert {r.edges + r.vertices for r in spark.read.parquet(again.receipts_path).collect()} == {0}
+
+
+def test_documents_of_other_persons_are_not_shuffled(spark, scratch_dir, monkeypatch):
+    people = spark.createDataFrame(PEOPLE, "id string, name string, age string, city string")
+    relations = spark.createDataFrame(RELATIONS, "fromid string, toid string, relationtype string, since string")
+    requests = spark.createDataFrame([("p 7",)], "id string")
+    before = load_keyed(spark, people, relations, f"{scratch_dir}/before").container
+    kept = []
+
+    def rewrite(spark, current, path, docs, buckets, staying):
+        kept.append(staying)
+        return rewrite_buckets(spark, current, path, docs, buckets, staying)
+
+    monkeypatch.setattr(erasure, "rewrite_buckets", rewrite)
+    erasure.erase_persons(spark, before, requests, f"{scratch_dir}/1")
+    assert kept[0].count() > 0.8 * read_documents(spark, before).count()
+    assert "hashpartitioning" not in kept[0]._jdf.queryExecution().executedPlan().toString()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vertexflow.functions.encoding import percent_encode
+from vertexflow.operators.id_filter import split_by_ids
 from vertexflow.plans.graph_load import GRAPH_LOAD_KEYED_SQL
 from vertexflow.sources.container import Container, bucket_column, read_documents, rewrite_buckets
 from vertexflow.sources.tables import write_table
@@ -34,10 +35,10 @@ def erase_persons(spark: SparkSession, container: Container, requests: DataFrame
     """
     wanted = requests.select("id").filter("id is not null").distinct().select("id", percent_encode("id").alias("key")).checkpoint()
     is_edge = F.col("_isEdge").isNotNull()
+    stored = read_documents(spark, container).withColumn("__first", F.when(is_edge, F.col("_vertexId")).otherwise(F.col("id")))
+    suspects, others = split_by_ids(stored, ["__first", "_sink"], wanted.select("key"))
     documents = (
-        read_documents(spark, container)
-        .withColumn("__first", F.when(is_edge, F.col("_vertexId")).otherwise(F.col("id")))
-        .join(wanted.select(F.col("key").alias("__first"), F.col("id").alias("__source")), "__first", "left")
+        suspects.join(wanted.select(F.col("key").alias("__first"), F.col("id").alias("__source")), "__first", "left")
         .join(wanted.select(F.col("key").alias("__second"), F.col("id").alias("__sink")), F.col("_sink") == F.col("__second"), "left")
     )
     touched = F.col("__source").isNotNull() | F.col("__sink").isNotNull()
@@ -52,7 +53,7 @@ def erase_persons(spark: SparkSession, container: Container, requests: DataFrame
     write_table(wanted.select("id").join(counts, "id", "left").na.fill(0), receipts)
     buckets = {r.bucket for r in removed.select("bucket").distinct().collect()}
     if buckets:
-        container = rewrite_buckets(spark, container, f"{run_dir}/container", documents.filter(~touched), buckets)
+        container = rewrite_buckets(spark, container, f"{run_dir}/container", documents.filter(~touched), buckets, others)
     return Erasure(container, receipts, buckets)
 
 
