@@ -70,3 +70,18 @@ def test_contested_documents_are_kept_apart(spark, scratch_dir):
     accepted, contested = split_contested(docs, scratch_dir + "/resolved")
     assert [tuple(r) for r in accepted.collect()] == [("a", None, "1")]
     assert sorted(map(str, contested.collect())) == ["Row(id='b', name='n', age='1')", "Row(id='b', name='n', age=None)"]
+
+
+def test_contested_documents_without_an_id_are_found_and_others_stay(spark, scratch_dir, monkeypatch):
+    rows = [(None, "n", "1"), (None, "n", "2")] + [(f"d{i}", None, "1") for i in range(1000)]
+    looked_up = []
+
+    def join(left, right, keys, how):
+        looked_up.append(left.count())
+        return upsert_join(left, right, keys, how)
+
+    upsert_join = upsert.identity_join
+    monkeypatch.setattr(upsert, "identity_join", join)
+    accepted, contested = split_contested(spark.createDataFrame(rows, "id string, name string, age string"), scratch_dir + "/resolved")
+    assert accepted.count() == 1000 and sorted(r.age for r in contested.collect()) == ["1", "2"]
+    assert looked_up[0] < 100

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vertexflow.operators.id_filter import split_by_ids
 from vertexflow.sources.container import (
     Container,
     create_container,
@@ -95,6 +96,8 @@ def refused_rows(delta: DataFrame, keys: Sequence[str] = IDENTITY, values: Seque
 
 def upsert_documents(current: DataFrame, incoming: DataFrame, keys: Sequence[str] = IDENTITY) -> DataFrame:
     """``current`` with every identity in ``incoming`` replaced by (or added as) its incoming row."""
+    if current.isEmpty():
+        return incoming.select(*current.columns)
     kept = identity_join(current, incoming.select(*keys), keys, "left_anti")
     return kept.unionByName(incoming.select(*current.columns), allowMissingColumns=False)
 
@@ -140,7 +143,7 @@ def split_contested(docs: DataFrame, path: str, keys: Sequence[str] = IDENTITY)
     Identical documents count once. One aggregation: the smallest and largest
     whole document per identity are equal exactly when it holds one distinct
     document. What it finds is written to ``path``, contested identities apart, so that all documents are
-    grouped once and only those of contested identities are looked up again.
+    grouped once and only those that may be of contested identities are looked up again.
     """
     value_cols = [c for c in docs.columns if c not in keys]
     whole = F.struct(*[F.col(c) for c in value_cols])
@@ -149,7 +152,9 @@ def split_contested(docs: DataFrame, path: str, keys: Sequence[str] = IDENTITY)
     found.write.partitionBy("__contested").option("compression", "snappy").parquet(path)
     resolved = docs.sparkSession.read.schema(found.schema).parquet(path)
     contested = resolved.filter("__contested").select(*keys)
-    return resolved.filter("NOT __contested").select(*docs.columns), identity_join(docs, contested, keys, "left_semi").distinct()
+    first = F.coalesce(F.concat(F.lit("="), F.col(keys[0])), F.lit(""))  # null keys match each other
+    suspects = split_by_ids(docs.withColumn("__first", first), ["__first"], contested.select(first))[0].drop("__first")
+    return resolved.filter("NOT __contested").select(*docs.columns), identity_join(suspects, contested, keys, "left_semi").distinct()
 
 
 @dataclass(frozen=True)
