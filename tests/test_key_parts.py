@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from vertexflow.plans import key_parts
 from vertexflow.plans.key_parts import find_document, numbered_parts, split_hot_keys
 from vertexflow.sources.container import append_documents, create_container, read_documents
 
@@ -49,3 +50,19 @@ def test_documents_are_found_by_key_and_id(spark, scratch_dir):
 def test_a_part_holds_something(spark):
     with pytest.raises(ValueError):
         numbered_parts(spark, spark.createDataFrame(ROWS, SCHEMA), "name", 0)
+
+
+def test_only_keys_that_need_several_parts_are_put_in_order(spark, scratch_dir, monkeypatch):
+    rows = [(f"d{i}", f"k{i % 500}", None) for i in range(2000)] + [(f"n{i}", None, None) for i in range(9)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    source = append_documents(spark, create_container(spark, f"{scratch_dir}/c", df.schema, partition_key="name"), df)
+    ordered = []
+
+    def number(spark, documents, key, size):
+        ordered.append(documents.count())
+        return numbered_parts(spark, documents, key, size)
+
+    monkeypatch.setattr(key_parts, "numbered_parts", number)
+    split = split_hot_keys(spark, source, f"{scratch_dir}/split", size=5)
+    assert 9 <= ordered[0] < 300
+    assert Counter((r.name, r.part) for r in read_documents(spark, split.container).collect() if r.part or r.name is None) == {(None, 0): 5, (None, 1): 4}

@@ -3,7 +3,8 @@
 A store limits how much one partition key may hold. Here the documents of a key are put in order and cut
 into parts of a fixed size, and (key, part) takes the place of the key. A directory holds the
 first and last id of every part, so a document is still found by key and id. Keys of any size are numbered in
-several tasks (see :mod:`vertexflow.operators.ranges`).
+several tasks. Only keys that need several parts are put in order; the
+documents of all others stay in their bucket.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vertexflow.operators.ranges import in_ranges
+from vertexflow.config import new_run_dir
+from vertexflow.operators.id_filter import split_by_ids
 from vertexflow.plans.graph_load import GRAPH_LOAD_KEYED_SQL
 from vertexflow.sources.container import Container, append_documents, create_container, read_documents
 from vertexflow.sources.tables import write_table
@@ -34,8 +36,13 @@ class SplitContainer:
 
 
 def _slot(key: Column, part: Column) -> Column:
-    """The text that a document is laid out by: its part and its key; a null key has a text of its own."""
-    return F.concat(part.cast("string"), F.coalesce(F.concat(F.lit("="), key), F.lit("")))
+    """The text that a document is laid out by: its key for part 0, so that it keeps its bucket, else part and key."""
+    return F.when(part == 0, key).otherwise(F.concat(part.cast("string"), _text(key)))
+
+
+def _text(key: Column) -> Column:
+    """A text for every key; a null key has one of its own."""
+    return F.coalesce(F.concat(F.lit("="), key), F.lit(""))
 
 
 def numbered_parts(spark: SparkSession, documents: DataFrame, key: str, size: int) -> DataFrame:
@@ -45,16 +52,26 @@ def numbered_parts(spark: SparkSession, documents: DataFrame, key: str, size: in
     """
     if size < 1:
         raise ValueError(f"a part holds at least one document, not {size}")
-    # Equal documents are numbered as one row with a count: all copies of a row would fall into one range.
     order = ["id", *[c for c in documents.columns if c not in ("id", key)]]
-    ranged = in_ranges(spark, documents.groupBy(*documents.columns).agg(F.count("*").alias("__copies")), [key], order)
-    ranged = ranged.carry(__earlier=(F.sum("__copies"), F.sum))
-    upto = F.sum("__copies").over(ranged.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) + F.coalesce("__earlier", F.lit(0))
-    placed = ranged.rows.withColumn("__end", upto).withColumn("__start", F.col("__end") - F.col("__copies"))
-    parts = placed.withColumn(PART, F.explode(F.expr(f"sequence(__start div {size}, (__end - 1) div {size})")))
-    here = F.least("__end", (F.col(PART) + 1) * size) - F.greatest("__start", F.col(PART) * size)
-    copies = parts.withColumn("__copy", F.explode(F.sequence(F.lit(1), here)))
-    return copies.select(*documents.columns, F.col(PART).cast("int"))
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_run_dir(spark, "key-ranges")
+    # Copies of a document may come in any order; a number of their own spreads them over several ranges.
+    dealt = documents.withColumn("__copy", F.monotonically_increasing_id()).repartitionByRange(ranges, key, *order, "__copy")
+    # Within a range these numbers are consecutive, in the order of the rows; the next range starts at the next 2^33.
+    placed = dealt.drop("__copy").sortWithinPartitions(key, *order).withColumn("__at", F.monotonically_increasing_id())
+    write_table(placed, f"{path}/rows")
+    rows = spark.read.schema(placed.schema).parquet(f"{path}/rows").withColumn("__range", F.shiftright("__at", 33))
+
+    spans = rows.groupBy(F.col(key).alias("__key"), F.col("__range").alias("__in")).agg(F.min("__at").alias("__first"), F.count("*").alias("__rows"))
+    whole = Window.partitionBy("__key")
+    before = whole.orderBy("__in").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("__earlier", F.coalesce(F.sum("__rows").over(before), F.lit(0))).withColumn("__total", F.sum("__rows").over(whole))
+    # Keys with one part need no number. The others are few, and stored so that Spark knows it when it plans the join.
+    write_table(spans.filter(F.col("__total") > size).drop("__rows", "__total"), f"{path}/spans")
+    spans = spark.read.parquet(f"{path}/spans")
+    numbered = rows.join(spans, F.col(key).eqNullSafe(F.col("__key")) & (F.col("__range") == F.col("__in")), "left")
+    part = F.floor((F.col("__at") - F.col("__first") + F.col("__earlier")) / size)
+    return numbered.select(*documents.columns, F.coalesce(part, F.lit(0)).cast("int").alias(PART))
 
 
 def split_hot_keys(spark: SparkSession, source: Container, path: str, size: int = 1000) -> SplitContainer:
@@ -62,10 +79,16 @@ def split_hot_keys(spark: SparkSession, source: Container, path: str, size: int
     key = source.partition_key
     if not key:
         raise ValueError("container has no partition key")
-    documents = numbered_parts(spark, read_documents(spark, source), key, size)
-    documents = documents.withColumn(SLOT, _slot(F.col(key), F.col(PART)))
-    c = create_container(spark, f"{path}/documents", documents.schema, partition_key=SLOT, buckets=source.buckets)
-    c = append_documents(spark, c, documents)
+    stored = read_documents(spark, source).withColumn("__key", _text(F.col(key)))
+    large = stored.groupBy("__key").count().filter(F.col("count") > size).select("__key")
+    # All documents of a key fall to the same side, so that each key is numbered as a whole.
+    hot, cold = [d.drop("__key") for d in split_by_ids(stored, ["__key"], large)]
+    hot, cold = [
+        d.withColumn(SLOT, _slot(F.col(key), F.col(PART)))
+        for d in (numbered_parts(spark, hot, key, size), cold.withColumn(PART, F.lit(0)))
+    ]
+    c = create_container(spark, f"{path}/documents", hot.schema, partition_key=SLOT, buckets=source.buckets)
+    c = append_documents(spark, c, hot, staying=cold)
     parts = read_documents(spark, c).groupBy(F.col(key).alias("key"), PART).agg(
         F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("documents")
     )
